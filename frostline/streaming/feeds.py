@@ -1,0 +1,102 @@
+"""Feeding stored tables to a streaming job."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from frostline.functions.times import to_micros
+from frostline.sources import files
+from frostline.sources.tables import InputTable
+from frostline.sources.warehouse import Warehouse, overwriting
+
+
+def follow(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """A stream of the rows of a Parquet file, or of all files that appear below a folder."""
+    # The file source takes a single file only as a pattern, and by default skips files that are a
+    # week older than the newest it has seen.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    settings = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
+    return spark.readStream.schema(schema).options(**settings).parquet(f"{parent}{slash}{{{name}}}")
+
+
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], progress_path: str
+) -> DataStreamWriter:
+    """A writer that hands each batch and its id to `apply`, the same again after a failure."""
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress_path)
+
+
+def appending(stream: DataFrame, path: str, progress_path: str) -> DataStreamWriter:
+    """A writer that appends to a Parquet table, whose own commit log hides unfinished batches."""
+    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=progress_path)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Process everything that has arrived since the stream last stopped, and stop again."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+class Feed:
+    """Runs the stream that keeps the table `name` current over tables of a data folder.
+
+    With one delivery the tables are followed in place, and a later run with the same `out_dir`
+    reads only the files added since. With more, the stored history is replayed as it once arrived:
+    it is copied to a landing folder in that many installments, and the stream is stopped and
+    restarted after each.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, data_dir: str, out_dir: str | None, deliveries: int
+    ):
+        if deliveries < 1:
+            raise ValueError("deliveries must be at least 1")
+        self.spark = spark
+        self.warehouse = Warehouse(spark, out_dir)
+        self.target_path = self.warehouse.path(name)
+        self.progress_path = self.warehouse.progress_path(name)
+        self._landing = self.warehouse.path(f"landing/{name}")
+        self._data_dir = data_dir
+        self._deliveries = deliveries
+
+    def run(self, build: Callable[..., DataStreamWriter], *tables: InputTable) -> None:
+        """Catch up with the tables. `build` gets one stream per table and returns the writer."""
+        self._check_same_source()
+        if self._deliveries == 1:
+            streams = [follow(self.spark, t.path(self._data_dir), t.schema) for t in tables]
+            catch_up(build(*streams))
+            return
+        histories = {table.name: self._in_installments(table) for table in tables}
+        for number in range(self._deliveries):
+            for name, history in histories.items():
+                self._deliver(history, f"{self._landing}/{name}", number)
+            streams = [follow(self.spark, f"{self._landing}/{t.name}", t.schema) for t in tables]
+            catch_up(build(*streams))
+
+    def run_batches(self, apply: Callable[[DataFrame, int], None], table: InputTable) -> None:
+        """Catch up with one table, handing each batch and its id to `apply`."""
+        self.run(lambda stream: for_each_batch(stream, apply, self.progress_path), table)
+
+    def _check_same_source(self) -> None:
+        """Progress is recorded by file, so the same rows in other files would count again."""
+        marker = f"{self.progress_path}/deliveries-{self._deliveries}"
+        if files.exists(self.spark, self.progress_path) and not files.exists(self.spark, marker):
+            raise ValueError(f"{self.progress_path} was started with another number of deliveries")
+        files.touch(self.spark, marker)
+
+    def _in_installments(self, table: InputTable) -> DataFrame:
+        """Number the rows by equal spans of arrival time; rows without one come last."""
+        rows = table.read(self.spark, self._data_dir)
+        arrival = to_micros(table.arrival_column)
+        [(start, end)] = rows.agg(*map(F.zeroifnull, (F.min(arrival), F.max(arrival)))).collect()
+        span = (end - start) // self._deliveries + 1
+        number = F.call_function("div", arrival - start, F.lit(span))
+        return rows.withColumn("installment", F.coalesce(number, F.lit(self._deliveries - 1)))
+
+    def _deliver(self, history: DataFrame, folder: str, number: int) -> None:
+        marker = f"{folder}/_delivered-{number}"
+        if not files.exists(self.spark, marker):
+            rows = history.where(F.col("installment") == number).drop("installment")
+            overwriting(rows).parquet(f"{folder}/{number}")
+            files.touch(self.spark, marker)
