@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +18,21 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike `dropna`, this is pushed down to the scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def same_values(left: DataFrame, right: DataFrame, names: Iterable[str]) -> Column:
     """An equi-join condition on the named columns in which null matches null."""
     return all_of(left[name].eqNullSafe(right[name]) for name in names)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however many branches of the result mention it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first (condition, value) case that holds, else `default`."""
     (condition, value), *others = cases

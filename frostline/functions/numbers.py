@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import as_column
+from frostline.functions.columns import as_column, let
 
 # Decimals of up to 15 digits survive the trip through a double; one is needed for the half.
 _EXACT_DIGITS = 14
@@ -28,14 +28,14 @@ def round_half_up(value: Column | str, digits: int) -> Column:
 
 def plain_text(value: Column | str) -> Column:
     """A double as text with at least one decimal and no exponent: 12.0, 0.0005, 20000000.0."""
-    value = as_column(value)
-    text = F.abs(value).cast("string")
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    unsigned = (
-        F.when(~text.contains("E"), text)
-        .when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
-        .otherwise(F.overlay(padded, F.lit("."), exponent + 2, 0))
-    )
-    return F.concat(F.when(value.cast("string").startswith("-"), "-").otherwise(""), unsigned)
+
+    def written_out(text: Column) -> Column:
+        sign = F.when(text.startswith("-"), "-").otherwise("")
+        digits = F.regexp_replace(text, r"^-|\.|0*E.*", "")
+        exponent = F.substring_index(text, "E", -1).try_cast("int")
+        small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+        padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+        large = F.concat(sign, F.overlay(padded, F.lit("."), exponent + 2, 0))
+        return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
+
+    return let(as_column(value).cast("string"), written_out)

@@ -7,7 +7,7 @@ key from a null one, and a bare number from a quoted one.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import as_column
+from frostline.functions.columns import as_column, let
 from frostline.functions.times import from_micros
 
 _DECIMAL_NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
@@ -24,11 +24,11 @@ def parse_object(payload: Column | str, object_type: str) -> Column:
     payload = as_column(payload)
     framed = F.concat(F.lit("["), payload, F.lit(",null]"))
     elements = F.from_json(framed, f"array<{object_type}>", {"allowSingleQuotes": "false"})
-    only_element = F.transform(
-        F.array(elements),
+    only_element = let(
+        elements,
         lambda parsed: F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0)),
     )
-    return F.when(F.rtrim(payload, F.lit(" \t\r\n")).endswith("}"), only_element[0])
+    return F.when(payload.endswith("}") | payload.rlike(r"\}\s+\z"), only_element)
 
 
 def json_type(value: Column) -> Column:
@@ -44,21 +44,29 @@ def json_type(value: Column) -> Column:
     )
 
 
-def text_value(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def text_value(value: Column, max_length: int | None = None) -> Column:
+    """The value if it is a JSON string of at most `max_length` characters, else null."""
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if max_length is None:
+        return text
+    return let(text, lambda found: F.when(F.length(found) <= max_length, found))
+
+
+def _is_bare(value: Column) -> Column:
+    """Strings and booleans would also be cast to numbers; other types give null."""
+    return ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
 
 
 def bare_number(value: Column) -> Column:
     """The value if it is an unquoted JSON number, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.when(_is_bare(value), value.try_cast("double"))
 
 
 def sensor_value(value: Column) -> Column:
     """The value if it is a finite decimal number, bare or quoted, else null."""
-    number = value.try_cast("double")
-    well_formed = bare_number(value).isNotNull() | value.try_cast("string").rlike(_DECIMAL_NUMBER)
-    return F.when(well_formed & (F.abs(number) < float("inf")), number)
+    well_formed = _is_bare(value) | value.cast("string").rlike(_DECIMAL_NUMBER)
+    number = F.when(well_formed, value.try_cast("double"))
+    return let(number, lambda found: F.when(F.abs(found) < float("inf"), found))
 
 
 def parse_event_time(text: Column | str) -> Column:
@@ -66,10 +74,13 @@ def parse_event_time(text: Column | str) -> Column:
 
     Text without an offset is taken to be UTC.
     """
-    text = as_column(text)
-    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_ISO_TIME), from_micros(F.unix_micros(zoned.try_cast("timestamp"))))
+
+    def with_offset(found: Column) -> Column:
+        has_offset = F.substring(found, -6, 1).isin("+", "-") | found.endswith("Z")
+        zoned = F.when(has_offset, found).otherwise(F.concat(found, F.lit("Z")))
+        return F.when(found.rlike(_ISO_TIME), zoned)
+
+    return from_micros(F.unix_micros(let(as_column(text), with_offset).try_cast("timestamp")))
 
 
 def format_event_time(time: Column | str) -> Column:

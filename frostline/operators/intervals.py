@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.measures import Measures, aggregates, merged_aggregates
+from frostline.functions.columns import present
+from frostline.operators.measures import Measures, aggregates, of_results
 from frostline.sources.scratch import materialized
 
 DIRECT_INTERVALS_SETTING = "spark.frostline.directJoinIntervals"
@@ -32,7 +33,7 @@ def aggregate_intervals(
     nothing. Rows of `intervals` must be distinct, and cheap to read more than once.
     """
     keys = list(keys)
-    intervals = intervals.dropna(subset=keys).where("first <= last")
+    intervals = intervals.where(present(*keys)).where("first <= last")
     setting = points.sparkSession.conf.get(DIRECT_INTERVALS_SETTING, str(DEFAULT_DIRECT_INTERVALS))
     busy = intervals.groupBy(*keys).count().where(F.col("count") > int(setting)).select(*keys)
     if busy.isEmpty():
@@ -64,7 +65,7 @@ def _by_tree(
         .join(cells, [*keys, "_level", "_parent"])
         .where("_cell BETWEEN _first_cell AND _last_cell")
     )
-    return covering.groupBy(*intervals.columns).agg(*merged_aggregates(measures))
+    return covering.groupBy(*intervals.columns).agg(*aggregates(of_results(measures)))
 
 
 def _tiles(intervals: DataFrame) -> DataFrame:

@@ -38,6 +38,6 @@ def aggregates(measures: Measures) -> list[Column]:
     return [measure.aggregate(measure.column).alias(name) for name, measure in measures.items()]
 
 
-def merged_aggregates(measures: Measures) -> list[Column]:
-    """Aggregates that reduce the results of `aggregates` further, keeping their names."""
-    return [measure.aggregate(name).alias(name) for name, measure in measures.items()]
+def of_results(measures: Measures) -> Measures:
+    """The measures that reduce partial results of `measures` further, keeping their names."""
+    return {name: measure._replace(column=name) for name, measure in measures.items()}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from frostline.functions.times import MINUTE, floor_to
-from frostline.operators.measures import Measures, aggregates, total
+from frostline.operators.measures import Measures, aggregates, of_results, total
 from frostline.operators.skew import hot_keys
 
 _SLICE = "_slice"
@@ -92,10 +92,10 @@ class Timeline:
         crowded = hot_keys(rows, place) if self.slice_width else None
         if crowded is None:
             return self.running(rows, measures, strict=strict)
-        inputs = {measure.column: measure for measure in measures.values()}
-        stand_ins = self.points(rows.where(crowded), *aggregates(inputs))
-        thinned = rows.where(~crowded).unionByName(stand_ins, allowMissingColumns=True)
-        scanned = self.running(thinned, measures, strict=strict).drop(_SLICE)
+        stand_ins = self.points(rows.where(crowded), *aggregates(measures))
+        others = rows.where(~crowded).withColumns({n: F.col(m.column) for n, m in measures.items()})
+        thinned = others.unionByName(stand_ins, allowMissingColumns=True)
+        scanned = self.running(thinned, of_results(measures), strict=strict).drop(_SLICE)
         answers = F.broadcast(scanned.where(crowded).select(*place, *measures))
         return scanned.where(~crowded).unionByName(rows.where(crowded).join(answers, place))
 
@@ -164,7 +164,7 @@ class Timeline:
         combined = {
             name: combine(F.col(name), F.col(carried[name])) for name, combine in combiners.items()
         }
-        joined = local.join(carry, [*self.keys, _SLICE])
+        joined = local.join(carry, [*self.keys, _SLICE], "left")
         return joined.withColumns(combined).drop(*carried.values())
 
 

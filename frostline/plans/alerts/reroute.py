@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import same_values
+from frostline.functions.columns import present, same_values
 from frostline.plans.alerts.digest import DEFAULT_TITLE, prioritize, summarize_alerts
 from frostline.plans.alerts.outbox import Outbox, new_run_id
 from frostline.plans.models import route
@@ -35,7 +35,7 @@ def compare_recommendations(old: DataFrame, new: DataFrame) -> DataFrame:
             "old_recommendation",
             "new_recommendation",
         )
-        .dropna(subset="change_type")
+        .where(present("change_type"))
     )
 
 
@@ -63,7 +63,8 @@ def recommendation_changes(
     """List the recommendations that differ from those a run at `since` would have given."""
     readings, routes, prices = read_route_inputs(spark, data_dir)
     earlier, later = (
-        route.candidates_of(part, routes, prices) for part in split_by_load_time(readings, since)
+        route.reroute_candidates(route.deciding_readings(part), routes, prices)
+        for part in split_by_load_time(readings, since)
     )
     # Only the earlier winners can compete with later readings, so no reading is ranked twice.
     old = materialized(route.best_candidates(earlier), "earlier-candidates")

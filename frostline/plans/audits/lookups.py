@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.plans.models.margin import price_book
 from frostline.sources.tables import (
     MARKET_PRICES,
@@ -49,7 +50,7 @@ def lookup_gaps(readings: DataFrame, routes: DataFrame, prices: DataFrame) -> Da
         )
     return (
         readings.select("container_id", "event_timestamp", F.inline(F.array(*outcomes)))
-        .dropna(subset="problem")
+        .where(present("problem"))
         .groupBy("lookup", "lookup_key", "destination", "problem")
         .agg(
             F.count("*").alias("readings"),
@@ -63,7 +64,7 @@ def repeated_keys(readings: DataFrame, table: DataFrame, name: str, key: str) ->
     """The (`key`, market) pairs that a lookup table repeats, and how many readings look them up."""
     values = F.struct(*[column for column in table.columns if column not in (key, "market")])
     repeated = (
-        table.dropna(subset=[key, "market"])
+        table.where(present(key, "market"))
         .groupBy(key, "market")
         .agg(F.count("*").alias("row_count"), F.count_distinct(values).alias("variants"))
         .where("row_count > 1")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import health, risk
+from frostline.functions.columns import present
 from frostline.sources.tables import RAW_TELEMETRY
 
 
@@ -33,7 +34,7 @@ def compare_classifications(readings: DataFrame) -> DataFrame:
 def id_spellings(readings: DataFrame) -> DataFrame:
     """Every spelling of the ids that differ only in case and padding; the commonest is the main."""
     spellings = (
-        readings.dropna(subset="container_id")
+        readings.where(present("container_id"))
         .groupBy("container_id")
         .agg(
             F.count("*").alias("readings"),

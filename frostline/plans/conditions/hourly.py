@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.functions.times import date_of, start_of_hour
 from frostline.plans.models.loads import DEFAULT_REFRESH_FROM, split_by_load_time
 from frostline.sources.incremental import MergedTable
@@ -27,7 +28,7 @@ class HourlyConditions:
 
     def add(self, readings: DataFrame, batch_id: int | str) -> None:
         """Fold a batch into the dates it touches, unless it was added before."""
-        changes = readings.dropna(subset=["container_id", "event_timestamp"]).select(
+        changes = readings.where(present("container_id", "event_timestamp")).select(
             "container_id",
             start_of_hour("event_timestamp").alias("hour_start"),
             F.lit(1).alias("readings"),

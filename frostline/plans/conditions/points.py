@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.functions.times import from_micros, to_micros
 from frostline.operators.timeline import Timeline, per_timeline
 
@@ -14,7 +15,7 @@ CONTAINER_ON_LANE = ("container_id", "origin", "destination")
 
 def timed(readings: DataFrame, required: Sequence[str], *values: Column | str) -> DataFrame:
     """The `required` columns, `at` and `values` of the readings that have the first two."""
-    placed = readings.dropna(subset=[*required, "event_timestamp"])
+    placed = readings.where(present(*required, "event_timestamp"))
     return placed.select(*required, to_micros("event_timestamp").alias("at"), *values)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.functions.times import date_of
 from frostline.sources.tables import RAW_TELEMETRY, SENSOR_COLUMNS
 
@@ -43,7 +44,7 @@ def active_containers(readings: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("container_id"), SKETCH_PRECISION_BITS)
     same_day = F.col("days_later") == 0
     return (
-        readings.dropna(subset=["container_id", "destination", "event_timestamp"])
+        readings.where(present("container_id", "destination", "event_timestamp"))
         .groupBy("destination", date_of("event_timestamp").alias("day"))
         .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
@@ -53,7 +54,7 @@ def active_containers(readings: DataFrame) -> DataFrame:
             F.sum(F.when(same_day, F.hll_sketch_estimate("sketch"))).alias("containers_day"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("containers_week"),
         )
-        .dropna(subset="readings")
+        .where(present("readings"))
         .withColumn("containers_week", F.greatest("containers_day", "containers_week"))
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
+from frostline.functions.columns import present
 from frostline.operators.ranking import descending, first_per_group
 from frostline.plans.models.route import with_worst_case_status
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS, ROUTE_DISTANCES
@@ -18,7 +19,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
     Readings of one instant are told apart by their other values, so that the choice is repeatable.
     """
-    identified = readings.dropna(subset=["container_id", "event_timestamp"])
+    identified = readings.where(present("container_id", "event_timestamp"))
     order = descending("event_timestamp", *READING_COLUMNS[1:-1])
     return first_per_group(identified.select(*READING_COLUMNS), ["container_id"], order)
 

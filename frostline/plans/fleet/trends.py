@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
+from frostline.functions.columns import present
 from frostline.functions.times import date_of
 from frostline.operators.ranking import ascending, descending, top_per_group
 from frostline.plans.models.margin import margins_of
@@ -52,7 +53,7 @@ def margin_opportunities(margins: DataFrame) -> DataFrame:
 def worst_containers(readings: DataFrame, count: int = 10, min_readings: int = 20) -> DataFrame:
     """Per commodity, the `count` containers with the greatest share of high readings."""
     shares = (
-        readings.dropna(subset=["commodity", "container_id"])
+        readings.where(present("commodity", "container_id"))
         .groupBy("commodity", "container_id")
         .agg(F.count("*").alias("readings"), F.count_if(risk.is_high()).alias("high_readings"))
         .where((F.col("readings") >= min_readings) & (F.col("high_readings") > 0))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.functions.times import SECOND, date_of, floor_to, micros_between, to_micros
 from frostline.operators.measures import highest
 from frostline.operators.quantiles import values_at_ranks
@@ -30,7 +31,7 @@ def _overtaken_per_day(timed: DataFrame) -> DataFrame:
         scanned = loads.running_with_ties(rows, {"newest": highest("event_timestamp")}, strict=True)
         return scanned.where("newest > event_timestamp").select("ingest_date")
 
-    arrivals = timed.dropna(subset="container_id").select(
+    arrivals = timed.where(present("container_id")).select(
         "container_id", to_micros("ingested_at").alias("at"), "event_timestamp", "ingest_date"
     )
     return (
@@ -61,7 +62,7 @@ def _lags_per_day(timed: DataFrame) -> DataFrame:
 
 def measure_ingestion_lag(readings: DataFrame) -> DataFrame:
     """Per day of loading: the seconds from measuring to loading, and the readings out of order."""
-    timed = readings.dropna(subset=["event_timestamp", "ingested_at"]).withColumn(
+    timed = readings.where(present("event_timestamp", "ingested_at")).withColumn(
         "ingest_date", date_of("ingested_at")
     )
     return (

@@ -61,9 +61,8 @@ def with_readings(events: DataFrame) -> DataFrame:
     `misfits` names the keys whose value is neither null nor something the raw table can hold.
     """
     fields = {key: F.col(f"event.{key}") for key in WIRE_KEYS}
-    texts = {key: wire.text_value(fields[key]) for key in TEXT_LENGTHS}
     values = [
-        *[F.when(F.length(texts[key]) <= limit, texts[key]) for key, limit in TEXT_LENGTHS.items()],
+        *[wire.text_value(fields[key], limit) for key, limit in TEXT_LENGTHS.items()],
         *[wire.sensor_value(fields[key]) for key in SENSOR_COLUMNS],
         wire.parse_event_time(fields["timestamp"].try_cast("string")),
     ]

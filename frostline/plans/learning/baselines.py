@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.operators.skew import hot_keys
 from frostline.sources.scratch import materialized
 from frostline.sources.tables import RAW_TELEMETRY, literal_table
@@ -78,7 +79,7 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame
     if deviations < 1:
         raise ValueError("fewer than one standard deviation could discard every value")
     histogram = materialized(
-        readings.dropna(subset=["commodity", "temperature_c"])
+        readings.where(present("commodity", "temperature_c"))
         .groupBy("commodity", F.col("temperature_c").alias("value"))
         .agg(F.count("*").alias("copies")),
         "temperatures",

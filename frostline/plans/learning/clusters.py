@@ -8,6 +8,7 @@ no starting point, so the few steps are written out here.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.operators.ranking import ascending, number_rows
 from frostline.sources.tables import RAW_TELEMETRY, SENSOR_COLUMNS
 
@@ -25,7 +26,7 @@ Centers = dict[int, tuple[float, ...]]
 def condition_profiles(readings: DataFrame) -> DataFrame:
     """Each container's mean sensor values over its complete readings."""
     means = [F.avg(s).alias(name) for s, name in zip(SENSOR_COLUMNS, PROFILE_COLUMNS, strict=True)]
-    complete = readings.dropna(subset=["container_id", *SENSOR_COLUMNS])
+    complete = readings.where(present("container_id", *SENSOR_COLUMNS))
     return complete.groupBy("container_id").agg(*means)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import health
+from frostline.functions.columns import present
 from frostline.functions.times import hours_between, timestamp_literal
 from frostline.operators.measures import highest, total
 from frostline.plans.learning.training import DEFAULT_TRAIN_BEFORE, stored
@@ -59,7 +60,7 @@ def train_classifier(features: DataFrame) -> PipelineModel:
     One notional shipment of each verdict acts as a prior, so that a model exists even before
     inspectors have seen both.
     """
-    examples = features.dropna(subset="spoiled").select(
+    examples = features.where(present("spoiled")).select(
         *FEATURES, F.col("spoiled").cast("double").alias("label")
     )
     prior = literal_table(features.sparkSession, [(0.0,), (1.0,)], "label double")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import all_of, names_where
+from frostline.functions.columns import names_where, present
 from frostline.plans.models import margin, route
 from frostline.plans.models.data_tests import QualityReport, run_tests
 from frostline.sources.tables import RAW_TELEMETRY
@@ -26,7 +26,7 @@ def check_models(readings: DataFrame) -> QualityReport:
 
 def split_by_quality(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The readings that pass the staging tests, and the others with their `failed_columns`."""
-    complete = all_of(F.isnotnull(name) for name in route.REQUIRED_COLUMNS)
+    complete = present(*route.REQUIRED_COLUMNS)
     failed_columns = names_where({name: F.isnull(name) for name in route.REQUIRED_COLUMNS})
     failing = readings.where(~complete).withColumn("failed_columns", failed_columns)
     return readings.where(complete), failing

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
+from frostline.functions.columns import present
 from frostline.operators.ranking import ascending, descending, first_per_group, top_per_group
 from frostline.plans.models.data_tests import DataTest, not_null, publish_test_results
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS, read_route_inputs
@@ -101,8 +102,10 @@ def _two_best_markets(routes: DataFrame) -> DataFrame:
 
     A load excludes only its own destination, so one of the two is its best alternative.
     """
-    legs = routes.dropna(subset=["origin", "market"]).withColumn(
-        "urgent", F.explode(F.lit([True, False]))
+    legs = (
+        routes.where(present("origin", "market"))
+        .repartition("origin")
+        .withColumn("urgent", F.explode(F.lit([True, False])))
     )
     order = [
         _detour_cost(F.col("urgent")).asc_nulls_last(),
@@ -119,14 +122,26 @@ def _two_best_markets(routes: DataFrame) -> DataFrame:
     )
 
 
-def reroute_candidates(assessed: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each assessed reading that has another market to go to, with the best such leg.
+def deciding_readings(readings: DataFrame) -> DataFrame:
+    """The few readings that can decide a container's recommendation.
+
+    Readings of one lane with the same shelf life have the same status and alternatives, so only
+    the newest of them can win. Dropping the rest first spares them all joins.
+    """
+    alike = ["container_id", "origin", "destination", "shelf_life"]
+    order = descending("event_timestamp") + ascending("commodity", "temperature_c", "humidity_pct")
+    classed = readings.withColumn("shelf_life", risk.shelf_life_hours())
+    return first_per_group(classed, alike, order).drop("shelf_life")
+
+
+def reroute_candidates(readings: DataFrame, routes: DataFrame, prices: DataFrame) -> DataFrame:
+    """Stage and assess readings, and give each that has another market to go to its best leg.
 
     The legs are ranked in the route table, so a reading is never multiplied by its origin's legs.
     """
     leg = F.expr("CASE best.market = destination WHEN false THEN best WHEN true THEN runner_up END")
     return (
-        assessed.drop("market", "distance_km", "travel_time_hours")
+        assess_spoilage(stage_readings(readings), routes, prices)
         .withColumn("urgent", F.col("container_status") == risk.AT_RISK)
         .join(_two_best_markets(routes), ["origin", "urgent"])
         .withColumns(
@@ -142,11 +157,6 @@ def reroute_candidates(assessed: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def candidates_of(readings: DataFrame, routes: DataFrame, prices: DataFrame) -> DataFrame:
-    """The whole chain from raw readings to their candidates, for jobs that rank them in batches."""
-    return reroute_candidates(assess_spoilage(stage_readings(readings), routes, prices), routes)
-
-
 def best_candidates(candidates: DataFrame) -> DataFrame:
     """The one candidate per container with the least cost; the newest reading wins a tie.
 
@@ -173,14 +183,13 @@ def advise(chosen: DataFrame, prices: DataFrame, *extra_columns: str) -> DataFra
     )
 
 
-def recommend_reroutes(
-    assessed: DataFrame, routes: DataFrame, prices: DataFrame, *extra_columns: str
-) -> DataFrame:
-    """At most one alternative market per container, chosen over all its assessed readings.
+def recommend_reroutes(readings: DataFrame, routes: DataFrame, prices: DataFrame) -> DataFrame:
+    """At most one alternative market per container, chosen over all its readings.
 
     Distance, time, price and premium describe the alternative. Price plays no part in the choice.
     """
-    return advise(best_candidates(reroute_candidates(assessed, routes)), prices, *extra_columns)
+    candidates = reroute_candidates(deciding_readings(readings), routes, prices)
+    return advise(best_candidates(candidates), prices)
 
 
 class RouteModels(NamedTuple):
@@ -195,7 +204,7 @@ def publish_route_models(readings: DataFrame, routes: DataFrame, prices: DataFra
     """Build the three route models on the same readings and publish them as views."""
     staged = publish("environmental_risk", stage_readings(readings))
     assessed = publish("spoilage_assessment", assess_spoilage(staged, routes, prices))
-    recommended = publish("reroute_recommendations", recommend_reroutes(assessed, routes, prices))
+    recommended = publish("reroute_recommendations", recommend_reroutes(staged, routes, prices))
     return RouteModels(staged, assessed, recommended)
 
 

@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.operators.ranking import descending, first_per_group
 from frostline.sources.incremental import MergedTable, bucket_of
 from frostline.sources.tables import MARKET_PRICES, PRICE_UPDATES
@@ -16,7 +17,7 @@ QUOTE_VALUES = ("price_per_kg", "quality_premium")
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The updates that name a key and a time; an unknown `withdrawn` becomes false."""
-    return updates.dropna(subset=[*QUOTE_KEYS, "effective_at"]).fillna(False, "withdrawn")
+    return updates.where(present(*QUOTE_KEYS, "effective_at")).fillna(False, "withdrawn")
 
 
 class StoredPrices:
@@ -37,7 +38,7 @@ class StoredPrices:
             "effective_at": F.lit(None).cast("timestamp_ntz"),
             "withdrawn": F.lit(False),
         }
-        self._merge(prices.dropna(subset=QUOTE_KEYS).withColumns(undated))
+        self._merge(prices.where(present(*QUOTE_KEYS)).withColumns(undated))
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of the feed. Batches may overlap, repeat and come in any order."""

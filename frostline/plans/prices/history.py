@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import present
 from frostline.functions.times import date_of, from_micros, to_micros
 from frostline.operators.measures import highest
 from frostline.operators.ranking import descending, first_per_group
@@ -62,7 +63,7 @@ def price_at_event_time(readings: DataFrame, updates: DataFrame) -> DataFrame:
     slim = readings.selectExpr(
         "container_id", "commodity", "destination AS market", "event_timestamp"
     )
-    placeable = F.isnotnull("commodity") & F.isnotnull("market") & F.isnotnull("event_timestamp")
+    placeable = present(*QUOTE_KEYS, "event_timestamp")
     events = (
         slim.where(placeable)
         .withColumn("at", to_micros("event_timestamp"))

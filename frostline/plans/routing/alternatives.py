@@ -4,15 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
+from frostline.functions.columns import present
 from frostline.operators.ranking import ascending, descending, first_per_group
 from frostline.plans.fleet.status import containers_at_risk, latest_readings
 from frostline.plans.models import route
-from frostline.sources.tables import (
-    RAW_TELEMETRY,
-    ROUTE_DISTANCES,
-    TEXT_COLUMNS,
-    read_route_inputs,
-)
+from frostline.sources.tables import RAW_TELEMETRY, ROUTE_DISTANCES, TEXT_COLUMNS, read_route_inputs
 
 LANE = ["origin", "destination"]
 
@@ -99,7 +95,7 @@ def find_stranded(readings: DataFrame, routes: DataFrame) -> DataFrame:
     )
     status = F.col("container_status")
     return (
-        route.with_worst_case_status(readings.dropna(subset="container_id"), routes)
+        route.with_worst_case_status(readings.where(present("container_id")), routes)
         .where(status != risk.SAFE)
         .join(served, "origin", "left")
         .where("(first_market <> destination OR last_market <> destination) IS NOT TRUE")
@@ -121,9 +117,8 @@ def alternative_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 def reroute_from_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend from each container's newest reading only, so old incidents raise no alerts."""
     readings, routes, prices = read_route_inputs(spark, data_dir)
-    staged = route.stage_readings(latest_readings(readings))
-    assessed = route.assess_spoilage(staged, routes, prices)
-    return route.recommend_reroutes(assessed, routes, prices, "event_timestamp")
+    candidates = route.reroute_candidates(latest_readings(readings), routes, prices)
+    return route.advise(route.best_candidates(candidates), prices, "event_timestamp")
 
 
 def best_reachable_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import health, risk
+from frostline.functions.columns import present
 from frostline.functions.times import HOUR, MINUTE, micros_between
 from frostline.operators.measures import highest
 from frostline.operators.quantiles import values_at_ranks
@@ -39,7 +40,7 @@ def planned_hours(routes: DataFrame) -> DataFrame:
 def audit_travel_times(shipments: DataFrame, routes: DataFrame) -> DataFrame:
     """Per lane: the planned hours, the exact median and longest trip, and how many ran late."""
     duration = micros_between("dispatched_at", "arrived_at").alias("value")
-    finished = shipments.dropna(subset=LANE).where("arrived_at > dispatched_at")
+    finished = shipments.where(present(*LANE)).where("arrived_at > dispatched_at")
     histogram = materialized(
         finished.groupBy(*LANE, duration).agg(F.count("*").alias("copies")), "durations"
     )
@@ -80,7 +81,7 @@ def backtest_thresholds(shipments: DataFrame, readings: DataFrame) -> DataFrame:
             count_if(NOT {flagged} AND spoiled) AS false_negatives,
             count_if(NOT {flagged} AND NOT spoiled) AS true_negatives)"""
 
-    inspected = shipments.dropna(subset="spoiled")
+    inspected = shipments.where(present("spoiled"))
     peaks = {"warmest": highest("temperature_c"), "dampest": highest("humidity_pct")}
     pairs = product(TEMPERATURE_THRESHOLDS_C, HUMIDITY_THRESHOLDS_PCT)
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from frostline.functions.columns import present
 from frostline.functions.times import utc_now
 from frostline.sources import files
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS
@@ -69,7 +70,7 @@ class TelemetryStore:
     def loaded_messages(self) -> DataFrame:
         """The readings that were loaded from the telemetry topic, with their `message_id`."""
         reader = self.spark.read.schema(f"message_id bigint, {RAW_TELEMETRY.schema}")
-        return reader.parquet(self.raw_path, recursiveFileLookup=True).dropna(subset="message_id")
+        return reader.parquet(self.raw_path, recursiveFileLookup=True).where(present("message_id"))
 
     def has_loads(self) -> bool:
         """Whether anything was ever written to the raw table."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
+from frostline.functions.columns import present
 from frostline.functions.times import HOUR, MINUTE, micros_between
 from frostline.operators.ranking import descending, first_per_group
 from frostline.plans.models import route
@@ -37,7 +38,8 @@ class StoredRecommendations:
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Upsert the containers of a batch."""
-        candidates = route.candidates_of(readings, self._routes, self._prices)
+        deciding = route.deciding_readings(readings)
+        candidates = route.reroute_candidates(deciding, self._routes, self._prices)
         self._table.merge(batch_id, candidates, self._combine)
 
     def _combine(self, candidates: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ class LastHeard:
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Upsert the containers of a batch."""
-        heard = readings.dropna(subset=["container_id", "ingested_at"]).select(
+        heard = readings.where(present("container_id", "ingested_at")).select(
             "container_id",
             F.col("ingested_at").alias("last_heard_at"),
             risk.is_high().alias("last_was_high"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import health
+from frostline.functions.columns import present
 from frostline.functions.times import HOUR, date_of, floor_to, from_micros, to_micros
 from frostline.sources.incremental import MergedTable, touched_partitions
 from frostline.sources.tables import RAW_TELEMETRY
@@ -51,7 +52,7 @@ class Incidents:
         """
         block = floor_to(to_micros("event_timestamp"), self._max_gap).alias("block")
         return (
-            readings.dropna(subset=["container_id", "event_timestamp"])
+            readings.where(present("container_id", "event_timestamp"))
             .where(health.is_high_risk())
             .groupBy(F.upper("container_id").alias("container_id"), block)
             .agg(

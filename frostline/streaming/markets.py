@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from frostline.functions import health, risk
+from frostline.functions.columns import present
 from frostline.functions.times import DAY, HOUR, MINUTE, date_of, floor_to, from_micros, to_micros
 from frostline.operators.measures import highest, lowest, total
 from frostline.operators.timeline import Timeline, per_timeline
@@ -38,7 +39,7 @@ class RiskWindows:
         """Count a batch in. Readings are summed per slide, and only the sums are fanned out."""
         start = F.col("slide") - F.col("lead")
         windows = (
-            readings.dropna(subset=["destination", "event_timestamp"])
+            readings.where(present("destination", "event_timestamp"))
             .withColumn("slide", floor_to(to_micros("event_timestamp"), self._slide))
             .groupBy("destination", "slide")
             .agg(
@@ -97,14 +98,14 @@ class LiveQuotes:
         self, readings: DataFrame, updates: DataFrame, progress_path: str
     ) -> DataStreamWriter:
         """One query over both streams, so that their progress is recorded together."""
-        endangered = readings.where(health.is_high_risk()).select(*self._READING).dropna()
+        endangered = readings.where(health.is_high_risk() & present(*self._READING))
         quotes = (
             usable_updates(updates)
             .where("NOT withdrawn AND price_per_kg IS NOT NULL")
             .withColumnsRenamed({"market": "destination", "effective_at": "event_timestamp"})
             .select("update_id", *self._MARKET, "event_timestamp", "price_per_kg")
         )
-        arrivals = endangered.unionByName(quotes, allowMissingColumns=True)
+        arrivals = endangered.select(*self._READING).unionByName(quotes, allowMissingColumns=True)
         return for_each_batch(arrivals, self._add, progress_path)
 
     def _add(self, arrivals: DataFrame, batch_id: int) -> None:

@@ -12,12 +12,7 @@ from frostline.operators.sets import unseen_rows
 from frostline.plans.alerts.arbitrage import alert_on_readings
 from frostline.plans.models.route import with_worst_case_status
 from frostline.sources.incremental import AppendedTable, touched_partitions
-from frostline.sources.tables import (
-    RAW_TELEMETRY,
-    READING_COLUMNS,
-    READING_SCHEMA,
-    ROUTE_DISTANCES,
-)
+from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS, READING_SCHEMA, ROUTE_DISTANCES
 from frostline.streaming.feeds import Feed, appending
 
 

@@ -1,20 +1,28 @@
 """Building small tables, and comparing Spark's results with DuckDB's."""
 
+import inspect
 import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from frostline import jobs
 from frostline.operators.intervals import DIRECT_INTERVALS_SETTING
 from frostline.operators.skew import HOT_KEY_ROWS_SETTING
 from frostline.sources import tables
 
 INPUT_TABLES = [value for value in vars(tables).values() if isinstance(value, tables.InputTable)]
+STREAMS = [
+    name
+    for name in jobs.__all__
+    if "deliveries" in inspect.signature(getattr(jobs, name)).parameters
+]
 ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -132,6 +140,11 @@ def assert_matches_sql(result, data_dir, sql):
     assert actual.num_rows == expected.num_rows
 
 
+def failing(owner, name):
+    """Make a function or method fail for the length of a `with` block."""
+    return mock.patch.object(owner, name, side_effect=OSError("failure made up for the test"))
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings for the length of a `with` block."""

@@ -1,12 +1,10 @@
 """Every job whose result SQL can state is compared with DuckDB's answer."""
 
-import inspect
-
 import pytest
 
 from frostline import jobs
 from tests.expected_results import FREE_COLUMNS, SQL_OF_JOB
-from tests.support import STRESS_SETTINGS, assert_matches_sql, session_settings
+from tests.support import STREAMS, STRESS_SETTINGS, assert_matches_sql, session_settings
 
 
 def check(spark, name, data_dir, **options):
@@ -21,9 +19,8 @@ def test_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", SQL_OF_JOB)
 def test_awkward_tables_with_hot_keys_and_restarts(spark, awkward_dir, name):
-    is_stream = "deliveries" in inspect.signature(getattr(jobs, name)).parameters
     with session_settings(spark, STRESS_SETTINGS):
-        check(spark, name, awkward_dir, **({"deliveries": 3} if is_stream else {}))
+        check(spark, name, awkward_dir, **({"deliveries": 3} if name in STREAMS else {}))
 
 
 @pytest.mark.parametrize("name", SQL_OF_JOB)
