@@ -5,6 +5,7 @@ and their limits differ. A null exceeds no limit.
 """
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,12 +35,14 @@ def _rounds_above(sensor: str, limit: int) -> Column:
     return F.col(sensor) >= float(limit + Decimal("0.005"))
 
 
+@cache
 def is_high_risk() -> Column:
     """True where the reading's health is HIGH_RISK; otherwise false or null."""
     too_warm = _rounds_above("temperature_c", HIGH_RISK_TEMPERATURE_C)
     return too_warm | _rounds_above("humidity_pct", HIGH_RISK_HUMIDITY_PCT)
 
 
+@cache
 def health_level() -> Column:
     """The reading's health as a position in `HEALTH_STATUSES`, so that worse compares greater."""
     warm = _rounds_above("temperature_c", MEDIUM_RISK_TEMPERATURE_C)

@@ -3,6 +3,7 @@
 They read the unrounded `temperature_c` and `humidity_pct` of a reading. A null exceeds no limit.
 """
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -19,8 +20,7 @@ class Limits(NamedTuple):
 
     def exceeded(self) -> Column:
         """True where the reading is above one of the limits; otherwise false or null."""
-        too_warm = F.col("temperature_c") > self.temperature_c
-        return too_warm | (F.col("humidity_pct") > self.humidity_pct)
+        return F.expr(f"temperature_c > {self.temperature_c} OR humidity_pct > {self.humidity_pct}")
 
 
 # Carrying limits, worst first, and the hours a load lasts beyond each.
@@ -36,16 +36,19 @@ AT_RISK, WARNING, SAFE = "AT RISK", "WARNING", "SAFE"
 REROUTE, CONSIDER, NO_ACTION = "REROUTE RECOMMENDED", "CONSIDER REROUTE", "NO ACTION"
 
 
+@cache
 def is_high() -> Column:
     """Whether the reading is too warm or too damp; never null."""
     return HIGH_LIMITS.exceeded().eqNullSafe(True)
 
 
+@cache
 def risk_class() -> Column:
     """The reading's environmental risk: HIGH, MEDIUM or LOW."""
     return first_match([(HIGH_LIMITS.exceeded(), HIGH), (MEDIUM_LIMITS.exceeded(), MEDIUM)], LOW)
 
 
+@cache
 def shelf_life_hours() -> Column:
     """Hours until the load spoils if the reading's conditions persist."""
     cases = [(limits.exceeded(), hours) for limits, hours in SHELF_LIFE_HOURS.items()]

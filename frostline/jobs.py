@@ -7,6 +7,7 @@ something also take `out_dir`; without it they write to a new folder in the shar
 from frostline.plans.alerts.arbitrage import arbitrage_alerts
 from frostline.plans.alerts.reroute import alert_digest, recommendation_changes, reroute_alerts
 from frostline.plans.alerts.scheduled import gated_alerts
+from frostline.plans.audits.advice import reroute_alert_audit
 from frostline.plans.audits.lookups import (
     price_book_coverage,
     reference_data_gaps,
@@ -78,6 +79,7 @@ from frostline.plans.shipments.assumptions import (
     risk_threshold_backtest,
     spoilage_rate_calibration,
 )
+from frostline.plans.shipments.coverage import unmonitored_shipments
 from frostline.plans.shipments.exposure import (
     shipment_cold_chain_report,
     shipment_cumulative_spoilage,
@@ -148,6 +150,7 @@ __all__ = [
     "recommendation_changes",
     "reference_data_gaps",
     "reference_key_conflicts",
+    "reroute_alert_audit",
     "reroute_alerts",
     "reroute_from_latest_reading",
     "reroute_recommendations",
@@ -181,6 +184,7 @@ __all__ = [
     "temperature_excursions",
     "top_risk_containers",
     "travel_time_model",
+    "unmonitored_shipments",
     "validate_and_route_messages",
     "vibration_shock_aftermath",
 ]

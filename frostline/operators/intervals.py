@@ -1,8 +1,9 @@
 """Aggregating the points that fall into each of many, possibly overlapping, intervals.
 
 Joining on the key compares every point with every interval of its key. That is the cheapest way
-while a key has few intervals, and quadratic once it has many. The points of such busy keys are
-summed into a tree of ever wider cells instead, and each interval reads the few cells that tile it.
+for an ordinary key, but quadratic for one with many intervals, and a single task for one with very
+many points. The points of such busy keys are summed into a tree of ever wider cells instead, and
+each interval reads the few cells that tile it.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.columns import present
 from frostline.operators.measures import Measures, aggregates, of_results
+from frostline.operators.skew import hot_keys
 from frostline.sources.scratch import materialized
 
 DIRECT_INTERVALS_SETTING = "spark.frostline.directJoinIntervals"
@@ -25,21 +27,29 @@ _LEVELS = 8
 
 
 def aggregate_intervals(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], measures: Measures
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    measures: Measures,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Each interval that holds points, with the measures over those points.
 
     A point belongs to the intervals of its key for which `first <= at <= last`; nulls match
-    nothing. Rows of `intervals` must be distinct, and cheap to read more than once.
+    nothing. Rows of `intervals` must be distinct, and cheap to read more than once. If the points
+    are costly to compute, the rows they come from can be sampled for hot keys as `sized_by`.
     """
     keys = list(keys)
     intervals = intervals.where(present(*keys)).where("first <= last")
-    setting = points.sparkSession.conf.get(DIRECT_INTERVALS_SETTING, str(DEFAULT_DIRECT_INTERVALS))
-    busy = intervals.groupBy(*keys).count().where(F.col("count") > int(setting)).select(*keys)
+    limit = points.sparkSession.conf.get(DIRECT_INTERVALS_SETTING, str(DEFAULT_DIRECT_INTERVALS))
+    hot = hot_keys(points if sized_by is None else sized_by, keys)
+    if hot is None:
+        hot = F.lit(False)
+    busy = intervals.groupBy(*keys).count().where(hot | (F.col("count") > int(limit))).drop("count")
     if busy.isEmpty():
-        return _by_join(points, intervals, keys, measures)
+        return _by_join(points.where(~hot), intervals, keys, measures)
     busy = materialized(busy, "busy-keys")
-    direct = _by_join(points, intervals.join(busy, keys, "anti"), keys, measures)
+    direct = _by_join(points.where(~hot), intervals.join(busy, keys, "anti"), keys, measures)
     busy_points, busy_intervals = (rows.join(busy, keys, "semi") for rows in (points, intervals))
     return direct.unionByName(_by_tree(busy_points, busy_intervals, keys, measures))
 

@@ -31,10 +31,11 @@ def fastest_paths(routes: DataFrame, horizons: DataFrame | None = None) -> DataF
     else:
         starts = legs.join(horizons, "origin").where("travel_time_hours < horizon_hours")
     paths = starts.withColumns({"next_stop": F.col("market"), "improved": F.lit(True)})
+    cores = routes.sparkSession.sparkContext.defaultParallelism
     while True:
         # An origin has at most one path per place. While the moves are small enough for Spark to
         # broadcast, this is the only shuffle until the next checkpoint.
-        paths = paths.repartition("origin")
+        paths = paths.repartition(cores, "origin")
         for _ in range(_LEGS_PER_CHECKPOINT):
             paths = _extend(paths, moves)
         paths = checkpointed(paths)

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many offered rows, their 8-byte hashes are broadcast to thin out the known rows.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def unseen_rows(
     offered: DataFrame, known: DataFrame, keys: Sequence[str], *values: Column
@@ -12,8 +15,12 @@ def unseen_rows(
     """Each combination of `keys` that only `offered` has, with aggregates over its copies.
 
     Null equals null. Grouping the union takes one shuffle and collapses the copies on both sides
-    before it, where an anti-join would send all copies of a row to one task.
+    before it, where an anti-join would send all copies of a row to one task. `offered` is read more
+    than once: if it is small, only the known rows that may equal one of its rows are shuffled.
     """
+    if offered.count() <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(offered.select(F.xxhash64(*keys).alias("_hash")))
+        known = known.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
     marked = known.select(*keys, F.lit(True).alias("_known"))
     return (
         offered.unionByName(marked, allowMissingColumns=True)

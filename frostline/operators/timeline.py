@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from frostline.functions.times import MINUTE, floor_to
 from frostline.operators.measures import Measures, aggregates, of_results, total
 from frostline.operators.skew import hot_keys
+from frostline.sources.scratch import materialized
 
 _SLICE = "_slice"
 
@@ -32,8 +33,12 @@ class Timeline:
     slice_width: int | None = None
 
     def points(self, rows: DataFrame, *values: Column) -> DataFrame:
-        """Reduce rows to one per key and place in the order."""
-        return rows.groupBy(*self.keys, *self.order).agg(*values)
+        """Reduce rows to one per key and place in the order.
+
+        A sliced scan reads its input more than once, so its points are stored first.
+        """
+        points = rows.groupBy(*self.keys, *self.order).agg(*values)
+        return points if self.slice_width is None else materialized(points, "hot-points")
 
     def neighbours(self, points: DataFrame, *columns: str) -> DataFrame:
         """Add `previous` and `following`: structs of the order and `columns`, null at the ends."""

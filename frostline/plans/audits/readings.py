@@ -1,6 +1,6 @@
 """Audits of how the models see the readings themselves."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import health, risk
@@ -31,6 +31,11 @@ def compare_classifications(readings: DataFrame) -> DataFrame:
     )
 
 
+def canonical_id() -> Column:
+    """The container id without padding, in upper case."""
+    return F.upper(F.trim("container_id"))
+
+
 def id_spellings(readings: DataFrame) -> DataFrame:
     """Every spelling of the ids that differ only in case and padding; the commonest is the main."""
     spellings = (
@@ -41,7 +46,7 @@ def id_spellings(readings: DataFrame) -> DataFrame:
             F.min("event_timestamp").alias("first_event_at"),
             F.max("event_timestamp").alias("last_event_at"),
         )
-        .withColumn("canonical_id", F.upper(F.trim("container_id")))
+        .withColumn("canonical_id", canonical_id())
     )
     same_container = Window.partitionBy("canonical_id")
     by_use = same_container.orderBy(F.desc("readings"), "container_id")

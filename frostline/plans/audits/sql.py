@@ -1,6 +1,12 @@
 """The audits in DuckDB SQL."""
 
-from frostline.plans.models.sql import HEALTH, PRICE_BOOK, RISK_CLASS
+from frostline.plans.models.sql import (
+    DATED_RECOMMENDATIONS_OF_READINGS,
+    HEALTH,
+    PRICE_BOOK,
+    RISK_CLASS,
+    SHELF_LIFE,
+)
 
 PRICE_BOOK_COVERAGE = f"""
 SELECT commodity, primary_price_usd, secondary_price_usd,
@@ -77,3 +83,21 @@ FROM spelled JOIN (
 ) USING (canonical_id)
 WHERE spellings > 1
 """
+
+REROUTE_ALERT_AUDIT = f"""
+WITH readings AS (FROM raw_telemetry)
+SELECT * EXCLUDE (price_per_kg),
+    concat_ws(',', if(reading_age_hours > time_to_spoilage_hours, 'stale', NULL),
+        if(travel_time_hours IS NULL, 'untimed', NULL),
+        if(travel_time_hours >= time_to_spoilage_hours, 'too_slow', NULL),
+        if(price_per_kg IS NULL, 'unpriced', NULL)) AS doubts
+FROM (
+    SELECT container_id, reroute_recommendation, alternative_market,
+        (epoch_us((SELECT max(t.event_timestamp) FROM readings t
+            WHERE t.container_id IS NOT DISTINCT FROM a.container_id))
+            - epoch_us(event_timestamp)) / 3.6e9 AS reading_age_hours,
+        {SHELF_LIFE} AS time_to_spoilage_hours, travel_time_hours, price_per_kg
+    FROM ({DATED_RECOMMENDATIONS_OF_READINGS}) a
+)
+WHERE reroute_recommendation <> 'NO ACTION' AND doubts <> ''
+"""

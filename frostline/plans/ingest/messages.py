@@ -1,5 +1,7 @@
 """Validating, decoding and encoding telemetry messages. Nothing here needs a shuffle."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,35 +57,42 @@ def absent_keys() -> dict[str, Column]:
     return {key: F.isnull(f"event.{key}") for key in sorted(WIRE_KEYS)}
 
 
-def with_readings(events: DataFrame) -> DataFrame:
-    """Add the eight reading columns from `event`, and `misfits`.
+# The long expressions below are cached because a stream would otherwise rebuild them per batch.
 
-    `misfits` names the keys whose value is neither null nor something the raw table can hold.
-    """
+
+@cache
+def _event() -> Column:
+    return wire.parse_object("payload", EVENT_TYPE)
+
+
+@cache
+def _missing_fields() -> Column:
+    return F.when(F.isnotnull("event"), F.nullif(names_where(absent_keys()), F.lit("")))
+
+
+@cache
+def _reading() -> Column:
     fields = {key: F.col(f"event.{key}") for key in WIRE_KEYS}
-    values = [
-        *[wire.text_value(fields[key], limit) for key, limit in TEXT_LENGTHS.items()],
-        *[wire.sensor_value(fields[key]) for key in SENSOR_COLUMNS],
-        wire.parse_event_time(fields["timestamp"].try_cast("string")),
-    ]
-    reading = F.struct(*[v.alias(name) for v, name in zip(values, READING_COLUMNS, strict=True)])
-    misfits = {
-        key: F.isnull(f"reading.{name}") & ~F.is_variant_null(fields[key])
-        for key, name in zip(WIRE_KEYS, READING_COLUMNS, strict=True)
-    }
-    return with_evaluated(events, "reading", reading).select(
-        *events.columns, "reading.*", names_where(misfits).alias("misfits")
+    return F.struct(
+        *[wire.text_value(fields[key], limit).alias(key) for key, limit in TEXT_LENGTHS.items()],
+        *[wire.sensor_value(fields[key]).alias(key) for key in SENSOR_COLUMNS],
+        wire.parse_event_time(fields["timestamp"].cast("string")).alias("event_timestamp"),
     )
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    events = with_evaluated(messages, "event", wire.parse_object("payload", EVENT_TYPE))
-    absent = F.nullif(names_where(absent_keys()), F.lit(""))
-    return events.withColumn("missing_fields", F.when(F.isnotnull("event"), absent))
+@cache
+def _misfits() -> Column:
+    return names_where(
+        {
+            key: F.expr(f"reading.{name} IS NULL AND NOT is_variant_null(event.{key})")
+            for key, name in zip(WIRE_KEYS, READING_COLUMNS, strict=True)
+        }
+    )
 
 
-def _with_verdict(events: DataFrame, reasons: tuple[str, ...]) -> DataFrame:
-    """Add the first of `reasons` that applies as `reason`, and its explanation as `error`."""
+@cache
+def _verdict(reasons: tuple[str, ...]) -> dict[str, Column]:
+    """The first of `reasons` that applies as `reason`, and its explanation as `error`."""
     temperature = F.col("event.temperature_c")
     applies = {
         MALFORMED: F.isnull("event"),
@@ -102,7 +111,25 @@ def _with_verdict(events: DataFrame, reasons: tuple[str, ...]) -> DataFrame:
         (applies[name], F.concat_ws(": ", F.lit(ERROR_TEXTS[name]), details[name]))
         for name in reasons
     )
-    return events.withColumns({"reason": reason, "error": error}).drop("event", "misfits")
+    return {"reason": reason, "error": error}
+
+
+def with_readings(events: DataFrame) -> DataFrame:
+    """Add the eight reading columns from `event`, and `misfits`.
+
+    `misfits` names the keys whose value is neither null nor something the raw table can hold.
+    """
+    decoded = with_evaluated(events, "reading", _reading())
+    return decoded.select(*events.columns, "reading.*", _misfits().alias("misfits"))
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    events = with_evaluated(messages, "event", _event())
+    return events.withColumn("missing_fields", _missing_fields())
+
+
+def _with_verdict(events: DataFrame, reasons: tuple[str, ...]) -> DataFrame:
+    return events.withColumns(_verdict(reasons)).drop("event", "misfits")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:

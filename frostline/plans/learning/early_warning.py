@@ -39,7 +39,8 @@ def _with_cell(points: DataFrame, lane: Timeline) -> DataFrame:
     believable = believable_temperature()
     prepared = points.withColumns({"value": believable, "one": believable.isNotNull().cast("int")})
     recent = lane.trailing(prepared, LOOKBACK, {"sum": total("value"), "count": total("one")})
-    above_mean = F.zeroifnull(F.col("value") - F.try_divide("sum", "count"))
+    # The nudge keeps rounding errors from tipping a steady temperature into the step below.
+    above_mean = F.zeroifnull(F.col("value") - F.try_divide("sum", "count")) + 1e-9
     return recent.select(
         *points.columns,
         _clamped(F.col("temperature_c"), DEGREES).alias("degree"),

@@ -9,7 +9,7 @@ from frostline.functions import risk
 from frostline.functions.columns import present
 from frostline.operators.ranking import ascending, descending, first_per_group, top_per_group
 from frostline.plans.models.data_tests import DataTest, not_null, publish_test_results
-from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS, read_route_inputs
+from frostline.sources.tables import LANE, RAW_TELEMETRY, READING_COLUMNS, read_route_inputs
 from frostline.sources.warehouse import publish
 
 # Without these, a reading cannot be trusted to raise or to clear an alert.
@@ -53,7 +53,7 @@ def assess_spoilage(staged: DataFrame, routes: DataFrame, prices: DataFrame) ->
     lanes = routes.withColumnRenamed("market", "destination")
     return (
         staged.join(destination_prices, ["commodity", "destination"], "left")
-        .join(lanes, ["origin", "destination"], "left")
+        .join(lanes, LANE, "left")
         .withColumn("time_to_spoilage_hours", risk.shelf_life_hours())
         .withColumn(
             "container_status", risk.container_status("time_to_spoilage_hours", "travel_time_hours")
@@ -84,7 +84,7 @@ def with_worst_case_status(readings: DataFrame, routes: DataFrame) -> DataFrame:
         F.max("travel_time_hours").alias("travel_time_hours")
     )
     shelf_life = risk.shelf_life_hours()
-    return readings.join(lanes, ["origin", "destination"], "left").select(
+    return readings.join(lanes, LANE, "left").select(
         *readings.columns,
         shelf_life.alias("time_to_spoilage_hours"),
         "travel_time_hours",
@@ -128,7 +128,7 @@ def deciding_readings(readings: DataFrame) -> DataFrame:
     Readings of one lane with the same shelf life have the same status and alternatives, so only
     the newest of them can win. Dropping the rest first spares them all joins.
     """
-    alike = ["container_id", "origin", "destination", "shelf_life"]
+    alike = ["container_id", *LANE, "shelf_life"]
     order = descending("event_timestamp") + ascending("commodity", "temperature_c", "humidity_pct")
     classed = readings.withColumn("shelf_life", risk.shelf_life_hours())
     return first_per_group(classed, alike, order).drop("shelf_life")

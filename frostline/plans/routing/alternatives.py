@@ -8,9 +8,13 @@ from frostline.functions.columns import present
 from frostline.operators.ranking import ascending, descending, first_per_group
 from frostline.plans.fleet.status import containers_at_risk, latest_readings
 from frostline.plans.models import route
-from frostline.sources.tables import RAW_TELEMETRY, ROUTE_DISTANCES, TEXT_COLUMNS, read_route_inputs
-
-LANE = ["origin", "destination"]
+from frostline.sources.tables import (
+    LANE,
+    RAW_TELEMETRY,
+    ROUTE_DISTANCES,
+    TEXT_COLUMNS,
+    read_route_inputs,
+)
 
 
 def list_alternatives(readings: DataFrame, routes: DataFrame, prices: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from frostline.operators.timeline import Timeline
 from frostline.plans.fleet.status import containers_at_risk
 from frostline.plans.routing.alternatives import reachable_offers
 from frostline.sources.scratch import materialized
-from frostline.sources.tables import SHIPMENTS, TEXT_COLUMNS, read_route_inputs
+from frostline.sources.tables import LANE, SHIPMENTS, TEXT_COLUMNS, read_route_inputs
 
 # What a load is taken to weigh if no shipment was ever weighed.
 DEFAULT_LOAD_KG = 18_000
@@ -34,14 +34,12 @@ def typical_load_kg(shipments: DataFrame) -> int:
 
 
 def weigh_loads(at_risk: DataFrame, shipments: DataFrame, typical_kg: int) -> DataFrame:
-    """Each container with the weight last booked before its reading, or else the typical one."""
-    bookings = shipments.where("load_kg > 0").selectExpr(
-        "container_id AS booked", "dispatched_at", "load_kg"
+    """Each container with the weight of its last booking on that lane, or else the typical one."""
+    trip = ["container_id", *LANE]
+    bookings = first_per_group(
+        shipments.where("load_kg > 0"), trip, descending("dispatched_at", "load_kg")
     )
-    booked_before = F.expr("booked = container_id AND dispatched_at <= event_timestamp")
-    candidates = at_risk.join(bookings, booked_before, "left")
-    newest = first_per_group(candidates, ["container_id"], descending("dispatched_at", "load_kg"))
-    return newest.select(
+    return at_risk.join(bookings.select(*trip, "load_kg"), trip, "left").select(
         *TEXT_COLUMNS,
         "time_to_spoilage_hours",
         F.coalesce("load_kg", F.lit(typical_kg)).alias("load_kg"),

@@ -14,9 +14,7 @@ from frostline.operators.measures import highest
 from frostline.operators.quantiles import values_at_ranks
 from frostline.plans.shipments.exposure import HOURS_COLUMNS, hours_by_health, measure_shipments
 from frostline.sources.scratch import materialized
-from frostline.sources.tables import RAW_TELEMETRY, ROUTE_DISTANCES, SHIPMENTS, literal_table
-
-LANE = ["origin", "destination"]
+from frostline.sources.tables import LANE, RAW_TELEMETRY, ROUTE_DISTANCES, SHIPMENTS, literal_table
 
 # Every limit that either model family uses.
 TEMPERATURE_THRESHOLDS_C = sorted(

@@ -1,5 +1,6 @@
 """What each shipment's load went through between dispatch and arrival."""
 
+from collections.abc import Sequence
 from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,20 +30,22 @@ def believable_temperature() -> Column:
     return F.when(temperature_in_bounds(temperature), temperature)
 
 
-def measure_shipments(shipments: DataFrame, readings: DataFrame, measures: Measures) -> DataFrame:
+def measure_shipments(
+    shipments: DataFrame, readings: DataFrame, measures: Measures, keys: Sequence[str] = CONTAINER
+) -> DataFrame:
     """The `shipment_id` of each shipment that has readings, and the measures over them.
 
-    A shipment's readings are its container's from dispatch to arrival inclusive, or without end
-    while it is under way. Overlapping shipments share them.
+    A shipment's readings are those with its `keys` from dispatch to arrival inclusive, or without
+    end while it is under way. Overlapping shipments share them.
     """
     trips = shipments.select(
         "shipment_id",
-        "container_id",
+        *keys,
         to_micros("dispatched_at").alias("first"),
         F.coalesce(to_micros("arrived_at"), F.lit(OPEN_END)).alias("last"),
     )
-    points = timed(readings, CONTAINER, *dict.fromkeys(m.column for m in measures.values()))
-    return aggregate_intervals(points, trips, CONTAINER, measures).select("shipment_id", *measures)
+    points = timed(readings, keys, *dict.fromkeys(m.column for m in measures.values()))
+    return aggregate_intervals(points, trips, keys, measures).select("shipment_id", *measures)
 
 
 def cold_chain_record(shipments: DataFrame, readings: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ def hours_by_health(shipments: DataFrame, readings: DataFrame) -> DataFrame:
         **{f"micros_{level}": total(f"span_{level}") for level in _LEVELS},
         **{f"last_seen_{level}": highest(f"seen_{level}") for level in _LEVELS},
     }
-    return aggregate_intervals(spans, finished, CONTAINER, measures).selectExpr(
+    return aggregate_intervals(spans, finished, CONTAINER, measures, sized_by=rated).selectExpr(
         "shipment_id",
         *[
             f"(micros_{level} + if(last_seen_{level} = last_instant, last + 1 - counted_until, 0))"

@@ -3,8 +3,8 @@
 from frostline.plans.models.sql import HEALTH, IS_HIGH, WORST_HEALTH
 
 # For a shipment `s` and a reading `t`.
-ON_THE_WAY = """t.container_id = s.container_id
-    AND t.event_timestamp BETWEEN s.dispatched_at AND coalesce(s.arrived_at, 'infinity')"""
+DURING_THE_TRIP = "t.event_timestamp BETWEEN s.dispatched_at AND coalesce(s.arrived_at, 'infinity')"
+ON_THE_WAY = f"t.container_id = s.container_id AND {DURING_THE_TRIP}"
 
 SHIPMENT_COLD_CHAIN_REPORT = f"""
 SELECT shipment_id, count(t.container_id) AS readings, count(*) FILTER ({IS_HIGH}) AS high_readings,
@@ -80,3 +80,22 @@ FROM (
 )
 GROUP BY 1, 2
 """
+
+UNMONITORED_SHIPMENTS = f"""
+SELECT shipment_id, container_id, respelled_readings, factory_id_readings,
+    CASE WHEN container_id IS NULL OR dispatched_at IS NULL OR arrived_at < dispatched_at
+            THEN 'faulty_booking'
+        WHEN respelled_readings > 0 THEN 'misspelt_id'
+        WHEN factory_id_readings > 0 THEN 'factory_id' ELSE 'no_signal' END AS likely_cause
+FROM (
+    SELECT *,
+        (SELECT count(*) FROM raw_telemetry t
+            WHERE upper(trim(t.container_id, ' ')) = upper(trim(s.container_id, ' '))
+                AND {DURING_THE_TRIP}) AS respelled_readings,
+        (SELECT count(*) FROM raw_telemetry t
+            WHERE t.container_id = 'LOGGER-0000000' AND t.commodity = s.commodity
+                AND t.origin = s.origin AND t.destination = s.destination
+                AND {DURING_THE_TRIP}) AS factory_id_readings
+    FROM (FROM shipments s ANTI JOIN raw_telemetry t ON {ON_THE_WAY}) s
+)
+"""

@@ -42,7 +42,8 @@ class TelemetryStore:
         self.raw_table = f"{namespace}.raw_telemetry"
         self.dead_letter_table = f"{namespace}.dead_letters"
 
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+        home = files.make_folder(spark, f"{raw_path}/_namespace")
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [namespace, home])
         self._create_table(self.raw_table, raw_path, RAW_TELEMETRY.schema)
         self._create_table(self.dead_letter_table, dead_letter_path, DEAD_LETTER_SCHEMA)
 

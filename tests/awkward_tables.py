@@ -4,9 +4,10 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from frostline.plans.shipments.coverage import FACTORY_ID
 from tests.support import event, messages_of, write_tables
 
-CONTAINERS = ["SHARED"] * 5 + ["C-1", "c-1", " C-1", "É-2", "é-2", "C-3", "C-4", "", None]
+CONTAINERS = [FACTORY_ID] * 5 + ["C-1", "c-1", " C-1", "É-2", "é-2", "C-3", "C-4", "", None]
 COMMODITIES = ["Avocado"] * 6 + ["Mango", "Mango", "Banana", "Tomato", "mango", "Okra", None]
 PLACES = ["Port"] * 4 + ["Farm"] * 3 + ["Hall", 'Gate "2", East', "Öst", "Port ", "Isle", None]
 TEMPERATURES = [None, -127.0, -20.0, 0.0, 1.005, 5.0, 7.125, 8.0, 8.005, 10.0, 10.01, 12.0, 12.004]
@@ -49,7 +50,7 @@ def _readings(rng):
         container = rng.choice(CONTAINERS) if trip < 40 else f"T-{trip}"
         load = (container, rng.choice(COMMODITIES), rng.choice(PLACES), rng.choice(PLACES))
         if trip < 6:
-            load = ("SHARED", "Avocado", "Farm", "Port")
+            load = (FACTORY_ID, "Avocado", "Farm", "Port")
         temperature = 5.0
         for moment in _times(rng, rng.randint(10, 30) if trip < 40 else 2):
             if rng.random() < 0.35 or trip >= 40:

@@ -53,6 +53,7 @@ SQL_OF_JOB = {
     "recommendation_changes": alerts_sql.RECOMMENDATION_CHANGES,
     "reference_data_gaps": audits_sql.LOOKUP_GAPS,
     "reference_key_conflicts": audits_sql.REPEATED_LOOKUP_KEYS,
+    "reroute_alert_audit": audits_sql.REROUTE_ALERT_AUDIT,
     "reroute_alerts": alerts_sql.REROUTE_ALERTS,
     "reroute_from_latest_reading": routing_sql.REROUTE_FROM_LATEST_READING,
     "reroute_recommendations": models_sql.REROUTE_RECOMMENDATIONS,
@@ -81,6 +82,7 @@ SQL_OF_JOB = {
     "stuck_sensor_runs": conditions_sql.STUCK_SENSOR_RUNS,
     "temperature_excursions": conditions_sql.TEMPERATURE_EXCURSIONS,
     "top_risk_containers": fleet_sql.TOP_RISK_CONTAINERS,
+    "unmonitored_shipments": shipments_sql.UNMONITORED_SHIPMENTS,
     "validate_and_route_messages": ingest_sql.MESSAGE_ROUTES,
     "vibration_shock_aftermath": conditions_sql.VIBRATION_SHOCK_AFTERMATH,
 }

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.operators import skew
+from frostline.operators import sets, skew
 from frostline.operators.intervals import DIRECT_INTERVALS_SETTING, OPEN_END, aggregate_intervals
 from frostline.operators.measures import highest, lowest, total
 from frostline.operators.paths import fastest_paths
@@ -123,6 +123,16 @@ def test_interval_aggregates_at_every_cell_boundary(spark, direct_limit):
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_unseen_rows_compare_nulls_and_zeros_by_value(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sets, "MAX_BROADCAST_HASHES", broadcast_limit)
+    schema = "a double, b double"
+    offered = [(None, 1.0), (1.0, None), (1.0, None), (0.0, 2.0), (None, None)]
+    known = literal_table(spark, [(None, 1.0), (-0.0, 2.0), (None, None), (5.0, 5.0)], schema)
+    unseen = sets.unseen_rows(literal_table(spark, offered, schema), known, "ab", F.count("*"))
+    assert unseen.collect() == [(1.0, None, 2)]
+
+
 def test_rows_are_numbered_across_partitions(spark):
     values = spark.range(5000).selectExpr("nullif(id * 7919 % 5000, 4999) AS value")
     with session_settings(spark, NO_COALESCING):
