@@ -59,7 +59,7 @@ def recover(letters: DataFrame) -> DataFrame:
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which containers fill the dead-letter topic, why, and which keys they leave out."""
-    return triage(DEAD_LETTER_MESSAGES.read(spark, data_dir))
+    return triage(messages.spread_over_cores(DEAD_LETTER_MESSAGES.read(spark, data_dir)))
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     warehouse = Warehouse(spark, out_dir)
     store = TelemetryStore.inside(warehouse)
-    letters = DEAD_LETTER_MESSAGES.read(spark, data_dir)
+    letters = messages.spread_over_cores(DEAD_LETTER_MESSAGES.read(spark, data_dir))
     judged = materialized(recover(letters), "judged-letters")
     recovered = distinct_readings(judged.where("recovered"))
     # The two topics number their messages independently, so these ids must not count as loaded.

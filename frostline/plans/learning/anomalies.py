@@ -5,12 +5,13 @@ it with its own readings inside that range, the more so the more it has. A conta
 a little warm thus does not alarm, while one that is faulty for a whole trip still does.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
 from frostline.functions.columns import first_match
 from frostline.operators.skew import join_group_values, join_on_equal_values
+from frostline.plans.fleet.estimates import PERCENTILE_ACCURACY
 from frostline.sources.scratch import materialized
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS
 
@@ -19,39 +20,52 @@ MIN_SPREADS = {"temperature_c": 0.2, "humidity_pct": 1.0, "vibration_g": 0.1}
 DEVIATION_COLUMNS = {sensor: f"{sensor.split('_')[0]}_deviation" for sensor in MIN_SPREADS}
 ANOMALY_SCORE = 4.0
 
+# The quartiles of a normal distribution lie this many standard deviations apart.
 _NORMAL_QUARTILE_RANGE = 1.349
 _PRIOR_READINGS = 20
 _LOAD = ["container_id", "commodity"]
 
 
+def _norm(sensor: str, center: Column, spread: Column) -> Column:
+    """The struct `<sensor>_norm`."""
+    spread = F.greatest(spread, F.lit(MIN_SPREADS[sensor]))
+    return F.struct(center.alias("center"), spread.alias("spread")).alias(f"{sensor}_norm")
+
+
+def _deviation(sensor: str) -> Column:
+    """How many spreads the reading's value lies above its norm's center."""
+    return F.expr(f"({sensor} - {sensor}_norm.center) / {sensor}_norm.spread")
+
+
 def commodity_norms(readings: DataFrame) -> DataFrame:
-    """Per commodity and sensor, a struct `<sensor>_norm` of the median and a robust spread."""
-    norms = []
-    for sensor, least in MIN_SPREADS.items():
-        quartiles = f"percentile_approx({sensor}, array(0.25, 0.5, 0.75), 1000)"
-        spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_QUARTILE_RANGE}, {least})"
-        norms.append(f"struct({quartiles}[1] AS center, {spread} AS spread) AS {sensor}_norm")
-    return readings.groupBy("commodity").agg(*map(F.expr, norms))
+    """Each sensor's norm per commodity: the median, and the spread that the quartiles imply."""
+
+    def norm(sensor: str) -> Column:
+        quartiles = F.percentile_approx(sensor, [0.25, 0.5, 0.75], PERCENTILE_ACCURACY)
+        return _norm(sensor, quartiles[1], (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE)
+
+    return readings.groupBy("commodity").agg(*map(norm, MIN_SPREADS))
 
 
 def load_norms(readings: DataFrame) -> DataFrame:
-    """The same structs per container and commodity, drawn towards the commodity's."""
-    refined = []
-    for sensor, least in MIN_SPREADS.items():
-        center, spread = f"{sensor}_norm.center", f"{sensor}_norm.spread"
-        offset = f"({sensor} - {center})"
-        usual = f"abs({offset}) <= {ANOMALY_SCORE} * {spread}"
-        weight = f"(count_if({usual}) + {_PRIOR_READINGS})"
-        shift = f"sum(if({usual}, {offset}, 0)) / {weight}"
-        squares = f"sum(if({usual}, {offset} * {offset}, 0))"
-        variance = f"({squares} + {_PRIOR_READINGS} * pow(max({spread}), 2)) / {weight}"
-        refined.append(
-            f"struct(max({center}) + {shift} AS center,"
-            f" sqrt(greatest({variance} - pow({shift}, 2), {least**2})) AS spread) AS {sensor}_norm"
-        )
+    """Each sensor's norm per container and commodity.
+
+    The mean and variance of the usual deviations from the commodity's norm shift and scale it. They
+    start from some imaginary readings that follow that norm exactly.
+    """
+
+    def norm(sensor: str) -> Column:
+        deviation = _deviation(sensor)
+        usual = F.when(F.abs(deviation) <= ANOMALY_SCORE, deviation)
+        weight = F.count(usual) + _PRIOR_READINGS
+        mean = F.zeroifnull(F.sum(usual)) / weight
+        variance = (F.zeroifnull(F.sum(usual * usual)) + _PRIOR_READINGS) / weight - mean * mean
+        center, spread = F.max(f"{sensor}_norm.center"), F.max(f"{sensor}_norm.spread")
+        return _norm(sensor, center + mean * spread, F.sqrt(variance) * spread)
+
     norms = materialized(commodity_norms(readings), "commodity-norms")
     compared = join_on_equal_values(readings, norms, ["commodity"])
-    return compared.groupBy(*_LOAD).agg(*map(F.expr, refined))
+    return compared.groupBy(*_LOAD).agg(*map(norm, MIN_SPREADS))
 
 
 def score_readings(readings: DataFrame) -> DataFrame:
@@ -60,15 +74,12 @@ def score_readings(readings: DataFrame) -> DataFrame:
     `main_sensor` names the largest, and `missed_by_thresholds` marks the anomalies that the fixed
     limits do not rate HIGH. A reading without any value scores 0.
     """
-    deviations = [
-        f"({sensor} - {sensor}_norm.center) / {sensor}_norm.spread AS {name}"
-        for sensor, name in DEVIATION_COLUMNS.items()
-    ]
+    deviations = [_deviation(sensor).alias(name) for sensor, name in DEVIATION_COLUMNS.items()]
     sizes = {sensor: F.abs(name) for sensor, name in DEVIATION_COLUMNS.items()}
     score = F.col("anomaly_score")
     return (
         join_group_values(readings, load_norms(readings), _LOAD)
-        .selectExpr(*READING_COLUMNS, *deviations)
+        .select(*READING_COLUMNS, *deviations)
         .withColumn("anomaly_score", F.greatest(*sizes.values(), F.lit(0.0)))
         .withColumns(
             {

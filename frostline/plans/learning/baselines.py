@@ -7,7 +7,7 @@ together, one aggregation per pass.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import present
@@ -40,38 +40,44 @@ def _clip_in_task(histogram: DataFrame, reach: float) -> DataFrame:
     return histogram.groupBy("commodity").applyInPandas(clip, BASELINE_SCHEMA)
 
 
+def _describe(kept: DataFrame) -> list[Row]:
+    """One baseline per commodity, from values that carry its `readings` and an earlier mean.
+
+    Moments are taken around that mean, which keeps the variance accurate.
+    """
+    offset, copies = F.col("value") - F.col("mean_temp_c"), F.col("copies")
+    shift = F.sum(copies * offset) / F.sum(copies)
+    variance = F.sum(copies * offset * offset) / F.sum(copies) - shift * shift
+    return (
+        kept.groupBy("commodity", "readings")
+        .agg(
+            F.sum(copies).alias("kept_readings"),
+            F.first("mean_temp_c") + shift,
+            F.sqrt(F.greatest(variance, F.lit(0.0))),
+            F.min("value"),
+            F.max("value"),
+        )
+        .collect()
+    )
+
+
 def _clip_across_tasks(histogram: DataFrame, reach: float) -> DataFrame:
     """Only one row per hot commodity is collected and broadcast in each pass."""
-    # Moments are taken around the previous mean, which keeps the variance accurate.
-    shift = "sum(copies * (value - mean_temp_c)) / sum(copies)"
-    square = "sum(copies * pow(value - mean_temp_c, 2)) / sum(copies)"
-    summary = [
-        "sum(copies) AS kept_readings",
-        f"mean_temp_c + {shift}",
-        f"sqrt(greatest({square} - pow({shift}, 2), 0))",
-        "min(value)",
-        "max(value)",
-    ]
-    unclipped = ["sum(copies)", "0 AS kept_readings", "sum(copies * value) / sum(copies)"]
-    unclipped += ["double('inf')", "min(value)", "max(value)"]
-    kept = F.expr("value BETWEEN min_temp_c AND max_temp_c") & (
-        F.expr("min_temp_c = max_temp_c")
-        | (F.expr("abs(value - mean_temp_c)") <= F.col("stddev_temp_c") * reach)
+    still_kept = F.expr("value BETWEEN min_temp_c AND max_temp_c")
+    all_equal = F.expr("min_temp_c = max_temp_c")
+    within_reach = F.expr("abs(value - mean_temp_c)") <= F.col("stddev_temp_c") * reach
+    unclipped = histogram.groupBy("commodity").agg(
+        F.sum("copies").alias("readings"),
+        F.expr("sum(copies * value) / sum(copies)").alias("mean_temp_c"),
     )
-    baselines = histogram.groupBy("commodity").agg(*map(F.expr, unclipped)).collect()
+    before = _describe(histogram.join(F.broadcast(unclipped), "commodity"))
     while True:
-        kept_before = sum(row.kept_readings for row in baselines)
-        previous = literal_table(histogram.sparkSession, baselines, BASELINE_SCHEMA)
-        baselines = (
-            histogram.join(F.broadcast(previous), "commodity")
-            .where(kept)
-            .groupBy("commodity", "readings", "mean_temp_c")
-            .agg(*map(F.expr, summary))
-            .drop("mean_temp_c")
-            .collect()
-        )
-        if sum(row.kept_readings for row in baselines) == kept_before:
-            return literal_table(histogram.sparkSession, baselines, BASELINE_SCHEMA)
+        baselines = literal_table(histogram.sparkSession, before, BASELINE_SCHEMA)
+        compared = histogram.join(F.broadcast(baselines), "commodity")
+        after = _describe(compared.where(still_kept & (within_reach | all_equal)))
+        if sum(row.kept_readings for row in after) == sum(row.kept_readings for row in before):
+            return baselines
+        before = after
 
 
 def clipped_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame:

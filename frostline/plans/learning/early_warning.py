@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import risk
 from frostline.functions.times import HOUR, from_micros, timestamp_literal
-from frostline.operators.measures import highest, lowest, total
+from frostline.operators.measures import lowest, total
 from frostline.operators.timeline import Timeline
 from frostline.plans.conditions.points import CONTAINER_ON_LANE, per_temperature_series
 from frostline.plans.learning.training import DEFAULT_TRAIN_BEFORE
@@ -50,13 +50,14 @@ def _with_cell(points: DataFrame, lane: Timeline) -> DataFrame:
 
 def _labelled(points: DataFrame, lane: Timeline) -> DataFrame:
     """The cool points that have a successor within the horizon, and whether any was too warm."""
-    # With time reversed, a trailing window looks ahead. It includes the cool point itself.
-    reversed_points = _with_cell(points, lane).withColumn("at", -F.col("at"))
-    measures = {"farthest": lowest("at"), "peak": highest("temperature_c")}
+    too_warm = F.col("temperature_c") > LIMIT_C
+    placed = _with_cell(points, lane).withColumn("warm_at", F.when(too_warm, F.col("at")))
+    ahead = {"next_point": lowest("at"), "next_breach": lowest("warm_at")}
+    deadline = F.col("at") + HORIZON
     return (
-        lane.trailing(reversed_points, HORIZON + 1, measures)
-        .where((F.col("temperature_c") <= LIMIT_C) & F.expr("farthest < at"))
-        .select(*CELL, (F.col("peak") > LIMIT_C).alias("breached"))
+        lane.running(placed, ahead, strict=True, reverse=True)
+        .where(~too_warm & (F.col("next_point") <= deadline))
+        .select(*CELL, (F.col("next_breach") <= deadline).alias("breached"))
     )
 
 

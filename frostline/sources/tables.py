@@ -37,8 +37,9 @@ class InputTable(NamedTuple):
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table's files as they are listed now; files added later are not seen."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        """The declared columns of the files there are now; files added later are not seen."""
+        declared = StructType.fromDDL(self.schema)
+        return spark.read.schema(declared).parquet(self.path(data_dir)).to(declared)
 
 
 RAW_TELEMETRY = InputTable(

@@ -1,6 +1,7 @@
 """The raw table of readings and the dead-letter table beside it."""
 
 import hashlib
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from frostline.functions.columns import present
-from frostline.functions.times import utc_now
+from frostline.functions.times import timestamp_literal, utc_now
 from frostline.sources import files
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS
 from frostline.sources.warehouse import Warehouse, overwriting
@@ -54,11 +55,16 @@ class TelemetryStore:
         return cls(warehouse.spark, *paths, namespace)
 
     def _create_table(self, table: str, path: str, schema: str) -> None:
+        location = files.make_folder(self.spark, path)
         if not self.spark.catalog.tableExists(table):
-            location = files.make_folder(self.spark, path)
             self.spark.catalog.createTable(
                 table, location, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true"
             )
+            return
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table])
+        registered = details.where("col_name = 'Location'").first()["data_type"]
+        if registered != location:
+            raise ValueError(f"{table} already exists at {registered}, not at {location}")
 
     def readings(self) -> DataFrame:
         """The raw table."""
@@ -84,10 +90,13 @@ class TelemetryStore:
             self._write(readings, self.raw_table, self.raw_path, _HISTORY_LOAD)
             files.touch(self.spark, marker)
 
-    def append_readings(self, readings: DataFrame, load_id: str | None = None) -> None:
-        """Add readings, stamped with the time of loading, as a new load or as the one named."""
+    def append_readings(
+        self, readings: DataFrame, load_id: str | None = None, ingested_at: datetime | None = None
+    ) -> None:
+        """Add readings as a new load or as the one named, by default stamped with the present."""
+        stamp = utc_now() if ingested_at is None else timestamp_literal(ingested_at)
         lineage = ["message_id"] if "message_id" in readings.columns else []
-        stamped = readings.select(*READING_COLUMNS, utc_now().alias("ingested_at"), *lineage)
+        stamped = readings.select(*READING_COLUMNS, stamp.alias("ingested_at"), *lineage)
         self._write(stamped, self.raw_table, self.raw_path, load_id)
 
     def append_dead_letters(self, rejected: DataFrame, load_id: str | None = None) -> None:

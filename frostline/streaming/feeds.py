@@ -11,13 +11,23 @@ from frostline.sources import files
 from frostline.sources.tables import InputTable
 from frostline.sources.warehouse import Warehouse, overwriting
 
+BATCH_BYTES_PER_CORE = 2**30
+
 
 def follow(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A stream of the rows of a Parquet file, or of all files that appear below a folder."""
-    # The file source takes a single file only as a pattern, and by default skips files that are a
-    # week older than the newest it has seen.
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"No table to follow at {path}")
+    settings = {
+        "recursiveFileLookup": "true",
+        # By default, files a week older than the newest one are skipped.
+        "maxFileAge": "36500d",
+        # A long backlog is worked off in steps, so that a failure loses only one of them.
+        "maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism),
+        **options,
+    }
+    # The file source takes a single file only in the form of a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    settings = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
     return spark.readStream.schema(schema).options(**settings).parquet(f"{parent}{slash}{{{name}}}")
 
 

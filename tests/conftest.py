@@ -8,6 +8,11 @@ from frostline.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
+# Hundreds of tiny queries spend their time compiling, not running.
+QUICK_START_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +20,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),

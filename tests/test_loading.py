@@ -3,10 +3,20 @@
 import pytest
 
 from frostline import jobs
-from frostline.sources.tables import READING_COLUMNS
+from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS
 from frostline.sources.telemetry_store import TelemetryStore
 from frostline.sources.warehouse import Warehouse
-from tests.support import START, event, failing, messages_of, reading, write_tables
+from tests.support import (
+    START,
+    event,
+    failing,
+    frame,
+    messages_of,
+    minute,
+    reading,
+    records,
+    write_tables,
+)
 
 
 def store_in(spark, folder):
@@ -37,6 +47,20 @@ def test_a_load_that_failed_between_the_tables_is_completed(spark, tmp_path):
     assert store_in(spark, tmp_path).dead_letters().count() == 1
 
 
+def test_a_namespace_belongs_to_one_pair_of_folders(spark, tmp_path):
+    first, second = (Warehouse(spark, tmp_path / name) for name in ("first é", "second"))
+    for _ in range(2):
+        TelemetryStore.inside(first, namespace="taken")
+    with pytest.raises(ValueError, match="already exists at"):
+        TelemetryStore.inside(second, namespace="taken")
+
+
+def test_the_stored_raw_table_is_a_valid_input_table(spark, tmp_path):
+    store = TelemetryStore(spark, RAW_TELEMETRY.path(tmp_path), str(tmp_path / "letters"))
+    store.append_readings(frame(spark, RAW_TELEMETRY, [reading()]), ingested_at=minute(5))
+    assert records(RAW_TELEMETRY.read(spark, tmp_path)) == [reading(ingested_at=minute(5))]
+
+
 def test_a_backfill_inserts_only_what_is_missing_and_only_once(spark, tmp_path):
     known = event(humidity_pct=None, timestamp="2025-03-01T05:30:00+05:30")
     data_dir = write_tables(

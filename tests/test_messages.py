@@ -94,11 +94,13 @@ def test_errors_say_what_is_wrong(spark):
     payloads = [
         event(without=["vibration_g", "commodity"]),
         event(temperature_c="7.5"),
+        event(temperature_c=None),
         event(origin=1, timestamp="soon"),
     ]
     assert [row.error for row in decode(spark, payloads)] == [
         "Missing mandatory fields: commodity,vibration_g",
         'Temperature value out of bounds: "7.5"',
+        "Temperature value out of bounds: null",
         "Values do not fit the raw table: origin,timestamp",
     ]
 

@@ -76,6 +76,11 @@ def test_ingestion_recovers_from_a_crash_between_its_two_tables(spark, tmp_path)
     assert (store.readings().count(), store.dead_letters().count()) == (2, 2)
 
 
+def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_arbitrage_alerts(spark, str(tmp_path / "misspelt"))
+
+
 def test_a_replay_cannot_be_continued_from_other_files(spark, empty_dir, tmp_path):
     jobs.stream_container_summary(spark, empty_dir, tmp_path, deliveries=1)
     with pytest.raises(ValueError, match="another number of deliveries"):
