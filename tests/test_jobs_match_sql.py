@@ -1,4 +1,9 @@
-"""Every job whose result SQL can state is compared with DuckDB's answer."""
+"""Every job whose result SQL can state is compared with DuckDB's answer.
+
+On the awkward tables, hot-key paths are forced and streams are restarted twice.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,22 +12,30 @@ from tests.expected_results import FREE_COLUMNS, SQL_OF_JOB
 from tests.support import STREAMS, STRESS_SETTINGS, assert_matches_sql, session_settings
 
 
-def check(spark, name, data_dir, **options):
-    result = getattr(jobs, name)(spark, data_dir, **options)
-    assert_matches_sql(result.drop(*FREE_COLUMNS.get(name, [])), data_dir, SQL_OF_JOB[name])
+def compare(spark, name, data_dir, stressed):
+    options = {"deliveries": 3} if stressed and name in STREAMS else {}
+    with session_settings(spark, STRESS_SETTINGS if stressed else {}):
+        result = getattr(jobs, name)(spark, data_dir, **options)
+        assert_matches_sql(result.drop(*FREE_COLUMNS.get(name, [])), data_dir, SQL_OF_JOB[name])
 
 
-@pytest.mark.parametrize("name", SQL_OF_JOB)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side in sessions of their own.
 
-
-@pytest.mark.parametrize("name", SQL_OF_JOB)
-def test_awkward_tables_with_hot_keys_and_restarts(spark, awkward_dir, name):
-    with session_settings(spark, STRESS_SETTINGS):
-        check(spark, name, awkward_dir, **({"deliveries": 3} if name in STREAMS else {}))
+    One small job leaves most cores idle.
+    """
+    pool, futures = ThreadPoolExecutor(max_workers=4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, folder = item.callspec.params["name"], item.callspec.params["folder"]
+            arguments = (name, request.getfixturevalue(folder), folder == "awkward_dir")
+            futures[name, folder] = pool.submit(compare, spark.newSession(), *arguments)
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL_OF_JOB)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_job_matches_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
