@@ -33,12 +33,12 @@ class Timeline:
     slice_width: int | None = None
 
     def points(self, rows: DataFrame, *values: Column) -> DataFrame:
-        """Reduce rows to one per key and place in the order.
+        """Reduce rows to one per key and place in the order."""
+        return self._for_scanning(rows.groupBy(*self.keys, *self.order).agg(*values))
 
-        A sliced scan reads its input more than once, so its points are stored first.
-        """
-        points = rows.groupBy(*self.keys, *self.order).agg(*values)
-        return points if self.slice_width is None else materialized(points, "hot-points")
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows."""
+        return self._for_scanning(rows.distinct())
 
     def neighbours(self, points: DataFrame, *columns: str) -> DataFrame:
         """Add `previous` and `following`: structs of the order and `columns`, null at the ends."""
@@ -84,26 +84,6 @@ class Timeline:
         combiners = {name: measure.combine for name, measure in measures.items()}
         return self._with_carry(rows.withColumns(local), carry, combiners)
 
-    def running_with_ties(
-        self, rows: DataFrame, measures: Measures, *, strict: bool = False
-    ) -> DataFrame:
-        """`running` for rows of which any number may share a position, such as a bulk load.
-
-        Slicing cannot split such a crowd. One aggregated row stands in for it during the scan,
-        and the answers, one per hot position, are broadcast back.
-        """
-        rows = rows.drop(_SLICE)
-        place = [*self.keys, *self.order]
-        crowded = hot_keys(rows, place) if self.slice_width else None
-        if crowded is None:
-            return self.running(rows, measures, strict=strict)
-        stand_ins = self.points(rows.where(crowded), *aggregates(measures))
-        others = rows.where(~crowded).withColumns({n: F.col(m.column) for n, m in measures.items()})
-        thinned = others.unionByName(stand_ins, allowMissingColumns=True)
-        scanned = self.running(thinned, of_results(measures), strict=strict).drop(_SLICE)
-        answers = F.broadcast(scanned.where(crowded).select(*place, *measures))
-        return scanned.where(~crowded).unionByName(rows.where(crowded).join(answers, place))
-
     def runs(
         self, points: DataFrame, continues: Column, *values: Column, constant: Sequence[str] = ()
     ) -> DataFrame:
@@ -116,7 +96,7 @@ class Timeline:
         numbered = self.running(starts, {"run": total("_starts")})
         return numbered.groupBy(*self.keys, "run", *constant).agg(*values)
 
-    def trailing(self, rows: DataFrame, width: int, measures: Measures) -> DataFrame:
+    def trailing(self, rows: DataFrame, measures: Measures, width: int) -> DataFrame:
         """Add each measure over the positions in (position - width, position].
 
         A sliding frame would revisit a row for every frame it is in. Instead, positions are cut
@@ -146,13 +126,37 @@ class Timeline:
         ends = {f"_end_{n}": m._replace(column=f"_echoed_{m.column}") for n, m in measures.items()}
         scanned = blocks.running(doubled, ends, strict=True, reverse=True).where(~is_echo)
         return blocks.running(scanned, starts).select(
-            *rows.columns,
+            *[name for name in rows.columns if name not in measures],
             *[
                 measure.combine(F.col(f"_start_{name}"), F.col(f"_end_{name}")).alias(name)
                 for name, measure in measures.items()
             ],
         )
 
+    def despite_crowds(
+        self, scan: Callable[..., DataFrame], rows: DataFrame, measures: Measures, **options
+    ) -> DataFrame:
+        """Call `running` or `trailing` on rows of which any number may share a position.
+
+        Slicing cannot split such a crowd, as a bulk load makes. One aggregated row stands in for
+        it during the scan, and the answers, one per hot position, are broadcast back.
+        """
+        rows = rows.drop(_SLICE)
+        place = [*self.keys, *self.order]
+        crowded = hot_keys(rows, place) if self.slice_width else None
+        if crowded is None:
+            return scan(rows, measures, **options)
+        stand_ins = self.points(rows.where(crowded), *aggregates(measures))
+        others = rows.where(~crowded).withColumns({n: F.col(m.column) for n, m in measures.items()})
+        thinned = others.unionByName(stand_ins, allowMissingColumns=True)
+        scanned = self._for_scanning(scan(thinned, of_results(measures), **options).drop(_SLICE))
+        answers = F.broadcast(scanned.where(crowded).select(*place, *measures))
+        return scanned.where(~crowded).unionByName(rows.where(crowded).join(answers, place))
+
+    def _for_scanning(self, rows: DataFrame) -> DataFrame:
+        """Sliced scans read their input more than once, so costly input is stored first."""
+        return rows if self.slice_width is None else materialized(rows, "hot-rows")
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """The slice column stays on the rows, so consecutive scans share one shuffle."""
         if _SLICE in rows.columns:

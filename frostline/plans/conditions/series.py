@@ -21,7 +21,7 @@ def smooth_temperature(readings: DataFrame, width: int = HOUR) -> DataFrame:
     }
 
     def smoothed(points: DataFrame, series: Timeline) -> DataFrame:
-        return series.trailing(points.withColumn("one", F.lit(1)), width, measures).select(
+        return series.trailing(points.withColumn("one", F.lit(1)), measures, width).select(
             "container_id",
             from_micros("at").alias("event_timestamp"),
             "temperature_c",

@@ -1,4 +1,4 @@
-"""The fleet as it is now, judged by each container's newest reading."""
+"""The fleet as it is now, going by each container's newest reading."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

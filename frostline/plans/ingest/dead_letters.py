@@ -70,10 +70,10 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse = Warehouse(spark, out_dir)
     store = TelemetryStore.inside(warehouse)
     letters = messages.spread_over_cores(DEAD_LETTER_MESSAGES.read(spark, data_dir))
-    judged = materialized(recover(letters), "judged-letters")
-    recovered = distinct_readings(judged.where("recovered"))
+    examined = materialized(recover(letters), "examined-letters")
+    recovered = distinct_readings(examined.where("recovered"))
     # The two topics number their messages independently, so these ids must not count as loaded.
     store.append_readings(missing_readings(recovered, store.readings()).drop("message_id"))
-    remaining = judged.where("NOT recovered").select(*letters.columns)
+    remaining = examined.where("NOT recovered").select(*letters.columns)
     warehouse.replace("unrecovered_dead_letters", remaining)
     return recovered

@@ -28,7 +28,8 @@ def _overtaken_per_day(timed: DataFrame) -> DataFrame:
     """How many readings were loaded after a reading that their container measured later."""
 
     def overtaken(rows: DataFrame, loads: Timeline) -> DataFrame:
-        scanned = loads.running_with_ties(rows, {"newest": highest("event_timestamp")}, strict=True)
+        newest = {"newest": highest("event_timestamp")}
+        scanned = loads.despite_crowds(loads.running, rows, newest, strict=True)
         return scanned.where("newest > event_timestamp").select("ingest_date")
 
     arrivals = timed.where(present("container_id")).select(

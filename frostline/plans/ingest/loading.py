@@ -7,7 +7,7 @@ from frostline.functions.times import date_of
 from frostline.operators.sets import unseen_rows
 from frostline.plans.ingest.messages import decode_messages, spread_over_cores
 from frostline.sources.incremental import touched_partitions
-from frostline.sources.scratch import materialized
+from frostline.sources.scratch import cached, materialized
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS, TELEMETRY_MESSAGES
 from frostline.sources.telemetry_store import TelemetryStore
 from frostline.sources.warehouse import Warehouse
@@ -16,12 +16,19 @@ from frostline.sources.warehouse import Warehouse
 def store_decoded(store: TelemetryStore, decoded: DataFrame, load_id: str | None = None) -> None:
     """Append each decoded message to the raw table or to the dead letters, parsing it only once."""
     rejected = F.isnotnull("reason")
-    decoded = decoded.withColumn("payload", F.when(rejected, F.col("payload"))).persist()
-    try:
-        store.append_readings(decoded.where(~rejected), load_id)
-        store.append_dead_letters(decoded.where(rejected), load_id)
-    finally:
-        decoded.unpersist()
+    with cached(decoded.withColumn("payload", F.when(rejected, F.col("payload")))) as slim:
+        store.append_readings(slim.where(~rejected), load_id)
+        store.append_dead_letters(slim.where(rejected), load_id)
+
+
+def _unhandled(store: TelemetryStore, messages: DataFrame) -> DataFrame:
+    """The messages in neither table. Only ids are compared, so old payloads stay unread."""
+    loaded, skipped = store.loaded_messages(), store.dead_letters()
+    handled = loaded.select("message_id").union(skipped.select("message_id"))
+    new_ids = materialized(messages.select("message_id").join(handled, "message_id", "anti"), "ids")
+    [(least, greatest)] = new_ids.agg(F.min("message_id"), F.max("message_id")).collect()
+    in_range = messages.where(F.col("message_id").between(least, greatest))
+    return in_range.join(new_ids, "message_id", "semi")
 
 
 def load_new_messages(store: TelemetryStore, messages: DataFrame) -> None:
@@ -31,11 +38,7 @@ def load_new_messages(store: TelemetryStore, messages: DataFrame) -> None:
     the next one, and ids need not arrive in order.
     """
     if store.has_loads():
-        [(least, greatest)] = messages.agg(F.min("message_id"), F.max("message_id")).collect()
-        loaded, skipped = store.loaded_messages(), store.dead_letters()
-        handled = loaded.select("message_id").union(skipped.select("message_id"))
-        in_range = handled.where(F.col("message_id").between(least, greatest))
-        messages = messages.join(in_range, "message_id", "anti")
+        messages = _unhandled(store, messages)
     store_decoded(store, decode_messages(messages, check_temperature=False))
 
 

@@ -38,7 +38,7 @@ def _with_cell(points: DataFrame, lane: Timeline) -> DataFrame:
     """Place each point on the grid, looking at no later point."""
     believable = believable_temperature()
     prepared = points.withColumns({"value": believable, "one": believable.isNotNull().cast("int")})
-    recent = lane.trailing(prepared, LOOKBACK, {"sum": total("value"), "count": total("one")})
+    recent = lane.trailing(prepared, {"sum": total("value"), "count": total("one")}, LOOKBACK)
     # The nudge keeps rounding errors from tipping a steady temperature into the step below.
     above_mean = F.zeroifnull(F.col("value") - F.try_divide("sum", "count")) + 1e-9
     return recent.select(

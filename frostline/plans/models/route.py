@@ -93,7 +93,7 @@ def with_worst_case_status(readings: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _detour_cost(urgent: Column) -> Column:
-    """What a detour is judged by: its hours for a load at risk, otherwise its kilometres."""
+    """What a detour is ranked by: its hours for a load at risk, otherwise its kilometres."""
     return F.when(urgent, F.col("travel_time_hours")).otherwise(F.col("distance_km"))
 
 

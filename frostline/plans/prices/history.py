@@ -57,7 +57,7 @@ def price_at_event_time(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """
 
     def priced(rows: DataFrame, market: Timeline) -> DataFrame:
-        scanned = market.running_with_ties(rows, {"in_force": highest("update")})
+        scanned = market.despite_crowds(market.running, rows, {"in_force": highest("update")})
         return scanned.where("update IS NULL").drop("at", "update")
 
     slim = readings.selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.sources import files
+from frostline.sources.scratch import cached
 from frostline.sources.tables import literal_table
 from frostline.sources.warehouse import overwriting
 
@@ -95,15 +96,9 @@ class MergedTable(PartitionedTable):
         if self.is_new():
             self.rewrite(batch_id, lambda: changes)
             return
-
-        def merged() -> DataFrame:
-            stored = self.read(touched_partitions(changes.persist(), self.partition))
-            return combine(stored.unionByName(changes))
-
-        try:
-            self.rewrite(batch_id, merged)
-        finally:
-            changes.unpersist()
+        with cached(changes):
+            touched = touched_partitions(changes, self.partition)
+            self.rewrite(batch_id, lambda: combine(self.read(touched).unionByName(changes)))
 
     def rewrite(self, batch_id: int | str, build: Callable[[], DataFrame]) -> None:
         """Replace the partitions that `build` returns rows for, unless the batch was applied."""

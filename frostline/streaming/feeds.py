@@ -72,7 +72,7 @@ class Feed:
 
     def run(self, build: Callable[..., DataStreamWriter], *tables: InputTable) -> None:
         """Catch up with the tables. `build` gets one stream per table and returns the writer."""
-        self._check_same_source()
+        self._check_can_continue()
         if self._deliveries == 1:
             streams = [follow(self.spark, t.path(self._data_dir), t.schema) for t in tables]
             catch_up(build(*streams))
@@ -88,11 +88,19 @@ class Feed:
         """Catch up with one table, handing each batch and its id to `apply`."""
         self.run(lambda stream: for_each_batch(stream, apply, self.progress_path), table)
 
-    def _check_same_source(self) -> None:
-        """Progress is recorded by file, so the same rows in other files would count again."""
+    def _check_can_continue(self) -> None:
+        """Refuse the two ways of restarting that would silently give a wrong table.
+
+        Progress is recorded by file, so the same rows in other files would count again. And without
+        its progress a stream reuses batch ids, which the table would skip as already applied.
+        """
         marker = f"{self.progress_path}/deliveries-{self._deliveries}"
-        if files.exists(self.spark, self.progress_path) and not files.exists(self.spark, marker):
+        if files.exists(self.spark, marker):
+            return
+        if files.exists(self.spark, self.progress_path):
             raise ValueError(f"{self.progress_path} was started with another number of deliveries")
+        if files.exists(self.spark, self.target_path):
+            raise ValueError(f"{self.target_path} cannot be continued without {self.progress_path}")
         files.touch(self.spark, marker)
 
     def _in_installments(self, table: InputTable) -> DataFrame:

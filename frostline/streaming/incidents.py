@@ -7,6 +7,7 @@ from frostline.functions import health
 from frostline.functions.columns import present
 from frostline.functions.times import HOUR, date_of, floor_to, from_micros, to_micros
 from frostline.sources.incremental import MergedTable, touched_partitions
+from frostline.sources.scratch import cached
 from frostline.sources.tables import RAW_TELEMETRY
 from frostline.streaming.feeds import Feed
 
@@ -36,10 +37,8 @@ class Incidents:
         if self._table.is_new():
             self._table.rewrite(batch_id, lambda: _filed(self._unite(fragments), replaced=False))
             return
-        try:
-            self._table.rewrite(batch_id, lambda: self._affected_dates(fragments.persist()))
-        finally:
-            fragments.unpersist()
+        with cached(fragments):
+            self._table.rewrite(batch_id, lambda: self._affected_dates(fragments))
 
     def read(self) -> DataFrame:
         """All incidents so far, those that may still grow included."""

@@ -13,6 +13,7 @@ from frostline.operators.measures import highest, lowest, total
 from frostline.operators.timeline import Timeline, per_timeline
 from frostline.plans.prices.current import usable_updates
 from frostline.sources.incremental import AppendedTable, MergedTable, touched_partitions
+from frostline.sources.scratch import cached
 from frostline.sources.tables import PRICE_UPDATES, RAW_TELEMETRY
 from frostline.streaming.feeds import Feed, for_each_batch
 
@@ -114,10 +115,11 @@ class LiveQuotes:
         quotes = arrivals.where(is_quote).select(
             "update_id", *self._MARKET, at.alias("at"), "price_per_kg", day.alias("quote_date")
         )
-        self._quote_log.append(batch_id, quotes)
         last_affected = date_of(from_micros(at + F.when(is_quote, self._lookback).otherwise(0)))
-        dates = touched_partitions(arrivals, F.explode(F.sequence(day, last_affected)))
-        self._table.rewrite(batch_id, lambda: self._pair(arrivals.where(~is_quote), dates))
+        with cached(arrivals):
+            self._quote_log.append(batch_id, quotes)
+            dates = touched_partitions(arrivals, F.explode(F.sequence(day, last_affected)))
+            self._table.rewrite(batch_id, lambda: self._pair(arrivals.where(~is_quote), dates))
 
     def _pair(self, new_readings: DataFrame, dates: list[date]) -> DataFrame:
         """The full content of the given dates."""
@@ -129,7 +131,9 @@ class LiveQuotes:
 
         def quoted(rows: DataFrame, market: Timeline) -> DataFrame:
             # One more microsecond, since a quote exactly at the start of the lookback counts.
-            scanned = market.trailing(rows.distinct(), self._lookback + 1, measures)
+            scanned = market.despite_crowds(
+                market.trailing, market.distinct(rows), measures, width=self._lookback + 1
+            )
             return scanned.where("update_id IS NULL").select(*self._READING, *measures)
 
         days_back = range(self._lookback // DAY + 2)

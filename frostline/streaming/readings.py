@@ -12,6 +12,7 @@ from frostline.operators.sets import unseen_rows
 from frostline.plans.alerts.arbitrage import alert_on_readings
 from frostline.plans.models.route import with_worst_case_status
 from frostline.sources.incremental import AppendedTable, touched_partitions
+from frostline.sources.scratch import cached
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS, READING_SCHEMA, ROUTE_DISTANCES
 from frostline.streaming.feeds import Feed, appending
 
@@ -38,11 +39,12 @@ class DistinctReadings:
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Append the batch's readings that no earlier batch had."""
         day = date_of("event_timestamp")
-        same_dates = self._table.read(touched_partitions(readings, day))
-        # A retry must not mistake what its first attempt wrote for earlier readings.
-        known = same_dates.where(F.col("batch_id") < batch_id)
-        unseen = unseen_rows(readings, known, READING_COLUMNS)
-        self._table.append(batch_id, unseen.withColumn("event_date", day))
+        with cached(readings.select(*READING_COLUMNS)) as offered:
+            same_dates = self._table.read(touched_partitions(offered, day))
+            # A retry must not mistake what its first attempt wrote for earlier readings.
+            known = same_dates.where(F.col("batch_id") < batch_id)
+            unseen = unseen_rows(offered, known, READING_COLUMNS)
+            self._table.append(batch_id, unseen.withColumn("event_date", day))
 
     def read(self) -> DataFrame:
         """All readings passed on so far."""

@@ -58,7 +58,7 @@ def test_running_aggregates_with_a_crowded_position(spark, slice_width, strict):
     timeline = Timeline(("key",), slice_width=slice_width)
     with session_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "50"}):
         table = literal_table(spark, points, POINTS)
-        rows = timeline.running_with_ties(table, MEASURES, strict=strict).collect()
+        rows = timeline.despite_crowds(timeline.running, table, MEASURES, strict=strict).collect()
     assert len(rows) == len(points)
     for row in rows:
         assert measured(row) == brute_force(points, row.key, -999, row.at - strict)
@@ -66,10 +66,12 @@ def test_running_aggregates_with_a_crowded_position(spark, slice_width, strict):
 
 @pytest.mark.parametrize("slice_width", SLICINGS)
 @pytest.mark.parametrize("width", [1, 25])
-def test_trailing_windows(spark, slice_width, width):
-    points = random_points()
+def test_trailing_windows_with_a_crowded_position(spark, slice_width, width):
+    points = random_points() + [("a", 40, 3)] * 100
     timeline = Timeline(("key",), slice_width=slice_width)
-    rows = timeline.trailing(literal_table(spark, points, POINTS), width, MEASURES).collect()
+    with session_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "50"}):
+        table = literal_table(spark, points, POINTS)
+        rows = timeline.despite_crowds(timeline.trailing, table, MEASURES, width=width).collect()
     assert len(rows) == len(points)
     for row in rows:
         assert measured(row) == brute_force(points, row.key, row.at - width + 1, row.at)

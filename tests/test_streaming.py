@@ -87,6 +87,12 @@ def test_a_replay_cannot_be_continued_from_other_files(spark, empty_dir, tmp_pat
         jobs.stream_container_summary(spark, empty_dir, tmp_path, deliveries=2)
 
 
+def test_a_table_cannot_be_continued_without_its_progress(spark, empty_dir, tmp_path):
+    (tmp_path / "incidents").mkdir()
+    with pytest.raises(ValueError, match="cannot be continued"):
+        jobs.stream_high_risk_sessions(spark, empty_dir, tmp_path)
+
+
 def test_a_late_reading_unites_incidents_across_days(spark, tmp_path):
     def add(batch_id, minutes):
         rows = [reading(temperature_c=20.0, event_timestamp=minute(m)) for m in minutes]
