@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from frostline.functions import health
 from frostline.functions.columns import present
-from frostline.functions.times import HOUR, date_of, floor_to, from_micros, to_micros
+from frostline.functions.times import (
+    DAY,
+    HOUR,
+    date_of,
+    floor_to,
+    from_micros,
+    micros_between,
+    to_micros,
+)
 from frostline.sources.incremental import MergedTable, touched_partitions
 from frostline.sources.scratch import cached
 from frostline.sources.tables import RAW_TELEMETRY
@@ -15,11 +23,13 @@ _INCIDENT = ("container_id", "started_at", "ended_at", "readings", "peak_temp_c"
 
 
 class Incidents:
-    """A container's high-risk readings that follow each other within `max_gap`, filed by end date.
+    """A container's high-risk readings that follow each other within `max_gap`.
 
-    An incident that is extended or united with another may move to a later date. It leaves a row
-    marked `replaced` behind until that folder is next rewritten, because a folder is only
-    overwritten if something is written to it.
+    Incidents are filed by end date, except that the rare ones longer than a day share one undated
+    folder. A reading can so only belong to an incident in a few known folders.
+
+    An incident that grows may move to another folder. It leaves a row marked `replaced` behind
+    until the old one is next rewritten, because a folder is only overwritten if it gets a row.
     """
 
     _SCHEMA = (
@@ -38,7 +48,7 @@ class Incidents:
             self._table.rewrite(batch_id, lambda: _filed(self._unite(fragments), replaced=False))
             return
         with cached(fragments):
-            self._table.rewrite(batch_id, lambda: self._affected_dates(fragments))
+            self._table.rewrite(batch_id, lambda: self._affected_folders(fragments))
 
     def read(self) -> DataFrame:
         """All incidents so far, those that may still grow included."""
@@ -81,30 +91,22 @@ class Incidents:
             .drop("incident")
         )
 
-    def _affected_dates(self, fragments: DataFrame) -> DataFrame:
-        """The new content of the dates that the fragments can change.
-
-        These are the days within the gap of a fragment, and the end dates of the stored incidents
-        that run through one of those days without ending on it.
-        """
-        near = F.sequence(
+    def _affected_folders(self, fragments: DataFrame) -> DataFrame:
+        """The new content of every folder that could hold an incident near one of the fragments."""
+        possible_ends = F.sequence(
             date_of(from_micros(to_micros("started_at") - self._max_gap)),
-            date_of(from_micros(to_micros("ended_at") + self._max_gap)),
+            date_of(from_micros(to_micros("ended_at") + self._max_gap + DAY)),
         )
-        days = touched_partitions(fragments, F.explode(near))
-        runs_through = F.lit(False)
-        for day in days:
-            runs_through |= (date_of("started_at") <= day) & (F.col("end_date") > day)
-        longer = self._table.read().where(~F.col("replaced") & runs_through)
-        dates = {*days, *touched_partitions(longer, "end_date")}
-        stored = self._table.read(dates).where("NOT replaced").select(*_INCIDENT)
+        folders = [None, *touched_partitions(fragments, F.explode(possible_ends))]
+        stored = self._table.read(folders).where("NOT replaced").select(*_INCIDENT)
         united = self._unite(stored.unionByName(fragments))
-        moved = stored.join(united, ["container_id", "ended_at"], "anti")
-        return _filed(united, replaced=False).unionByName(_filed(moved, replaced=True))
+        grown = stored.join(united, ["container_id", "started_at", "ended_at"], "anti")
+        return _filed(united, replaced=False).unionByName(_filed(grown, replaced=True))
 
 
 def _filed(incidents: DataFrame, replaced: bool) -> DataFrame:
-    return incidents.withColumns({"replaced": F.lit(replaced), "end_date": date_of("ended_at")})
+    end_date = F.when(micros_between("started_at", "ended_at") <= DAY, date_of("ended_at"))
+    return incidents.withColumns({"replaced": F.lit(replaced), "end_date": end_date})
 
 
 def stream_high_risk_sessions(

@@ -108,6 +108,10 @@ def test_a_late_reading_unites_incidents_across_days(spark, tmp_path):
     assert add(1, [660]) == [(minute(600), minute(7920), 123)]
     assert add(2, [4000]) == [(minute(600), minute(7920), 124)]
 
+    one_day = range(20_000, 21_441, 60)
+    assert add(3, one_day)[1:] == [(minute(20_000), minute(21_440), 25)]
+    assert add(4, [19_940])[1:] == [(minute(19_940), minute(21_440), 26)]
+
 
 def test_a_late_quote_reaches_the_next_days_reading(spark, tmp_path):
     def advance(readings, updates):
