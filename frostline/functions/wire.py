@@ -19,16 +19,22 @@ def parse_object(payload: Column | str, object_type: str) -> Column:
 
     `from_json` stops at the end of the first value and would accept anything after it. So the
     payload is parsed as the first element of an array that is closed here, which the parser only
-    reaches if nothing else follows the object.
+    reaches if nothing else follows the object. The frame around the array reports the errors that
+    the parser skipped over.
     """
+
+    def only_element(frame: Column) -> Column:
+        elements = frame["elements"]
+        alone = (F.size(elements) == 2) & F.get(elements, 1).isNull()
+        return F.when(alone & frame["corrupt"].isNull(), F.get(elements, 0))
+
     payload = as_column(payload)
-    framed = F.concat(F.lit("["), payload, F.lit(",null]"))
-    elements = F.from_json(framed, f"array<{object_type}>", {"allowSingleQuotes": "false"})
-    only_element = let(
-        elements,
-        lambda parsed: F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0)),
+    parsed = F.from_json(
+        F.concat(F.lit('{"elements":['), payload, F.lit(",null]}")),
+        f"elements array<{object_type}>, corrupt string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"},
     )
-    return F.when(payload.endswith("}") | payload.rlike(r"\}\s+\z"), only_element)
+    return F.when(payload.endswith("}") | payload.rlike(r"\}\s+\z"), let(parsed, only_element))
 
 
 def json_type(value: Column) -> Column:

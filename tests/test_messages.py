@@ -1,6 +1,7 @@
 """The wire format. All payloads are made up, and many are corrupted on purpose."""
 
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -42,6 +43,7 @@ PAYLOADS_BY_REASON = {
         VALID.replace("}", ",}"),
         VALID.replace('"', "'"),
         VALID.replace("5.0", "05.0"),
+        VALID.replace('Farm"', "Farm\t"),
     ],
     "missing_fields": [
         {},
@@ -90,6 +92,22 @@ def test_each_payload_gets_the_first_reason_that_applies(spark, reason):
         assert (row.error is None) == (reason is None)
 
 
+def test_damaged_payloads_are_malformed_exactly_when_python_cannot_read_them(spark):
+    rng = random.Random(1)
+    debris = [*'{}[]",:\\ \t\n\x000-+.e/', "", "null", "NaN"]
+
+    def damaged():
+        start = rng.randrange(len(VALID) + 1)
+        return VALID[:start] + rng.choice(debris) + VALID[start + rng.choice([0, 1, 3]) :]
+
+    for row in decode(spark, [damaged() for _ in range(20_000)]):
+        try:
+            readable = isinstance(json.loads(row.payload), dict)
+        except ValueError:
+            readable = False
+        assert (row.reason != "malformed") == readable, row.payload
+
+
 def test_errors_say_what_is_wrong(spark):
     payloads = [
         event(without=["vibration_g", "commodity"]),
