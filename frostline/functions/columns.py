@@ -2,8 +2,9 @@
 
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,20 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable) -> Callable:
+    """Reuse the expression that a function builds, which a stream would otherwise redo per batch.
+
+    Expressions live in the JVM, so they are only reused within one Spark context.
+    """
+    per_context = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reused(*arguments):
+        return per_context(SparkContext._active_spark_context, *arguments)
+
+    return reused
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is."""
     return reduce(operator.and_, conditions)

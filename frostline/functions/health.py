@@ -5,12 +5,11 @@ and their limits differ. A null exceeds no limit.
 """
 
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import as_column, first_match
+from frostline.functions.columns import as_column, built_once, first_match
 
 # Health labels from best to worst, and the share of its value a load loses per hour in each.
 HEALTH_STATUSES = OPTIMAL, MEDIUM_RISK, HIGH_RISK = ("OPTIMAL", "MEDIUM_RISK", "HIGH_RISK")
@@ -20,6 +19,9 @@ HOURLY_SPOILAGE_RATES = {
     HIGH_RISK: Decimal("0.18"),
 }
 
+# What to do with a load that would, or would not, earn more at the secondary market.
+RECOMMEND_REROUTE, MAINTAIN_ROUTE = "RECOMMEND_REROUTE", "MAINTAIN_ROUTE"
+
 # Limits above which health declines.
 MEDIUM_RISK_TEMPERATURE_C = 8
 HIGH_RISK_TEMPERATURE_C = 12
@@ -35,14 +37,14 @@ def _rounds_above(sensor: str, limit: int) -> Column:
     return F.col(sensor) >= float(limit + Decimal("0.005"))
 
 
-@cache
+@built_once
 def is_high_risk() -> Column:
     """True where the reading's health is HIGH_RISK; otherwise false or null."""
     too_warm = _rounds_above("temperature_c", HIGH_RISK_TEMPERATURE_C)
     return too_warm | _rounds_above("humidity_pct", HIGH_RISK_HUMIDITY_PCT)
 
 
-@cache
+@built_once
 def health_level() -> Column:
     """The reading's health as a position in `HEALTH_STATUSES`, so that worse compares greater."""
     warm = _rounds_above("temperature_c", MEDIUM_RISK_TEMPERATURE_C)

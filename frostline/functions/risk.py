@@ -3,13 +3,12 @@
 They read the unrounded `temperature_c` and `humidity_pct` of a reading. A null exceeds no limit.
 """
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import as_column, first_match
+from frostline.functions.columns import as_column, built_once, first_match
 
 
 class Limits(NamedTuple):
@@ -36,19 +35,19 @@ AT_RISK, WARNING, SAFE = "AT RISK", "WARNING", "SAFE"
 REROUTE, CONSIDER, NO_ACTION = "REROUTE RECOMMENDED", "CONSIDER REROUTE", "NO ACTION"
 
 
-@cache
+@built_once
 def is_high() -> Column:
     """Whether the reading is too warm or too damp; never null."""
     return HIGH_LIMITS.exceeded().eqNullSafe(True)
 
 
-@cache
+@built_once
 def risk_class() -> Column:
     """The reading's environmental risk: HIGH, MEDIUM or LOW."""
     return first_match([(HIGH_LIMITS.exceeded(), HIGH), (MEDIUM_LIMITS.exceeded(), MEDIUM)], LOW)
 
 
-@cache
+@built_once
 def shelf_life_hours() -> Column:
     """Hours until the load spoils if the reading's conditions persist."""
     cases = [(limits.exceeded(), hours) for limits, hours in SHELF_LIFE_HOURS.items()]

@@ -11,6 +11,7 @@ from frostline.functions.numbers import plain_text
 from frostline.operators.ranking import ascending, number_rows
 from frostline.plans.models.route import RECOMMENDATION_COLUMNS
 
+# The fixed parts of a notification: its title, the length of its rules, and how a null reads.
 DEFAULT_TITLE = "Cold Chain Alert"
 RULE_WIDTH = 45
 NULL_TEXT = "None"

@@ -1,12 +1,10 @@
 """Validating, decoding and encoding telemetry messages. Nothing here needs a shuffle."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions import wire
-from frostline.functions.columns import first_match, names_where
+from frostline.functions.columns import built_once, first_match, names_where
 from frostline.sources.tables import READING_COLUMNS, SENSOR_COLUMNS, TEXT_COLUMNS
 
 # The keys every message must have, the longest text the raw table takes for each text key, and the
@@ -57,20 +55,17 @@ def absent_keys() -> dict[str, Column]:
     return {key: F.isnull(f"event.{key}") for key in sorted(WIRE_KEYS)}
 
 
-# The long expressions below are cached because a stream would otherwise rebuild them per batch.
-
-
-@cache
+@built_once
 def _event() -> Column:
     return wire.parse_object("payload", EVENT_TYPE)
 
 
-@cache
+@built_once
 def _missing_fields() -> Column:
     return F.when(F.isnotnull("event"), F.nullif(names_where(absent_keys()), F.lit("")))
 
 
-@cache
+@built_once
 def _reading() -> Column:
     fields = {key: F.col(f"event.{key}") for key in WIRE_KEYS}
     return F.struct(
@@ -80,7 +75,7 @@ def _reading() -> Column:
     )
 
 
-@cache
+@built_once
 def _misfits() -> Column:
     return names_where(
         {
@@ -90,7 +85,7 @@ def _misfits() -> Column:
     )
 
 
-@cache
+@built_once
 def _verdict(reasons: tuple[str, ...]) -> dict[str, Column]:
     """The first of `reasons` that applies as `reason`, and its explanation as `error`."""
     temperature = F.col("event.temperature_c")

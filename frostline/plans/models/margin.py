@@ -65,7 +65,7 @@ def compute_margins(rated: DataFrame, book: DataFrame) -> DataFrame:
     margin = health.reroute_margin(
         "primary_price_usd", "secondary_price_usd", "hourly_spoilage_rate"
     )
-    action = F.when(margin > 0, "RECOMMEND_REROUTE").otherwise("MAINTAIN_ROUTE")
+    action = F.when(margin > 0, health.RECOMMEND_REROUTE).otherwise(health.MAINTAIN_ROUTE)
     return rated.join(book, "commodity").select(
         *TEXT_COLUMNS,
         "telemetry_at",

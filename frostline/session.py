@@ -21,6 +21,10 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "frostline", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Master and memory are left to `spark-submit` or `settings`."""
+    """Start or reuse a session. Master and memory are left to `spark-submit` or `settings`.
+
+    `DEFAULT_SETTINGS` outrank those of `spark-submit`, and `settings` outrank both. The jobs give
+    the same results in a session built any other way.
+    """
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.times import from_micros
 
+# The topics for valid events and for rejected ones.
 TELEMETRY_TOPIC = "iot_telemetry"
 DEAD_LETTER_TOPIC = "iot_telemetry_dlq"
 
