@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostline.sources.tables import literal_table
 
 
-def _resolve(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -13,26 +13,26 @@ def _resolve(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that a glob pattern matches."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = hadoop_path(spark, pattern)
     return [match.getPath().getName() for match in file_system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its fully qualified name."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     file_system.createNewFile(location)
 
 

@@ -1,13 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.sources.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes a DataFrame once and returns one that reads the stored rows.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +56,31 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table lets later steps read single columns and shows the optimizer
     its true size, on which the choice between a broadcast and a shuffled join rests.
     """
-    path = new_scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Like `materialized`, for tables that are needed only during a `with` block.
+
+    They lie in a new folder, which is removed when the block ends.
+    """
+    folder = new_scratch_path(spark, label)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write and reread `rows`. The table replaces their shuffle files, so Spark may free those."""
+    spark = rows.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
