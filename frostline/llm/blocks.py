@@ -160,9 +160,8 @@ def map_with_totals(
         return finish(block, totals[places])
 
     questions = blocks.mapInArrow(ask, "asker bigint, shard bigint, steps binary, values binary")
-    answers = store(
-        questions.groupBy("shard").applyInArrow(answer, "asker bigint, shard bigint, changes binary")
-    )
+    answer_schema = "asker bigint, shard bigint, changes binary"
+    answers = store(questions.groupBy("shard").applyInArrow(answer, answer_schema))
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(conclude, schema)
 
 

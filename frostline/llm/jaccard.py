@@ -218,7 +218,8 @@ def _bundles(linkable: DataFrame, classes: DataFrame) -> DataFrame:
 def _tiles(bundles: DataFrame, store: Store) -> DataFrame:
     """Each bundle alone, and each two that share a prefix shingle under the first order."""
     first_prefixes = F.flatten(F.transform("sets.prefixes", lambda prefixes: prefixes[0]))
-    postings = bundles.select("bundle", F.explode(F.array_distinct(first_prefixes)).alias("shingle"))
+    shingle = F.explode(F.array_distinct(first_prefixes)).alias("shingle")
+    postings = bundles.select("bundle", shingle)
     neighbours = store(
         postings.join(postings.toDF("other", "shingle"), "shingle")
         .where(F.col("bundle") < F.col("other"))

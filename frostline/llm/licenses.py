@@ -1,9 +1,9 @@
 """Finding license notices anywhere in a text, by MinHash retrieval. Built-in functions only.
 
 A notice is a small part of its document, so documents are cut into *windows* that overlap by half.
-Templates are grouped by length, and each group has its own window size: any copy of a template, even
-one stretched by a quarter, lies whole in some window. That bounds from below the Jaccard similarity
-of a template and a window that contains it, and the number of bands follows from the bound.
+Templates are grouped by length, and each group has its own window size: any copy of a template,
+even one stretched by a quarter, lies whole in some window. That bounds from below the Jaccard
+similarity of a template and a window that contains it, and the number of bands follows from that.
 
 Windows and templates that agree on a band are then verified by exact containment. Shingles that no
 template has cannot add to a containment, so they are left out of the windows in the scan. This only

@@ -1,7 +1,7 @@
 """Patterns that propose spans of personal data, and the features by which those are judged.
 
-All quantifiers are possessive or bounded and all matches start at the edge of a run, so a scan takes
-linear time and no stack, even on a megabyte of digits.
+All quantifiers are possessive or bounded and all matches start at the edge of a run, so a scan
+takes linear time and no stack, even on a megabyte of digits.
 """
 
 from collections.abc import Sequence
@@ -129,7 +129,7 @@ def propose(text: Column, generators: Sequence[Generator]) -> Column:
 
 
 def _place(found: Column) -> Column:
-    """Spark does not say where matches are, but their lengths and those of the gaps add up to it."""
+    """Spark does not say where matches are, but the lengths of matches and gaps add up to it."""
     values, gaps = found["values"], found["gaps"]
 
     def candidate(passed: Column, index: Column) -> Column:

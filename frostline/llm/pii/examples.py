@@ -1,7 +1,8 @@
 """Annotated sentences to train a detector on when there are no real annotations.
 
-Every value is made up from a format at random. In a format, `#` is a digit, `%` a hexadecimal digit,
-`^` a capital letter or digit, `*` any letter or digit, `~` a word, `Y` a year and `M` a month or day.
+Every value is made up from a format at random. In a format, `#` is a digit, `%` a hexadecimal
+digit, `^` a capital letter or digit, `*` any letter or digit, `~` a word, `Y` a year and `M` a
+month or day.
 """
 
 import random
@@ -113,7 +114,8 @@ def made_up_sentences(count: int, seed: int) -> Iterator[dict]:
         kind, cue, value = _personal(chance) if number % 2 else _look_alike(chance)
         opening = " ".join([*chance.choices(_WORDS, k=chance.randrange(6)), cue])
         quote = cue[-1] if cue.endswith(('"', "'")) else ""
-        closing = chance.choice([" ", " ", ". ", ", ", "\n"]) + " ".join(chance.choices(_WORDS, k=3))
+        separator = chance.choice([" ", " ", ". ", ", ", "\n"])
+        closing = separator + " ".join(chance.choices(_WORDS, k=3))
         span = {"kind": kind, "start": len(opening), "end": len(opening) + len(value)}
         yield {"text": opening + value + quote + closing, "spans": [span] if kind else []}
 
