@@ -7,6 +7,8 @@ from frostline.functions.columns import as_column, let
 
 # Decimals of up to 15 digits survive the trip through a double; one is needed for the half.
 _EXACT_DIGITS = 14
+# No double needs more digits than this to be told from its neighbours.
+_MAX_DIGITS = 17
 
 
 def round_half_up(value: Column | str, digits: int) -> Column:
@@ -38,4 +40,12 @@ def plain_text(value: Column | str) -> Column:
         large = F.concat(sign, F.overlay(padded, F.lit("."), exponent + 2, 0))
         return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
 
-    return let(as_column(value).cast("string"), written_out)
+    def fewest_digits(text: Column) -> Column:
+        """Before version 19, Java prints some doubles with more digits than identify them."""
+        formats = F.lit([f"%.{decimals}E" for decimals in range(1, _MAX_DIGITS)])
+        spellings = F.transform(formats, lambda form: F.printf(form, value))
+        exact = F.filter(spellings, lambda spelling: spelling.cast("double") == value)
+        return F.coalesce(F.when(text.contains("E"), F.get(exact, 0)), text)
+
+    value = as_column(value)
+    return let(let(value.cast("string"), fewest_digits), written_out)

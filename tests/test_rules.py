@@ -101,7 +101,8 @@ def test_rounding_follows_the_written_number(spark, digits):
 
 def test_doubles_print_without_an_exponent(spark):
     texts = ["12.0", "0.0", "-127.0", "8.777777777777779", "0.0005", "-0.000123", "20000000.0"]
-    texts += ["12345678.9", "-12345678.0"]
+    texts += ["12345678.9", "-12345678.0", "200000000000000000000000.0", "0.0000000002"]
+    texts += ["2827879384806159000.0", "0.000000000000000000000012345678901234567"]
     assert evaluate(spark, [*map(float, texts), None], "double", plain_text("x")) == [*texts, None]
 
 
