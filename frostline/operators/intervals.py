@@ -6,14 +6,16 @@ many points. The points of such busy keys are summed into a tree of ever wider c
 each interval reads the few cells that tile it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import present
+from frostline.functions.times import MINUTE, floor_to
 from frostline.operators.measures import Measures, aggregates, of_results
 from frostline.operators.skew import hot_keys
+from frostline.operators.timeline import Timeline
 from frostline.sources.scratch import materialized
 
 DIRECT_INTERVALS_SETTING = "spark.frostline.directJoinIntervals"
@@ -24,33 +26,44 @@ OPEN_END = 2**60
 # Each cell has 2**8 children, and eight levels span the 64 bits of a position.
 _BITS = 8
 _LEVELS = 8
+# Points are first summed into the cells of this level, which span 17 seconds of microseconds.
+_BASE_LEVEL = 3
 
 
 def aggregate_intervals(
-    points: DataFrame,
+    rows: DataFrame,
     intervals: DataFrame,
     keys: Sequence[str],
     measures: Measures,
-    sized_by: DataFrame | None = None,
+    scan: Callable[[DataFrame, Timeline], DataFrame] | None = None,
 ) -> DataFrame:
     """Each interval that holds points, with the measures over those points.
 
     A point belongs to the intervals of its key for which `first <= at <= last`; nulls match
-    nothing. Rows of `intervals` must be distinct, and cheap to read more than once. If the points
-    are costly to compute, the rows they come from can be sampled for hot keys as `sized_by`.
+    nothing. Rows of `intervals` must be distinct, and cheap to read more than once. The points are
+    the `rows` themselves, or what `scan(rows, timeline)` makes of them, as for `per_timeline`.
     """
     keys = list(keys)
+
+    def points(some_rows: DataFrame, slice_width: int | None = None) -> DataFrame:
+        if scan is None:
+            return some_rows
+        placed = some_rows if slice_width else some_rows.repartition(*keys)
+        return scan(placed, Timeline(tuple(keys), slice_width=slice_width))
+
     intervals = intervals.where(present(*keys)).where("first <= last")
-    limit = points.sparkSession.conf.get(DIRECT_INTERVALS_SETTING, str(DEFAULT_DIRECT_INTERVALS))
-    hot = hot_keys(points if sized_by is None else sized_by, keys)
+    limit = rows.sparkSession.conf.get(DIRECT_INTERVALS_SETTING, str(DEFAULT_DIRECT_INTERVALS))
+    hot = hot_keys(rows, keys)
     if hot is None:
         hot = F.lit(False)
     busy = intervals.groupBy(*keys).count().where(hot | (F.col("count") > int(limit))).drop("count")
+    ordinary = points(rows.where(~hot))
     if busy.isEmpty():
-        return _by_join(points.where(~hot), intervals, keys, measures)
+        return _by_join(ordinary, intervals, keys, measures)
     busy = materialized(busy, "busy-keys")
-    direct = _by_join(points.where(~hot), intervals.join(busy, keys, "anti"), keys, measures)
-    busy_points, busy_intervals = (rows.join(busy, keys, "semi") for rows in (points, intervals))
+    direct = _by_join(ordinary, intervals.join(busy, keys, "anti"), keys, measures)
+    busy_points = materialized(points(rows.join(busy, keys, "semi"), MINUTE), "busy-points")
+    busy_intervals = intervals.join(busy, keys, "semi")
     return direct.unionByName(_by_tree(busy_points, busy_intervals, keys, measures))
 
 
@@ -64,10 +77,24 @@ def _by_join(
 def _by_tree(
     points: DataFrame, intervals: DataFrame, keys: list[str], measures: Measures
 ) -> DataFrame:
+    """The wide cells are summed from base cells. Finer ones are needed only where intervals end."""
+
+    def base_cell(position: str) -> Column:
+        return floor_to(position, 2 ** (_BITS * _BASE_LEVEL))
+
+    def summed(rows: DataFrame, position: Column, levels: range) -> DataFrame:
+        sums = rows.groupBy(*keys, position.alias("at")).agg(*aggregates(measures))
+        return sums.withColumn("_level", F.explode(F.lit(list(levels))))
+
+    ends = F.explode(F.array(base_cell("first"), base_cell("last"))).alias("_base")
+    near_ends = points.withColumn("_base", base_cell("at")).join(
+        intervals.select(*keys, ends), [*keys, "_base"], "semi"
+    )
     cells = (
-        points.withColumn("_level", F.explode(F.lit(list(range(_LEVELS)))))
+        summed(points, base_cell("at"), range(_BASE_LEVEL, _LEVELS))
+        .unionByName(summed(near_ends, F.col("at"), range(_BASE_LEVEL)))
         .groupBy(*keys, "_level", F.expr(f"at >> (_level * {_BITS})").alias("_cell"))
-        .agg(*aggregates(measures))
+        .agg(*aggregates(of_results(measures)))
         .withColumn("_parent", F.shiftright("_cell", _BITS))
     )
     covering = (

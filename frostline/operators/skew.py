@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import all_of
+from frostline.sources.scratch import materialized
 
 HOT_KEY_ROWS_SETTING = "spark.frostline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
-# A key that is not among this many largest holds less than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Up to this many hot keys are listed in the plan. More are kept as a table and joined.
+LISTED_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -20,7 +21,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A never-null condition on `keys` that holds for the hot ones, or None if none is hot.
+    """A never-null filter on `keys` that holds for all the hot ones, or None if none is hot.
 
     Sizes are estimated from a sample of the key columns. The estimate only chooses between two
     exact ways of computing a key's result, so an error costs time and changes no answer.
@@ -28,17 +29,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    largest = (
+    hot = (
         rows.sample(fraction, seed=0)
-        .groupBy(F.expr(fingerprint))
+        .groupBy(F.expr(fingerprint).alias("_fingerprint"))
         .count()
         .where(F.col("count") > threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .drop("count")
     )
-    if not largest:
+    listed = hot.take(LISTED_HOT_KEYS + 1)
+    if not listed:
         return None
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value, _ in largest)})")
+    if len(listed) <= LISTED_HOT_KEYS:
+        return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for (value,) in listed)})")
+    of_row = F.xxhash64(*(F.col(key).outer() for key in keys))
+    return materialized(hot, "hot-keys").where(F.col("_fingerprint") == of_row).exists()
 
 
 def join_on_equal_values(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,11 +55,13 @@ def join_on_equal_values(left: DataFrame, right: DataFrame, keys: Sequence[str])
 def join_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach to each row the one row that `per_group` has for its key; null matches null.
 
-    Rows of hot keys are not shuffled: their partners, at most `MAX_HOT_KEYS`, are broadcast.
+    The partners of hot keys are stored apart. Spark so knows their size, and while they are few it
+    broadcasts them instead of shuffling the hot rows.
     """
     hot = hot_keys(rows, keys)
     if hot is None:
         return join_on_equal_values(rows, per_group, keys)
+    partners = materialized(per_group.where(hot), "hot-partners")
     return join_on_equal_values(rows.where(~hot), per_group, keys).unionByName(
-        join_on_equal_values(rows.where(hot), F.broadcast(per_group.where(hot)), keys)
+        join_on_equal_values(rows.where(hot), partners, keys)
     )

@@ -139,7 +139,7 @@ class Timeline:
         """Call `running` or `trailing` on rows of which any number may share a position.
 
         Slicing cannot split such a crowd, as a bulk load makes. One aggregated row stands in for
-        it during the scan, and the answers, one per hot position, are broadcast back.
+        it during the scan, and the answers, one per hot position, are joined back.
         """
         rows = rows.drop(_SLICE)
         place = [*self.keys, *self.order]
@@ -150,7 +150,7 @@ class Timeline:
         others = rows.where(~crowded).withColumns({n: F.col(m.column) for n, m in measures.items()})
         thinned = others.unionByName(stand_ins, allowMissingColumns=True)
         scanned = self._for_scanning(scan(thinned, of_results(measures), **options).drop(_SLICE))
-        answers = F.broadcast(scanned.where(crowded).select(*place, *measures))
+        answers = materialized(scanned.where(crowded).select(*place, *measures), "crowds")
         return scanned.where(~crowded).unionByName(rows.where(crowded).join(answers, place))
 
     def _for_scanning(self, rows: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def _describe(kept: DataFrame) -> list[Row]:
 
 
 def _clip_across_tasks(histogram: DataFrame, reach: float) -> DataFrame:
-    """Only one row per hot commodity is collected and broadcast in each pass."""
+    """Only one row per hot commodity is collected in each pass."""
     still_kept = F.expr("value BETWEEN min_temp_c AND max_temp_c")
     all_equal = F.expr("min_temp_c = max_temp_c")
     within_reach = F.expr("abs(value - mean_temp_c)") <= F.col("stddev_temp_c") * reach
@@ -70,10 +70,10 @@ def _clip_across_tasks(histogram: DataFrame, reach: float) -> DataFrame:
         F.sum("copies").alias("readings"),
         F.expr("sum(copies * value) / sum(copies)").alias("mean_temp_c"),
     )
-    before = _describe(histogram.join(F.broadcast(unclipped), "commodity"))
+    before = _describe(histogram.join(materialized(unclipped, "unclipped"), "commodity"))
     while True:
         baselines = literal_table(histogram.sparkSession, before, BASELINE_SCHEMA)
-        compared = histogram.join(F.broadcast(baselines), "commodity")
+        compared = histogram.join(baselines, "commodity")
         after = _describe(compared.where(still_kept & (within_reach | all_equal)))
         if sum(row.kept_readings for row in after) == sum(row.kept_readings for row in before):
             return baselines

@@ -13,8 +13,7 @@ from frostline.operators.ranking import ascending, number_rows
 from frostline.sources.tables import RAW_TELEMETRY, SENSOR_COLUMNS
 
 PROFILE_COLUMNS = ("avg_temp_c", "avg_humidity_pct", "avg_vibration_g")
-# The search ends once no more than this share of containers would still change cluster.
-SETTLED_SHARE = 0.005
+DEFAULT_SETTLED_SHARE = 0.005
 
 _AXES = [f"{name}_standardized" for name in PROFILE_COLUMNS]
 # Means that differ by less than this, relatively, differ by rounding errors only.
@@ -78,7 +77,9 @@ def _refill_empty(points: DataFrame, centers: Centers, clusters: int) -> Centers
     return centers
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, settled_share: float = DEFAULT_SETTLED_SHARE
+) -> DataFrame:
     """Add each container's `cluster`. Every step is one aggregation that returns the centers."""
     by_temperature = ascending("avg_temp_c", "container_id")
     points, count = _standardized(number_rows(profiles, by_temperature, "place"))
@@ -88,12 +89,19 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         centers = _refill_empty(points, means, clusters)
         improved = _nearest(centers)["cluster"]
         next_means, moved = _centers_of(points, improved, assignment)
-        if moved <= SETTLED_SHARE * count and centers == means:
+        if moved <= settled_share * count and centers == means:
             break
         assignment, means = improved, next_means
     return points.select(*profiles.columns, assignment.alias("cluster"))
 
 
-def container_condition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group containers by how warm, damp and rough they run, to plan maintenance by problem."""
-    return cluster_profiles(condition_profiles(RAW_TELEMETRY.read(spark, data_dir)))
+def container_condition_clusters(
+    spark: SparkSession, data_dir: str, settled_share: float = DEFAULT_SETTLED_SHARE
+) -> DataFrame:
+    """Group containers by how warm, damp and rough they run, to plan maintenance by problem.
+
+    The search ends once no more than `settled_share` of the containers would still change cluster.
+    With 0 it runs until none would.
+    """
+    profiles = condition_profiles(RAW_TELEMETRY.read(spark, data_dir))
+    return cluster_profiles(profiles, settled_share=settled_share)

@@ -10,7 +10,7 @@ from frostline.functions import health, risk
 from frostline.functions.times import HOUR, hours_between, to_micros
 from frostline.operators.intervals import OPEN_END, aggregate_intervals
 from frostline.operators.measures import Measures, highest, lowest, total
-from frostline.operators.timeline import Timeline, per_timeline
+from frostline.operators.timeline import Timeline
 from frostline.plans.conditions.points import CONTAINER, timed
 from frostline.plans.ingest.messages import temperature_in_bounds
 from frostline.plans.models.margin import price_book
@@ -104,7 +104,6 @@ def hours_by_health(shipments: DataFrame, readings: DataFrame) -> DataFrame:
     shipment, and then the last one is corrected to end on arrival.
     """
     rated = timed(readings, CONTAINER, health.health_level().alias("level"))
-    spans = per_timeline(rated, CONTAINER, _health_spans)
     finished = shipments.select(
         "shipment_id",
         "container_id",
@@ -117,7 +116,7 @@ def hours_by_health(shipments: DataFrame, readings: DataFrame) -> DataFrame:
         **{f"micros_{level}": total(f"span_{level}") for level in _LEVELS},
         **{f"last_seen_{level}": highest(f"seen_{level}") for level in _LEVELS},
     }
-    return aggregate_intervals(spans, finished, CONTAINER, measures, sized_by=rated).selectExpr(
+    return aggregate_intervals(rated, finished, CONTAINER, measures, _health_spans).selectExpr(
         "shipment_id",
         *[
             f"(micros_{level} + if(last_seen_{level} = last_instant, last + 1 - counted_until, 0))"

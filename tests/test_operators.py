@@ -90,13 +90,34 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert max(count for _, count, _ in tasks) < 30_000 / 4
 
 
-def test_the_list_of_hot_keys_is_bounded(spark, monkeypatch):
-    rows = spark.range(1, 1024).select(F.floor(F.log2("id")).alias("key"))
+@pytest.mark.parametrize("hot_count", [3, 12_000])
+def test_every_hot_key_is_split_however_many_there_are(spark, hot_count):
+    def with_path(rows, timeline):
+        return rows.withColumn("sliced", F.lit(timeline.slice_width is not None))
+
+    key = f"if(id < {12 * hot_count}, id % {hot_count}, id) AS key"
+    rows = spark.range(12 * hot_count + 500).selectExpr(key, "id AS at")
     assert skew.hot_keys(rows, ["key"]) is None
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
     with session_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "10"}):
-        hot = rows.where(skew.hot_keys(rows, ["key"])).distinct().collect()
-    assert sorted(row.key for row in hot) == [8, 9]
+        paths = per_timeline(rows, ["key"], with_path).groupBy("sliced").count().collect()
+    assert dict(paths) == {True: 12 * hot_count, False: 500}
+
+
+def test_scans_and_joins_are_exact_when_hot_keys_are_kept_as_a_table(spark, monkeypatch):
+    def running(rows, timeline):
+        return timeline.despite_crowds(timeline.running, rows, MEASURES)
+
+    monkeypatch.setattr(skew, "LISTED_HOT_KEYS", 0)
+    points = random_points() + [("a", 40, 3)] * 100 + [("c", 1, 1)]
+    table = literal_table(spark, points, POINTS)
+    ranges = literal_table(spark, [("a", 0, 50), ("c", 0, 50)], "key string, first long, last long")
+    with session_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "50"}):
+        scanned = per_timeline(table, ["key"], running, slice_width=16).collect()
+        summed = aggregate_intervals(table, ranges, ["key"], MEASURES).collect()
+        counted = skew.join_group_values(table, table.groupBy("key").count(), ["key"]).count()
+    assert (len(scanned), len(summed), counted) == (len(points), 2, len(points))
+    assert all(measured(row) == brute_force(points, row.key, -999, row.at) for row in scanned)
+    assert all(measured(row) == brute_force(points, row.key, 0, 50) for row in summed)
 
 
 @pytest.mark.parametrize("direct_limit", ["0", "150", "1000"])
