@@ -6,26 +6,30 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from frostline import jobs
 from frostline.plans.alerts.scheduled import BuildFailed
 from frostline.session import build_session
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, float: float}
-# Where an operator's defaults differ from the functions': streams follow their input in place.
-_COMMAND_LINE_DEFAULTS = {"deliveries": 1, "effective_date": None}
+# Where an operator's defaults differ from the functions': the price list is dated today.
+_COMMAND_LINE_DEFAULTS = {"effective_date": None}
+_INPUTS = {"data_dir": "folder of the input tables", "topics": "kafka://host:port, or a folder"}
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("data_dir", help="folder of the input tables")
+    _, source, *parameters = inspect.signature(job).parameters.values()
+    command.add_argument(source.name, help=_INPUTS[source.name])
     command.add_argument("--result", help="write the result to this new Parquet folder")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in parameters:
         flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is False:
             command.add_argument(flag, action="store_true")
             continue
         default = _COMMAND_LINE_DEFAULTS.get(parameter.name, parameter.default)
-        parse = _PARSERS.get(type(parameter.default), str)
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        parse = _PARSERS.get(kind, str)
         command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 

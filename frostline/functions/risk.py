@@ -17,9 +17,13 @@ class Limits(NamedTuple):
     temperature_c: int
     humidity_pct: int
 
+    def sql(self) -> str:
+        """The condition of `exceeded`, as SQL text."""
+        return f"temperature_c > {self.temperature_c} OR humidity_pct > {self.humidity_pct}"
+
     def exceeded(self) -> Column:
         """True where the reading is above one of the limits; otherwise false or null."""
-        return F.expr(f"temperature_c > {self.temperature_c} OR humidity_pct > {self.humidity_pct}")
+        return F.expr(self.sql())
 
 
 # Carrying limits, worst first, and the hours a load lasts beyond each.

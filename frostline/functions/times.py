@@ -5,7 +5,7 @@ zone, which moves times that fall into a daylight-saving gap. These functions gi
 in every session.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The first and last date that tables have a folder for.
+FILING_DATES = (date(2000, 1, 1), date(2099, 12, 31))
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _TICK = "INTERVAL 1 MICROSECOND"
 
@@ -65,3 +68,12 @@ def start_of_hour(time: Column | str) -> Column:
 def date_of(time: Column | str) -> Column:
     """The calendar date of the time."""
     return as_column(time).cast("date")
+
+
+def filing_date(time: Column | str) -> Column:
+    """The date under which a time is stored: its own, or the nearest within `FILING_DATES`.
+
+    A broken clock may report any year. This bounds the folders of a table, and the lists of them.
+    """
+    day, (first, last) = date_of(time), FILING_DATES
+    return F.when(day < first, first).when(day > last, last).otherwise(day)

@@ -4,37 +4,50 @@ Values are parsed into `variant`, which keeps apart what a typed `from_json` wou
 key from a null one, and a bare number from a quoted one.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import as_column, let
 from frostline.functions.times import from_micros
 
+# The reason given for a payload that is not exactly one JSON object.
+MALFORMED = "malformed"
+
+# A value that no sender can know, and so cannot put into a payload.
+_SEAL = uuid4().hex
+# A capital I outside all strings, which can only start one of the spellings of infinity.
+_BARE_INFINITY = r'(?s)\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 _DECIMAL_NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d++)?+(Z|[+-]\d\d:\d\d)?+\z"
 
 
-def parse_object(payload: Column | str, object_type: str) -> Column:
+def parse_object(payload: Column | str, object_type: str, variant_key: str) -> Column:
     """The payload as a struct or map of `object_type`; null unless it is exactly one JSON object.
 
     `from_json` stops at the end of the first value and would accept anything after it. So the
-    payload is parsed as the first element of an array that is closed here, which the parser only
-    reaches if nothing else follows the object. The frame around the array reports the errors that
-    the parser skipped over.
+    payload is parsed as the middle element of an array, between two sealed objects. Both are read
+    only if nothing else stands beside it. `variant_key` is any key that the type reads as a
+    variant, to carry the seal. The frame around the array reports the errors that the parser
+    skipped over. Of the parser's non-standard numbers, only NaN is accepted.
     """
 
-    def only_element(frame: Column) -> Column:
+    def middle_element(frame: Column) -> Column:
         elements = frame["elements"]
-        alone = (F.size(elements) == 2) & F.get(elements, 1).isNull()
-        return F.when(alone & frame["corrupt"].isNull(), F.get(elements, 0))
+        first, last = (F.get(elements, end)[variant_key].cast("string") for end in (0, 2))
+        alone = (F.size(elements) == 3) & (first == _SEAL) & (last == _SEAL)
+        return F.when(alone & frame["corrupt"].isNull(), F.get(elements, 1))
 
-    payload = as_column(payload)
+    payload, sealed = as_column(payload), f'{{"{variant_key}":"{_SEAL}"}}'
     parsed = F.from_json(
-        F.concat(F.lit('{"elements":['), payload, F.lit(",null]}")),
+        F.concat(F.lit(f'{{"elements":[{sealed},'), payload, F.lit(f",{sealed}]}}")),
         f"elements array<{object_type}>, corrupt string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"},
     )
-    return F.when(payload.endswith("}") | payload.rlike(r"\}\s+\z"), let(parsed, only_element))
+    closed = payload.endswith("}") | payload.rlike(r"\}\s+\z")
+    infinite = (payload.contains("Inf") | payload.contains("INF")) & payload.rlike(_BARE_INFINITY)
+    return F.when(closed & ~infinite, let(parsed, middle_element))
 
 
 def json_type(value: Column) -> Column:
@@ -106,3 +119,15 @@ def single_line(json_text: Column | str) -> Column:
     """Valid JSON on one line. It can only hold line breaks between tokens, so nothing is lost."""
     without_feeds = F.replace(as_column(json_text), F.lit("\n"), F.lit(" "))
     return F.replace(without_feeds, F.lit("\r"), F.lit(" "))
+
+
+def dead_letter(payload: str, error: str, is_object: Column) -> Column:
+    """A rejected payload and its error as one line: `{"corrupted_event": ..., "error": ...}`.
+
+    The event is embedded as the object it was, or as a string if it was not one, so that the
+    envelope is always readable.
+    """
+    event, explanation = F.col(payload).alias("corrupted_event"), F.col(error).alias("error")
+    rest = F.substr(json_object(explanation), F.lit(2))
+    around_object = F.concat(F.lit('{"corrupted_event":'), single_line(payload), F.lit(","), rest)
+    return F.when(is_object, around_object).otherwise(json_object(event, explanation))

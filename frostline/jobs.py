@@ -1,6 +1,6 @@
 """Every job that can be run.
 
-Each takes a session and the folder of the input tables, and returns a DataFrame. Those that store
+Each takes a session and the place of its input, and returns a DataFrame. Those that store
 something also take `out_dir`; without it they write to a new folder in the shared scratch space.
 """
 
@@ -52,6 +52,7 @@ from frostline.plans.learning.clusters import container_condition_clusters
 from frostline.plans.learning.early_warning import high_risk_early_warning
 from frostline.plans.learning.spoilage import spoilage_classifier
 from frostline.plans.learning.travel_time import travel_time_model
+from frostline.plans.models.catalog import publish_model_catalog
 from frostline.plans.models.margin import arbitrage_margin, normalized_telemetry, spoilage_risk
 from frostline.plans.models.quality import quality_quarantine, quality_report
 from frostline.plans.models.route import (
@@ -79,12 +80,14 @@ from frostline.plans.shipments.assumptions import (
     risk_threshold_backtest,
     spoilage_rate_calibration,
 )
+from frostline.plans.shipments.cargo import cargo_at_risk_daily
 from frostline.plans.shipments.coverage import unmonitored_shipments
 from frostline.plans.shipments.exposure import (
     shipment_cold_chain_report,
     shipment_cumulative_spoilage,
     shipment_reroute_gain,
 )
+from frostline.plans.shipments.repair import repair_container_ids
 from frostline.streaming.containers import (
     stream_container_summary,
     stream_reroute_recommendations,
@@ -92,10 +95,13 @@ from frostline.streaming.containers import (
 )
 from frostline.streaming.incidents import stream_high_risk_sessions
 from frostline.streaming.ingest import (
+    ingest_and_recover_dead_letters,
+    load_telemetry_topic,
     messages_to_recommendations,
     stream_ingest_with_restart,
     stream_reject_rate,
 )
+from frostline.streaming.live import stream_messages_to_alerts
 from frostline.streaming.markets import stream_high_risk_live_quotes, stream_market_risk_windows
 from frostline.streaming.readings import (
     stream_arbitrage_alerts,
@@ -103,88 +109,4 @@ from frostline.streaming.readings import (
     stream_deduplicated_readings,
 )
 
-__all__ = [
-    "alert_digest",
-    "alternative_markets",
-    "approx_active_containers",
-    "approx_chatty_containers",
-    "approx_sensor_percentiles",
-    "arbitrage_alerts",
-    "arbitrage_margin",
-    "backfill_missing_readings",
-    "best_reachable_market",
-    "capacity_limited_reroute_plan",
-    "container_condition_clusters",
-    "container_id_variants",
-    "container_summary",
-    "container_summary_refresh",
-    "container_trips",
-    "dead_letter_replay",
-    "dead_letter_triage",
-    "deduplicate_raw_telemetry",
-    "encode_telemetry_messages",
-    "environmental_risk",
-    "fastest_multi_hop_routes",
-    "fleet_risk_rollup",
-    "gated_alerts",
-    "health_status_changes",
-    "high_risk_early_warning",
-    "hourly_container_conditions",
-    "ingestion_lag_daily",
-    "lane_risk_daily",
-    "lane_travel_time_audit",
-    "latest_container_status",
-    "load_raw_telemetry",
-    "margin_opportunity_daily",
-    "market_price_spread_daily",
-    "message_schema_profile",
-    "messages_to_recommendations",
-    "multi_hop_reroute",
-    "normalized_telemetry",
-    "price_book_coverage",
-    "price_history_periods",
-    "price_updates_merge",
-    "quality_quarantine",
-    "quality_report",
-    "readings_priced_at_event_time",
-    "recommendation_changes",
-    "reference_data_gaps",
-    "reference_key_conflicts",
-    "reroute_alert_audit",
-    "reroute_alerts",
-    "reroute_from_latest_reading",
-    "reroute_recommendations",
-    "resampled_temperature",
-    "risk_model_agreement",
-    "risk_threshold_backtest",
-    "robust_temperature_baseline",
-    "rolling_temperature",
-    "sensor_anomaly_scores",
-    "sensor_silences",
-    "shipment_cold_chain_report",
-    "shipment_cumulative_spoilage",
-    "shipment_reroute_gain",
-    "spoilage_assessment",
-    "spoilage_classifier",
-    "spoilage_rate_calibration",
-    "spoilage_risk",
-    "stranded_containers",
-    "stream_arbitrage_alerts",
-    "stream_at_risk_readings",
-    "stream_container_summary",
-    "stream_deduplicated_readings",
-    "stream_high_risk_live_quotes",
-    "stream_high_risk_sessions",
-    "stream_ingest_with_restart",
-    "stream_market_risk_windows",
-    "stream_reject_rate",
-    "stream_reroute_recommendations",
-    "stream_silent_containers",
-    "stuck_sensor_runs",
-    "temperature_excursions",
-    "top_risk_containers",
-    "travel_time_model",
-    "unmonitored_shipments",
-    "validate_and_route_messages",
-    "vibration_shock_aftermath",
-]
+__all__ = sorted(name for name, value in vars().items() if callable(value))

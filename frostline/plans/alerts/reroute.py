@@ -63,7 +63,7 @@ def recommendation_changes(
     """List the recommendations that differ from those a run at `since` would have given."""
     readings, routes, prices = read_route_inputs(spark, data_dir)
     earlier, later = (
-        route.reroute_candidates(route.deciding_readings(part), routes, prices)
+        route.reroute_candidates(route.deciding_readings(part), routes)
         for part in split_by_load_time(readings, since)
     )
     # Only the earlier winners can compete with later readings, so no reading is ranked twice.

@@ -4,51 +4,58 @@ A recommendation may rest on a reading from a trip long finished, and its market
 looking at shelf life or price.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
 from frostline.functions.columns import names_where
 from frostline.functions.times import hours_between
-from frostline.operators.skew import join_on_equal_values
 from frostline.plans.models import route
+from frostline.plans.models.loads import seen_at
 from frostline.sources.tables import read_route_inputs
 
 
-def doubtful_alerts(readings: DataFrame, routes: DataFrame, prices: DataFrame) -> DataFrame:
+def doubtful_alerts(
+    readings: DataFrame, routes: DataFrame, prices: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
     """The actionable recommendations that have `doubts`, a comma-separated list of:
 
-    - `stale`: the container has reported for longer than the load could last since that reading;
+    - `stale`: at `as_of`, the reading is older than its load could last;
+    - `undated`: the reading has no time, or one after `as_of`, so its age is unknown;
     - `untimed`: the travel time to the alternative is unknown;
     - `too_slow`: the load would spoil on the way to the alternative as well;
     - `unpriced`: the alternative lists no price for the commodity.
     """
-    candidates = route.reroute_candidates(route.deciding_readings(readings), routes, prices)
+    readings, now = seen_at(readings, as_of)
+    candidates = route.reroute_candidates(route.deciding_readings(readings), routes)
     advised = route.advise(route.best_candidates(candidates), prices, "event_timestamp")
     actionable = advised.where(F.col("reroute_recommendation") != risk.NO_ACTION)
-    newest = readings.groupBy("container_id").agg(F.max("event_timestamp").alias("newest"))
-    age, shelf_life = hours_between("event_timestamp", "newest"), risk.shelf_life_hours()
+    age, shelf_life = hours_between("event_timestamp", now), risk.shelf_life_hours()
     doubts = {
         "stale": age > shelf_life,
+        "undated": age.isNull() | (age < 0),
         "untimed": F.isnull("travel_time_hours"),
         "too_slow": F.col("travel_time_hours") >= shelf_life,
         "unpriced": F.isnull("price_per_kg"),
     }
-    return (
-        join_on_equal_values(actionable, newest, ["container_id"])
-        .select(
-            "container_id",
-            "reroute_recommendation",
-            "alternative_market",
-            age.alias("reading_age_hours"),
-            shelf_life.alias("time_to_spoilage_hours"),
-            "travel_time_hours",
-            names_where(doubts).alias("doubts"),
-        )
-        .where("doubts <> ''")
-    )
-
-
-def reroute_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the alerts that are out of date, or whose market is too far away or has no price."""
-    return doubtful_alerts(*read_route_inputs(spark, data_dir))
+    return actionable.select(
+        "container_id",
+        "reroute_recommendation",
+        "alternative_market",
+        age.alias("reading_age_hours"),
+        shelf_life.alias("time_to_spoilage_hours"),
+        "travel_time_hours",
+        names_where(doubts).alias("doubts"),
+    ).where("doubts <> ''")
+
+
+def reroute_alert_audit(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """List the alerts that are out of date, or whose market is too far away or has no price.
+
+    They are judged at `as_of`, by default the time of the newest load.
+    """
+    return doubtful_alerts(*read_route_inputs(spark, data_dir), as_of)

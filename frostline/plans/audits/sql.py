@@ -88,14 +88,14 @@ REROUTE_ALERT_AUDIT = f"""
 WITH readings AS (FROM raw_telemetry)
 SELECT * EXCLUDE (price_per_kg),
     concat_ws(',', if(reading_age_hours > time_to_spoilage_hours, 'stale', NULL),
+        if(reading_age_hours >= 0, NULL, 'undated'),
         if(travel_time_hours IS NULL, 'untimed', NULL),
         if(travel_time_hours >= time_to_spoilage_hours, 'too_slow', NULL),
         if(price_per_kg IS NULL, 'unpriced', NULL)) AS doubts
 FROM (
     SELECT container_id, reroute_recommendation, alternative_market,
-        (epoch_us((SELECT max(t.event_timestamp) FROM readings t
-            WHERE t.container_id IS NOT DISTINCT FROM a.container_id))
-            - epoch_us(event_timestamp)) / 3.6e9 AS reading_age_hours,
+        (epoch_us((SELECT max(ingested_at) FROM readings)) - epoch_us(event_timestamp)) / 3.6e9
+            AS reading_age_hours,
         {SHELF_LIFE} AS time_to_spoilage_hours, travel_time_hours, price_per_kg
     FROM ({DATED_RECOMMENDATIONS_OF_READINGS}) a
 )

@@ -1,16 +1,13 @@
 """The hourly roll-up behind the dashboard's charts."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import present
-from frostline.functions.times import date_of, start_of_hour
-from frostline.plans.models.loads import DEFAULT_REFRESH_FROM, split_by_load_time
+from frostline.functions.times import filing_date, start_of_hour
+from frostline.sources.feeds import Feed
 from frostline.sources.incremental import MergedTable
 from frostline.sources.tables import RAW_TELEMETRY
-from frostline.sources.warehouse import Warehouse
 
 
 class HourlyConditions:
@@ -51,7 +48,7 @@ class HourlyConditions:
                 F.max("max_temp_c").alias("max_temp_c"),
                 F.max("max_vibration_g").alias("max_vibration_g"),
             )
-            .withColumn("event_date", date_of("hour_start"))
+            .withColumn("event_date", filing_date("hour_start"))
         )
 
     def read(self) -> DataFrame:
@@ -69,17 +66,13 @@ class HourlyConditions:
 
 
 def hourly_container_conditions(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    refresh_from: datetime = DEFAULT_REFRESH_FROM,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the hourly roll-up as of `refresh_from`, then correct it with what was loaded since.
+    """Fold the raw table's new files into the hourly roll-up, correcting the past days they touch.
 
-    A rerun on the same `out_dir` is a retry and changes nothing.
+    A run on the same `out_dir` reads no file twice, so one without new files changes nothing.
     """
-    rollup = HourlyConditions(spark, Warehouse(spark, out_dir).path("hourly_conditions"))
-    earlier, later = split_by_load_time(RAW_TELEMETRY.read(spark, data_dir), refresh_from)
-    rollup.add(earlier, batch_id=0)
-    rollup.add(later, batch_id=1)
+    feed = Feed(spark, "hourly_conditions", data_dir, out_dir)
+    rollup = HourlyConditions(spark, feed.target_path)
+    feed.run_batches(rollup.add, RAW_TELEMETRY)
     return rollup.read()

@@ -1,12 +1,15 @@
 """Working off the dead-letter topic: who fills it, and what can still be saved."""
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import wire
 from frostline.functions.columns import names_where
 from frostline.plans.ingest import messages
 from frostline.plans.ingest.loading import distinct_readings, missing_readings
+from frostline.sources.feeds import appending, catch_up
 from frostline.sources.scratch import materialized
 from frostline.sources.tables import DEAD_LETTER_MESSAGES, READING_COLUMNS
 from frostline.sources.telemetry_store import TelemetryStore
@@ -16,44 +19,83 @@ _ENVELOPE_TYPE = f"struct<corrupted_event: {messages.EVENT_TYPE}, error: variant
 
 
 def open_letters(letters: DataFrame) -> DataFrame:
-    """Add each letter's `error` text and its `event`, which is null if the letter is unreadable."""
-    envelope = wire.parse_object("payload", _ENVELOPE_TYPE)
-    return messages.with_evaluated(letters, "envelope", envelope).select(
-        *letters.columns,
-        F.col("envelope.corrupted_event").alias("event"),
-        wire.text_value(F.col("envelope.error")).alias("error"),
+    """Add each letter's `event`, which is null if the letter is unreadable, and its `cause`.
+
+    That is the `reason` of a letter that ingestion stored, and otherwise read from the error text.
+    """
+    envelope = wire.parse_object("payload", _ENVELOPE_TYPE, "error")
+    event, error = F.col("envelope.corrupted_event"), wire.text_value(F.col("envelope.error"))
+    told = F.when(event.isNull(), "unreadable")
+    for reason in (messages.MISSING_FIELDS, messages.OUT_OF_BOUNDS):
+        told = told.when(error.startswith(messages.ERROR_TEXTS[reason]), reason)
+    cause = F.col("reason") if "reason" in letters.columns else told.otherwise("other")
+    opened = messages.with_evaluated(letters, "envelope", envelope)
+    return opened.select(*letters.columns, event.alias("event"), cause.alias("cause"))
+
+
+def _findings() -> list[Column]:
+    """Who sent an opened letter, and for each wire key whether its event lacks it."""
+    absent = messages.absent_keys().items()
+    lacks = F.struct(*[(F.isnotnull("event") & gone).alias(key) for key, gone in absent])
+    return [wire.text_value(F.col("event.container_id")).alias("sender"), lacks.alias("lacks")]
+
+
+def _per_sender_and_cause(findings: DataFrame) -> DataFrame:
+    ever_absent = {key: F.bool_or(f"lacks.{key}") for key in sorted(messages.WIRE_KEYS)}
+    return findings.groupBy(F.col("sender").alias("container_id"), "cause").agg(
+        F.count("*").alias("messages"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        names_where(ever_absent).alias("absent_keys"),
     )
 
 
 def triage(letters: DataFrame) -> DataFrame:
     """Dead letters per container and cause, with the wire keys that any of their events lacks."""
-    readable = F.isnotnull("event")
-    cause = F.when(~readable, "unreadable")
-    for reason in (messages.MISSING_FIELDS, messages.OUT_OF_BOUNDS):
-        cause = cause.when(F.col("error").startswith(messages.ERROR_TEXTS[reason]), reason)
-    ever_absent = {key: F.bool_or(readable & gone) for key, gone in messages.absent_keys().items()}
-    return (
-        open_letters(letters)
-        .groupBy(
-            wire.text_value(F.col("event.container_id")).alias("container_id"),
-            cause.otherwise("other").alias("cause"),
-        )
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-            names_where(ever_absent).alias("absent_keys"),
-        )
-    )
+    return _per_sender_and_cause(open_letters(letters).select("received_at", "cause", *_findings()))
 
 
 def recover(letters: DataFrame) -> DataFrame:
-    """Add the reading columns and `recovered`: whether the event is sound, quoting aside."""
+    """Add what triage needs, the reading columns, and whether the event is `recovered`.
+
+    It is if it is sound, or if its only fault is a quoted temperature.
+    """
     complete = names_where(messages.absent_keys()) == ""
     believable = messages.temperature_in_bounds(F.col("temperature_c"))
     recovered = complete & believable & (F.col("misfits") == "")
     return messages.with_readings(open_letters(letters)).select(
-        *letters.columns, *READING_COLUMNS, recovered.alias("recovered")
+        *letters.columns, "cause", *_findings(), *READING_COLUMNS, recovered.alias("recovered")
+    )
+
+
+def work_off_rejects(store: TelemetryStore, warehouse: Warehouse) -> DataFrame:
+    """Triage the store's dead letters, load the recoverable ones, and account for each letter.
+
+    Each letter is examined once, when it is new. A reading is replayed once, by the first letter
+    that carries it, whatever ingestion itself has loaded.
+    """
+    name = "examined_dead_letters"
+    new_findings = recover(store.follow_dead_letters())
+    catch_up(appending(new_findings, warehouse.path(name), warehouse.progress_path(name)))
+    examined = store.spark.read.schema(new_findings.schema).parquet(warehouse.path(name))
+    warehouse.replace("dead_letter_triage", _per_sender_and_cause(examined))
+
+    recovered = distinct_readings(examined.where("recovered"))
+    unloaded = missing_readings(recovered, store, loads="replay-*")
+    store.append_readings(unloaded.drop("message_id"), f"replay-{uuid4().hex}")
+    kept = examined.where("NOT recovered").select(*store.dead_letters().columns)
+    warehouse.replace("unrecovered_dead_letters", kept)
+
+    status = F.when(~F.col("recovered"), "kept").when(F.isnull("copies"), "duplicate")
+    lacking = names_where({key: F.col(f"lacks.{key}") for key in sorted(messages.WIRE_KEYS)})
+    return examined.join(recovered.select("message_id", "copies"), "message_id", "left").select(
+        "message_id",
+        "cause",
+        F.col("sender").alias("container_id"),
+        F.nullif(lacking, F.lit("")).alias("absent_keys"),
+        status.otherwise("replayed").alias("status"),
+        F.when(F.col("recovered"), F.col("temperature_c")).alias("temperature_c"),
+        F.when(F.col("recovered"), F.col("event_timestamp")).alias("event_timestamp"),
     )
 
 
@@ -73,7 +115,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     examined = materialized(recover(letters), "examined-letters")
     recovered = distinct_readings(examined.where("recovered"))
     # The two topics number their messages independently, so these ids must not count as loaded.
-    store.append_readings(missing_readings(recovered, store.readings()).drop("message_id"))
+    store.append_readings(missing_readings(recovered, store).drop("message_id"))
     remaining = examined.where("NOT recovered").select(*letters.columns)
     warehouse.replace("unrecovered_dead_letters", remaining)
     return recovered

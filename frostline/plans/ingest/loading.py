@@ -1,34 +1,46 @@
 """Loading messages into the raw table: all new ones, or only the readings it lacks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.times import date_of
 from frostline.operators.sets import unseen_rows
 from frostline.plans.ingest.messages import decode_messages, spread_over_cores
-from frostline.sources.incremental import touched_partitions
-from frostline.sources.scratch import cached, materialized
+from frostline.sources.feeds import Feed, batch_name
+from frostline.sources.incremental import touched_times
+from frostline.sources.scratch import materialized
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS, TELEMETRY_MESSAGES
 from frostline.sources.telemetry_store import TelemetryStore
 from frostline.sources.warehouse import Warehouse
 
 
-def store_decoded(store: TelemetryStore, decoded: DataFrame, load_id: str | None = None) -> None:
-    """Append each decoded message to the raw table or to the dead letters, parsing it only once."""
-    rejected = F.isnotnull("reason")
-    with cached(decoded.withColumn("payload", F.when(rejected, F.col("payload")))) as slim:
-        store.append_readings(slim.where(~rejected), load_id)
-        store.append_dead_letters(slim.where(rejected), load_id)
+def copy_new_readings(data_dir: str, store: TelemetryStore, warehouse: Warehouse) -> None:
+    """Copy into the store the files of the data folder's raw table that it has not had yet."""
 
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        store.import_history(batch, f"history-{batch_name(batch, batch_id)}")
 
-def _unhandled(store: TelemetryStore, messages: DataFrame) -> DataFrame:
-    """The messages in neither table. Only ids are compared, so old payloads stay unread."""
+    Feed(warehouse.spark, "history", data_dir, warehouse.root).run_batches(copy, RAW_TELEMETRY)
+
+
+def _in_id_range_of(messages: DataFrame) -> Column:
+    """A filter that lets a scan skip, by their statistics, the files of other messages."""
+    [(least, greatest)] = messages.agg(F.min("message_id"), F.max("message_id")).collect()
+    return F.col("message_id").between(least, greatest)
+
+
+def handled_among(store: TelemetryStore, messages: DataFrame) -> DataFrame:
+    """The stored ids that could be those of `messages`. Loads of other id ranges are not read."""
     loaded, skipped = store.loaded_messages(), store.dead_letters()
     handled = loaded.select("message_id").union(skipped.select("message_id"))
-    new_ids = materialized(messages.select("message_id").join(handled, "message_id", "anti"), "ids")
-    [(least, greatest)] = new_ids.agg(F.min("message_id"), F.max("message_id")).collect()
-    in_range = messages.where(F.col("message_id").between(least, greatest))
-    return in_range.join(new_ids, "message_id", "semi")
+    return handled.where(_in_id_range_of(messages))
+
+
+def _unhandled(store: TelemetryStore, messages: DataFrame) -> DataFrame:
+    """The messages in neither table. Only ids are compared, so old payloads stay unread."""
+    handled = handled_among(store, messages)
+    unknown = messages.select("message_id").join(handled, "message_id", "anti")
+    new_ids = materialized(unknown, "ids")
+    return messages.where(_in_id_range_of(new_ids)).join(new_ids, "message_id", "semi")
 
 
 def load_new_messages(store: TelemetryStore, messages: DataFrame) -> None:
@@ -39,7 +51,7 @@ def load_new_messages(store: TelemetryStore, messages: DataFrame) -> None:
     """
     if store.has_loads():
         messages = _unhandled(store, messages)
-    store_decoded(store, decode_messages(messages, check_temperature=False))
+    store.append_messages(decode_messages(spread_over_cores(messages), check_temperature=False))
 
 
 def distinct_readings(decoded: DataFrame) -> DataFrame:
@@ -51,22 +63,22 @@ def distinct_readings(decoded: DataFrame) -> DataFrame:
     )
 
 
-def missing_readings(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `distinct_readings` in `offered` that equal no stored reading.
+def missing_readings(offered: DataFrame, store: TelemetryStore, loads: str = "*") -> DataFrame:
+    """The `distinct_readings` in `offered` that equal no reading of the store's `loads`.
 
-    `offered` is read twice, so that only the stored readings of its dates need to be shuffled.
+    `offered` is read first, so that only the stored readings of its dates and times are.
     """
-    day = F.coalesce(date_of("event_timestamp").cast("string"), F.lit("undated"))
-    same_days = stored.where(day.isin(touched_partitions(offered, day)))
+    touched = touched_times(offered, "event_timestamp")
+    same_times = store.readings(touched.dates, loads).where(touched.within)
     carried = [F.max(name).alias(name) for name in ("message_id", "copies")]
-    return unseen_rows(offered, same_days, READING_COLUMNS, *carried).select(*offered.columns)
+    return unseen_rows(offered, same_times, READING_COLUMNS, *carried).select(*offered.columns)
 
 
 def backfill(store: TelemetryStore, messages: DataFrame) -> DataFrame:
     """Insert the messages' valid readings that the raw table lacks, and return them."""
     valid = decode_messages(messages).where("reason IS NULL")
     offered = materialized(distinct_readings(valid), "offered-readings")
-    missing = materialized(missing_readings(offered, store.readings()), "missing-readings")
+    missing = materialized(missing_readings(offered, store), "missing-readings")
     store.append_readings(missing)
     return missing
 
@@ -77,7 +89,7 @@ def load_raw_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns all readings loaded from messages so far.
     """
     store = TelemetryStore.inside(Warehouse(spark, out_dir))
-    load_new_messages(store, spread_over_cores(TELEMETRY_MESSAGES.read(spark, data_dir)))
+    load_new_messages(store, TELEMETRY_MESSAGES.read(spark, data_dir))
     return store.loaded_messages()
 
 
@@ -85,6 +97,7 @@ def backfill_missing_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Reread the topic after an outage and add to a copy of the raw table only what it lacks."""
-    store = TelemetryStore.inside(Warehouse(spark, out_dir))
-    store.import_history(RAW_TELEMETRY.read(spark, data_dir))
+    warehouse = Warehouse(spark, out_dir)
+    store = TelemetryStore.inside(warehouse)
+    copy_new_readings(data_dir, store, warehouse)
     return backfill(store, spread_over_cores(TELEMETRY_MESSAGES.read(spark, data_dir)))

@@ -14,7 +14,7 @@ TEXT_LENGTHS = {"container_id": 50, "commodity": 50, "origin": 100, "destination
 TEMPERATURE_BOUNDS_C = (-20, 50)
 
 VALIDATION_REASONS = MALFORMED, MISSING_FIELDS, OUT_OF_BOUNDS = (
-    "malformed",
+    wire.MALFORMED,
     "missing_fields",
     "out_of_bounds",
 )
@@ -57,7 +57,7 @@ def absent_keys() -> dict[str, Column]:
 
 @built_once
 def _event() -> Column:
-    return wire.parse_object("payload", EVENT_TYPE)
+    return wire.parse_object("payload", EVENT_TYPE, WIRE_KEYS[0])
 
 
 @built_once

@@ -12,34 +12,31 @@ from frostline.plans.ingest.messages import (
     validate_messages,
     with_evaluated,
 )
+from frostline.sources import files
+from frostline.sources.feeds import Feed, batch_name
+from frostline.sources.scratch import materialized
 from frostline.sources.tables import RAW_TELEMETRY, TELEMETRY_MESSAGES
-from frostline.sources.topics import DEAD_LETTER_TOPIC, TELEMETRY_TOPIC, send_to_folder
+from frostline.sources.topics import DEAD_LETTER_TOPIC, TELEMETRY_TOPIC, open_topics
 from frostline.sources.warehouse import Warehouse
 
+_VERDICT_COLUMNS = ("message_id", "topic", "reason", "missing_fields", "error")
+_VERDICT_SCHEMA = (
+    "message_id bigint, topic string, reason string, missing_fields string, error string"
+)
 
-def route_messages(validated: DataFrame) -> DataFrame:
-    """Add the `topic` each validated message goes to and the one-line `value` to send there.
 
-    A reject is sent as `{"corrupted_event": ..., "error": ...}`. Its event is embedded as the
-    object it was, or as a string if it was not one, so that the envelope is always readable.
-    """
+def route_messages(validated: DataFrame) -> DataFrame:
+    """Add the `topic` each validated message goes to and the one-line `value` to send there."""
     valid = F.isnull("reason")
-    event = wire.single_line("payload")
-    after_opening_brace = F.substr(wire.json_object("error"), F.lit(2))
-    around_object = F.concat(F.lit('{"corrupted_event":'), event, F.lit(","), after_opening_brace)
-    around_text = wire.json_object(F.col("payload").alias("corrupted_event"), "error")
-    value = (
-        F.when(valid, event)
-        .when(F.col("reason") == MALFORMED, around_text)
-        .otherwise(around_object)
-    )
+    letter = wire.dead_letter("payload", "error", F.col("reason") != MALFORMED)
+    value = F.when(valid, wire.single_line("payload")).otherwise(letter)
     topic = F.when(valid, TELEMETRY_TOPIC).otherwise(DEAD_LETTER_TOPIC)
     return validated.withColumns({"topic": topic, "value": value})
 
 
 def profile_wire_format(messages: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level key arrived with each JSON type."""
-    fields = wire.parse_object("payload", "map<string, variant>")
+    fields = wire.parse_object("payload", "map<string, variant>", "seal")
     return (
         with_evaluated(messages, "fields", fields)
         .select("received_at", F.explode("fields").alias("field_name", "value"))
@@ -57,22 +54,41 @@ def profile_wire_format(messages: DataFrame) -> DataFrame:
 
 
 def validate_and_route_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topics: str | None = None,
+    keep_running: bool = False,
 ) -> DataFrame:
-    """Send each gateway message to the telemetry topic or, with its error, to the dead letters."""
-    messages = spread_over_cores(TELEMETRY_MESSAGES.read(spark, data_dir))
-    routed = route_messages(validate_messages(messages))
-    send_to_folder(routed, Warehouse(spark, out_dir).path("routed_messages"))
-    return routed.select("message_id", "topic", "reason", "missing_fields", "error")
+    """Send each gateway message to the telemetry topic or, with its error, to the dead letters.
+
+    `topics` is `kafka://host:port` or a folder, by default `topics` in `out_dir`. A later run sends
+    only the messages added since. Returns the verdicts on all messages so far.
+    """
+    feed = Feed(spark, "message_verdicts", data_dir, out_dir, keep_running)
+    outlet = open_topics(feed.warehouse, topics)
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        routed = route_messages(validate_messages(spread_over_cores(batch)))
+        writer = routed.select(*_VERDICT_COLUMNS, "value").write
+        stored = files.write_once(spark, feed.target_path, f"batch={batch_id}", writer.parquet)
+        records = spark.read.schema("topic string, value string").parquet(stored)
+        outlet.send(records, batch_name(batch, batch_id))
+
+    feed.run_batches(send, TELEMETRY_MESSAGES)
+    return files.read_or_empty(spark, feed.target_path, _VERDICT_SCHEMA).select(*_VERDICT_COLUMNS)
 
 
 def encode_telemetry_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topics: str | None = None
 ) -> DataFrame:
-    """Turn stored readings back into wire messages, to replay history onto the topic."""
-    encoded = encode_readings(RAW_TELEMETRY.read(spark, data_dir))
+    """Turn stored readings back into wire messages, to replay history onto the topic.
+
+    `topics` is as for `validate_and_route_messages`. Every run replays the whole history.
+    """
+    encoded = materialized(encode_readings(RAW_TELEMETRY.read(spark, data_dir)), "replay")
     records = encoded.select(F.lit(TELEMETRY_TOPIC), "payload").toDF("topic", "value")
-    send_to_folder(records, Warehouse(spark, out_dir).path("replayed_messages"))
+    open_topics(Warehouse(spark, out_dir), topics).send(records)
     return encoded
 
 

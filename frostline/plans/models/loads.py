@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.times import timestamp_literal
@@ -14,3 +14,12 @@ def split_by_load_time(readings: DataFrame, moment: datetime) -> tuple[DataFrame
     """The readings loaded before `moment`, and all others, those without a load time included."""
     loaded, boundary = F.col("ingested_at"), timestamp_literal(moment)
     return readings.where(loaded < boundary), readings.where((loaded >= boundary) | loaded.isNull())
+
+
+def seen_at(readings: DataFrame, as_of: datetime | None) -> tuple[DataFrame, Column]:
+    """The readings loaded by `as_of`, and that time; by default all, and the newest load's time."""
+    if as_of is not None:
+        now = timestamp_literal(as_of)
+        return readings.where(F.col("ingested_at") <= now), now
+    [(newest,)] = readings.agg(F.max("ingested_at").cast("string")).collect()
+    return readings, F.lit(newest).cast("timestamp_ntz")

@@ -44,20 +44,25 @@ def stage_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumn("environmental_risk", risk.risk_class())
 
 
+def _with_lane_status(readings: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each reading with its shelf life, and its status by each listing of its lane, if any."""
+    status = risk.container_status("time_to_spoilage_hours", "travel_time_hours")
+    return (
+        readings.join(routes.withColumnRenamed("market", "destination"), LANE, "left")
+        .withColumn("time_to_spoilage_hours", risk.shelf_life_hours())
+        .withColumn("container_status", status)
+    )
+
+
 def assess_spoilage(staged: DataFrame, routes: DataFrame, prices: DataFrame) -> DataFrame:
     """Each reading with its destination's price and route, its status and the premium at stake.
 
     A reading without a price or route is kept, and one with several appears once per combination.
     """
     destination_prices = prices.withColumn("destination", F.col("market"))
-    lanes = routes.withColumnRenamed("market", "destination")
     return (
         staged.join(destination_prices, ["commodity", "destination"], "left")
-        .join(lanes, LANE, "left")
-        .withColumn("time_to_spoilage_hours", risk.shelf_life_hours())
-        .withColumn(
-            "container_status", risk.container_status("time_to_spoilage_hours", "travel_time_hours")
-        )
+        .transform(_with_lane_status, routes)
         .select(
             *READING_COLUMNS,
             "environmental_risk",
@@ -75,16 +80,20 @@ def assess_spoilage(staged: DataFrame, routes: DataFrame, prices: DataFrame) ->
     )
 
 
+def longest_travel_times(routes: DataFrame) -> DataFrame:
+    """One row per lane, with the greatest `travel_time_hours` listed for it."""
+    return routes.groupBy("origin", F.col("market").alias("destination")).agg(
+        F.max("travel_time_hours").alias("travel_time_hours")
+    )
+
+
 def with_worst_case_status(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """Add shelf life, travel time and status without multiplying any reading.
 
     Where a lane is listed more than once, its longest travel time counts.
     """
-    lanes = routes.groupBy("origin", F.col("market").alias("destination")).agg(
-        F.max("travel_time_hours").alias("travel_time_hours")
-    )
     shelf_life = risk.shelf_life_hours()
-    return readings.join(lanes, LANE, "left").select(
+    return readings.join(longest_travel_times(routes), LANE, "left").select(
         *readings.columns,
         shelf_life.alias("time_to_spoilage_hours"),
         "travel_time_hours",
@@ -134,14 +143,14 @@ def deciding_readings(readings: DataFrame) -> DataFrame:
     return first_per_group(classed, alike, order).drop("shelf_life")
 
 
-def reroute_candidates(readings: DataFrame, routes: DataFrame, prices: DataFrame) -> DataFrame:
-    """Stage and assess readings, and give each that has another market to go to its best leg.
+def reroute_candidates(readings: DataFrame, routes: DataFrame) -> DataFrame:
+    """Assess readings, and give each that has another market to go to its best leg.
 
     The legs are ranked in the route table, so a reading is never multiplied by its origin's legs.
     """
     leg = F.expr("CASE best.market = destination WHEN false THEN best WHEN true THEN runner_up END")
     return (
-        assess_spoilage(stage_readings(readings), routes, prices)
+        _with_lane_status(readings, routes)
         .withColumn("urgent", F.col("container_status") == risk.AT_RISK)
         .join(_two_best_markets(routes), ["origin", "urgent"])
         .withColumns(
@@ -188,7 +197,7 @@ def recommend_reroutes(readings: DataFrame, routes: DataFrame, prices: DataFrame
 
     Distance, time, price and premium describe the alternative. Price plays no part in the choice.
     """
-    candidates = reroute_candidates(deciding_readings(readings), routes, prices)
+    candidates = reroute_candidates(deciding_readings(readings), routes)
     return advise(best_candidates(candidates), prices)
 
 

@@ -158,3 +158,25 @@ SELECT container_id, commodity, max(event_timestamp) AS last_telemetry_at,
 FROM raw_telemetry
 GROUP BY container_id, commodity
 """
+
+MODEL_COUNTS = f"""
+SELECT model_name, label, count(*) AS row_count, count(DISTINCT container_id) AS containers
+FROM (
+    SELECT 'environmental_risk' AS model_name, environmental_risk AS label, container_id
+    FROM ({ENVIRONMENTAL_RISK})
+    UNION ALL
+    SELECT 'spoilage_assessment', container_status, container_id FROM ({SPOILAGE_ASSESSMENT})
+    UNION ALL
+    SELECT 'reroute_recommendations', reroute_recommendation, container_id
+    FROM ({REROUTE_RECOMMENDATIONS})
+    UNION ALL
+    SELECT 'normalized_telemetry', NULL, container_id FROM ({NORMALIZED_TELEMETRY})
+    UNION ALL
+    SELECT 'spoilage_risk', container_health_status, container_id FROM ({SPOILAGE_RISK})
+    UNION ALL
+    SELECT 'arbitrage_margin', decision_action, container_id FROM ({ARBITRAGE_MARGIN})
+    UNION ALL
+    SELECT 'container_summary', NULL, container_id FROM ({CONTAINER_SUMMARY})
+)
+GROUP BY ALL
+"""

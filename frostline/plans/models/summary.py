@@ -5,12 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.plans.models.loads import DEFAULT_REFRESH_FROM, split_by_load_time
-from frostline.sources.incremental import DEFAULT_BUCKETS, MergedTable, bucket_of
+from frostline.functions.times import timestamp_literal
+from frostline.plans.models.loads import DEFAULT_REFRESH_FROM
+from frostline.sources.feeds import Feed
+from frostline.sources.incremental import LayeredTable
 from frostline.sources.tables import RAW_TELEMETRY
 from frostline.sources.warehouse import Warehouse, publish
 
 SUMMARY_KEYS = ("container_id", "commodity")
+SUMMARY_SCHEMA = (
+    "container_id string, commodity string, last_telemetry_at timestamp_ntz, avg_temp_c double, "
+    "avg_humidity_pct double"
+)
 
 
 def summarize_containers(readings: DataFrame) -> DataFrame:
@@ -29,16 +35,15 @@ class StoredSummary:
     _SCHEMA = (
         "container_id string, commodity string, last_telemetry_at timestamp_ntz, "
         "temp_sum double, temp_count bigint, humidity_sum double, humidity_count bigint, "
-        "first_batch bigint, last_batch bigint, bucket int"
+        "first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = MergedTable(spark, path, self._SCHEMA, "bucket")
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = LayeredTable(spark, path, self._SCHEMA, self._combine)
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
-        """Upsert a batch. Ids rise from batch to batch; one that was added before is skipped."""
-        batch = F.lit(batch_id).cast("long")
+        """Upsert a batch, unless it was added before."""
+        loaded_at = F.coalesce("ingested_at", timestamp_literal(datetime.max))
         changes = readings.select(
             *SUMMARY_KEYS,
             F.col("event_timestamp").alias("last_telemetry_at"),
@@ -46,25 +51,24 @@ class StoredSummary:
             F.isnotnull("temperature_c").cast("long").alias("temp_count"),
             F.col("humidity_pct").alias("humidity_sum"),
             F.isnotnull("humidity_pct").cast("long").alias("humidity_count"),
-            batch.alias("first_batch"),
-            batch.alias("last_batch"),
+            loaded_at.alias("first_loaded_at"),
+            loaded_at.alias("last_loaded_at"),
         )
-        self._table.merge(batch_id, changes, self._combine)
+        self._table.add(batch_id, changes)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*SUMMARY_KEYS)
-            .agg(
-                F.max("last_telemetry_at").alias("last_telemetry_at"),
-                *[F.sum(name).alias(name) for name in self._TOTALS],
-                F.min("first_batch").alias("first_batch"),
-                F.max("last_batch").alias("last_batch"),
-            )
-            .withColumn("bucket", bucket_of("container_id", buckets=self._buckets))
+        return rows.groupBy(*SUMMARY_KEYS).agg(
+            F.max("last_telemetry_at").alias("last_telemetry_at"),
+            *[F.sum(name).alias(name) for name in self._TOTALS],
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
         )
 
-    def read(self, changes_since: int | None = None) -> DataFrame:
-        """The summary; optionally with `change_type`, the effect of batches from that id on."""
+    def read(self, changes_since: datetime | None = None) -> DataFrame:
+        """The summary; optionally with `change_type`, the effect of the loads from that time on.
+
+        A reading without a load time counts as loaded last.
+        """
         columns = [
             *SUMMARY_KEYS,
             "last_telemetry_at",
@@ -72,9 +76,10 @@ class StoredSummary:
             F.try_divide("humidity_sum", "humidity_count").alias("avg_humidity_pct"),
         ]
         if changes_since is not None:
+            since = timestamp_literal(changes_since)
             columns.append(
-                F.when(F.col("first_batch") >= changes_since, "inserted")
-                .when(F.col("last_batch") >= changes_since, "updated")
+                F.when(F.col("first_loaded_at") >= since, "inserted")
+                .when(F.col("last_loaded_at") >= since, "updated")
                 .otherwise("unchanged")
                 .alias("change_type")
             )
@@ -94,12 +99,12 @@ def container_summary_refresh(
     out_dir: str | None = None,
     refresh_from: datetime = DEFAULT_REFRESH_FROM,
 ) -> DataFrame:
-    """Store the summary as of `refresh_from`, upsert what was loaded since, and show the effect.
+    """Upsert the raw table's new files into the stored summary, and show what has changed.
 
-    A rerun on the same `out_dir` is a retry and changes nothing.
+    `change_type` is the effect of the readings loaded from `refresh_from` on. A run on the same
+    `out_dir` reads no file twice, so one without new files changes nothing.
     """
-    summary = StoredSummary(spark, Warehouse(spark, out_dir).path("refreshed_container_summary"))
-    earlier, later = split_by_load_time(RAW_TELEMETRY.read(spark, data_dir), refresh_from)
-    summary.add(earlier, batch_id=0)
-    summary.add(later, batch_id=1)
-    return summary.read(changes_since=1)
+    feed = Feed(spark, "refreshed_container_summary", data_dir, out_dir)
+    summary = StoredSummary(spark, feed.target_path)
+    feed.run_batches(summary.add, RAW_TELEMETRY)
+    return summary.read(changes_since=refresh_from)

@@ -121,7 +121,7 @@ def alternative_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 def reroute_from_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend from each container's newest reading only, so old incidents raise no alerts."""
     readings, routes, prices = read_route_inputs(spark, data_dir)
-    candidates = route.reroute_candidates(latest_readings(readings), routes, prices)
+    candidates = route.reroute_candidates(latest_readings(readings), routes)
     return route.advise(route.best_candidates(candidates), prices, "event_timestamp")
 
 

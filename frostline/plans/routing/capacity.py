@@ -6,14 +6,17 @@ for it, and each market takes the most deserving bids that fit. Loads that were
 again, until none fits anywhere.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.times import date_of
+from frostline.functions.times import date_of, hours_between
 from frostline.operators.measures import total
 from frostline.operators.ranking import ascending, descending, first_per_group
 from frostline.operators.timeline import Timeline
 from frostline.plans.fleet.status import containers_at_risk
+from frostline.plans.models.loads import seen_at
 from frostline.plans.routing.alternatives import reachable_offers
 from frostline.sources.scratch import materialized
 from frostline.sources.tables import LANE, SHIPMENTS, TEXT_COLUMNS, read_route_inputs
@@ -33,17 +36,26 @@ def typical_load_kg(shipments: DataFrame) -> int:
     return round(mean or DEFAULT_LOAD_KG)
 
 
-def weigh_loads(at_risk: DataFrame, shipments: DataFrame, typical_kg: int) -> DataFrame:
-    """Each container with the weight of its last booking on that lane, or else the typical one."""
+def weigh_loads(
+    at_risk: DataFrame, shipments: DataFrame, typical_kg: int, now: Column
+) -> DataFrame:
+    """Each container with the weight of its last booking on that lane, or else the typical one.
+
+    `closed` says why a load can no longer be rerouted at `now`: `DELIVERED` if that booking has
+    arrived, `EXPIRED` if its shelf life has run out since its newest reading.
+    """
     trip = ["container_id", *LANE]
-    bookings = first_per_group(
-        shipments.where("load_kg > 0"), trip, descending("dispatched_at", "load_kg")
-    )
-    return at_risk.join(bookings.select(*trip, "load_kg"), trip, "left").select(
+    dispatched = shipments.where((F.col("dispatched_at") <= now) | F.isnull("dispatched_at"))
+    order = [*descending("dispatched_at"), F.desc_nulls_first("arrived_at"), F.desc("load_kg")]
+    bookings = first_per_group(dispatched, trip, order).select(*trip, "load_kg", "arrived_at")
+    weight = F.when(F.col("load_kg") > 0, F.col("load_kg"))
+    expired = hours_between("event_timestamp", now) > F.col("time_to_spoilage_hours")
+    return at_risk.join(bookings, trip, "left").select(
         *TEXT_COLUMNS,
         "time_to_spoilage_hours",
-        F.coalesce("load_kg", F.lit(typical_kg)).alias("load_kg"),
-        F.isnull("load_kg").alias("weight_estimated"),
+        F.coalesce(weight, F.lit(typical_kg)).alias("load_kg"),
+        weight.isNull().alias("weight_estimated"),
+        F.when(F.col("arrived_at") <= now, "DELIVERED").when(expired, "EXPIRED").alias("closed"),
     )
 
 
@@ -101,16 +113,19 @@ def plan_reroutes(
     routes: DataFrame,
     prices: DataFrame,
     shipments: DataFrame,
+    now: Column,
     days_of_intake: float = 1.0,
 ) -> DataFrame:
     """Each container at risk with its assigned market and revenue, or why it has none.
 
+    A load that is `DELIVERED` or `EXPIRED` by `now` takes no room and earns nothing.
     A market takes at most `days_of_intake` times its usual daily intake on top of its normal trade.
     One that never received a shipment counts as taking one typical load a day.
     """
     typical_kg = typical_load_kg(shipments)
-    loads = materialized(weigh_loads(at_risk, shipments, typical_kg), "loads")
-    paying = reachable_offers(loads, routes, prices).where("value_per_kg > 0")
+    loads = materialized(weigh_loads(at_risk, shipments, typical_kg, now), "loads")
+    under_way = loads.where("closed IS NULL")
+    paying = reachable_offers(under_way, routes, prices).where("value_per_kg > 0")
     best_listing = [*descending("value_per_kg"), *ascending("travel_time_hours")]
     capacity = F.floor(F.coalesce("intake_kg", F.lit(typical_kg)) * days_of_intake)
     offers = materialized(
@@ -127,7 +142,8 @@ def plan_reroutes(
         "offers",
     )
     status = (
-        F.when(F.isnotnull("market"), "ASSIGNED")
+        F.when(F.isnotnull("closed"), F.col("closed"))
+        .when(F.isnotnull("market"), "ASSIGNED")
         .when(F.isnotnull("count"), "MARKETS_FULL")
         .otherwise("NO_MARKET_IN_REACH")
     )
@@ -135,7 +151,7 @@ def plan_reroutes(
         loads.join(offers.groupBy("container_id").count(), "container_id", "left")
         .join(allocate(offers).drop("load_kg"), "container_id", "left")
         .select(
-            *loads.columns,
+            *loads.drop("closed").columns,
             status.alias("plan_status"),
             F.col("market").alias("assigned_market"),
             "travel_time_hours",
@@ -147,9 +163,13 @@ def plan_reroutes(
 
 
 def capacity_limited_reroute_plan(
-    spark: SparkSession, data_dir: str, days_of_intake: float = 1.0
+    spark: SparkSession, data_dir: str, days_of_intake: float = 1.0, as_of: datetime | None = None
 ) -> DataFrame:
-    """Share the loads at risk among reachable markets for a high revenue, flooding none."""
+    """Share the loads at risk among reachable markets for a high revenue, flooding none.
+
+    The plan is made at `as_of`, by default the time of the newest load.
+    """
     readings, routes, prices = read_route_inputs(spark, data_dir)
+    readings, now = seen_at(readings, as_of)
     at_risk, shipments = containers_at_risk(readings, routes), SHIPMENTS.read(spark, data_dir)
-    return plan_reroutes(at_risk, routes, prices, shipments, days_of_intake)
+    return plan_reroutes(at_risk, routes, prices, shipments, now, days_of_intake)

@@ -1,6 +1,6 @@
 """The shipment jobs in DuckDB SQL, pairing every shipment with each of its readings."""
 
-from frostline.plans.models.sql import HEALTH, IS_HIGH, WORST_HEALTH
+from frostline.plans.models.sql import HEALTH, IS_HIGH, SHELF_LIFE, WORST_HEALTH
 
 # For a shipment `s` and a reading `t`.
 DURING_THE_TRIP = "t.event_timestamp BETWEEN s.dispatched_at AND coalesce(s.arrived_at, 'infinity')"
@@ -99,3 +99,46 @@ FROM (
     FROM (FROM shipments s ANTI JOIN raw_telemetry t ON {ON_THE_WAY}) s
 )
 """
+
+REPAIRED_IDS = f"""
+WITH unnamed AS (
+    SELECT s.* FROM shipments s JOIN ({UNMONITORED_SHIPMENTS}) USING (shipment_id)
+    WHERE likely_cause = 'factory_id'
+), examined AS (
+    SELECT *, container_id = 'LOGGER-0000000' AS from_factory,
+        (SELECT list(DISTINCT upper(trim(s.container_id, ' '))) FROM unnamed s
+            WHERE t.container_id = 'LOGGER-0000000' AND t.commodity = s.commodity
+                AND t.origin = s.origin AND t.destination = s.destination
+                AND {DURING_THE_TRIP}) AS candidates
+    FROM raw_telemetry t
+)
+SELECT * EXCLUDE (from_factory, candidates),
+    if(len(candidates) = 1, candidates[1], upper(trim(container_id, ' '))) AS repaired_id,
+    CASE WHEN len(candidates) = 1 THEN 'attributed' WHEN len(candidates) > 1 THEN 'ambiguous'
+        WHEN from_factory THEN 'unmatched' WHEN repaired_id <> container_id THEN 'respelt'
+        ELSE 'unchanged' END AS repair
+FROM examined
+"""
+
+CARGO_BY_STATUS = f"""
+WITH newest AS (
+    SELECT snapshot_at, s.destination, load_kg, t.event_timestamp, {SHELF_LIFE} AS shelf_life,
+        (SELECT max(travel_time_hours) FROM route_distances r
+            WHERE r.origin = s.origin AND r.market = s.destination)
+            - (epoch_us(t.event_timestamp) - epoch_us(dispatched_at)) / 3.6e9 AS hours_left
+    FROM generate_series(TIMESTAMP '2025-03-02', TIMESTAMP '2025-03-29', INTERVAL 1 DAY)
+        AS days(snapshot_at)
+    JOIN shipments s
+        ON dispatched_at <= snapshot_at AND snapshot_at < coalesce(arrived_at, 'infinity')
+    LEFT JOIN raw_telemetry t ON t.container_id = s.container_id
+        AND t.event_timestamp BETWEEN dispatched_at AND snapshot_at AND ingested_at <= snapshot_at
+    QUALIFY row_number() OVER (
+        PARTITION BY shipment_id, snapshot_at ORDER BY t.event_timestamp DESC, shelf_life) = 1
+)
+SELECT snapshot_at, destination,
+    CASE WHEN event_timestamp IS NULL THEN 'UNOBSERVED' WHEN hours_left >= shelf_life THEN 'AT RISK'
+        WHEN shelf_life <= 16 THEN 'WARNING' ELSE 'SAFE' END AS load_status,
+    count(*) AS shipment_count, sum(load_kg)::BIGINT AS load_kg
+FROM newest
+GROUP BY 1, 2, 3
+"""

@@ -1,11 +1,15 @@
-"""Looking at and marking paths on whichever file system Spark is configured for."""
+"""Looking at, marking and publishing paths on whichever file system Spark is configured for."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.sources.tables import literal_table
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -13,31 +17,73 @@ def hadoop_path(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob pattern matches."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that a glob pattern matches."""
-    file_system, location = hadoop_path(spark, pattern)
+    file_system, location = _resolve(spark, pattern)
     return [match.getPath().getName() for match in file_system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its fully qualified name."""
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at `path`, or no rows if nothing was written there yet."""
-    if not exists(spark, path):
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder whose path starts with `prefix`, removed with its content after the block."""
+    path = f"{prefix}-{uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+@contextmanager
+def staging(spark: SparkSession, table_path: str) -> Iterator[str]:
+    """An unused path in a table's folder that its readers skip, for the length of the block."""
+    with own_folder(spark, f"{table_path}/_staging") as folder:
+        yield f"{folder}/rows"
+
+
+def write_once(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
+    """Make the folder `parent/name` appear whole, filled by `write`, unless it exists."""
+    target = f"{parent}/{name}"
+    if not exists(spark, target):
+        with staging(spark, parent) as staged:
+            write(staged)
+            rename(spark, staged, target)
+    return target
+
+
+def read_or_empty(spark: SparkSession, pattern: str, schema: str, **options: str) -> DataFrame:
+    """The Parquet tables that a path or glob pattern matches, or no rows if there are none."""
+    if not count_matches(spark, pattern):
         return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).options(**options).parquet(pattern)

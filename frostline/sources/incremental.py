@@ -4,31 +4,66 @@ Work per batch follows the partitions it touches, not the length of the table's
 has one writer at a time.
 """
 
+import operator
 from collections.abc import Callable, Collection
+from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.times import filing_date
 from frostline.sources import files
 from frostline.sources.scratch import cached
 from frostline.sources.tables import literal_table
 from frostline.sources.warehouse import overwriting
 
-DEFAULT_BUCKETS = 16
+# A filter on times has at most this many ranges; beyond it, neighbouring ones are joined.
+MAX_TIME_RANGES = 32
+# How many layers of a `LayeredTable` are compacted into one.
+LAYER_FANOUT = 4
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_ready-"
 
 
-def bucket_of(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+def bucket_of(*keys: str, buckets: int) -> Column:
     """A partition number for tables without a date. `buckets` is fixed for the table's life."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def touched_partitions(rows: DataFrame, partition: Column | str) -> list:
-    """The dates or bucket numbers in `rows`: a list bounded by the calendar or the bucket count."""
+    """The bucket numbers or the `filing_date`s in `rows`. There are only so many of either."""
     return [value for (value,) in rows.select(partition).distinct().collect()]
 
 
+def partition_pattern(column: str, values: Collection) -> str:
+    """A glob pattern for the folders of the given values of a partition column."""
+    return f"{column}={{{','.join(_NULL_PARTITION if v is None else str(v) for v in values)}}}"
+
+
+class TouchedTimes(NamedTuple):
+    """Where to look for rows with certain times: the folders, and a filter that scans can use."""
+
+    dates: list[date | None]
+    within: Column
+
+
+def touched_times(times: DataFrame, column: str) -> TouchedTimes:
+    """The filing dates of the times in `column`, and the range of those on each date."""
+    ends = [aggregate(column).cast("string") for aggregate in (F.min, F.max)]
+    days = times.groupBy(filing_date(column)).agg(*ends).collect()
+    dated = sorted(day for day in days if day[0] is not None)
+    step = len(dated) // MAX_TIME_RANGES + 1
+    ranges = [
+        F.expr(f"`{column}` BETWEEN TIMESTAMP_NTZ '{run[0][1]}' AND TIMESTAMP_NTZ '{run[-1][2]}'")
+        for run in (dated[start : start + step] for start in range(0, len(dated), step))
+    ]
+    undated = F.isnull(column) if len(dated) < len(days) else F.lit(False)
+    return TouchedTimes([day[0] for day in days], reduce(operator.or_, ranges, undated))
+
+
 class PartitionedTable:
     """A table with one folder per value of `partition`, which is the last column of `schema`."""
 
@@ -42,11 +77,8 @@ class PartitionedTable:
         """The whole table, or the given partitions without listing the files of the others."""
         if partitions is None:
             return files.read_or_empty(self.spark, self.path, self.schema)
-        names = ",".join(_NULL_PARTITION if value is None else str(value) for value in partitions)
-        pattern = f"{self.path}/{self.partition}={{{names}}}"
-        if not files.matching_names(self.spark, pattern):
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
+        pattern = f"{self.path}/{partition_pattern(self.partition, partitions)}"
+        return files.read_or_empty(self.spark, pattern, self.schema, basePath=self.path)
 
 
 class AppendedTable(PartitionedTable):
@@ -121,3 +153,52 @@ class MergedTable(PartitionedTable):
     def _apply(self, batch_id: int | str, rows: DataFrame) -> None:
         overwriting(rows, self.partition, only_touched=True).parquet(self.path)
         files.touch(self.spark, f"{self._applied}/{batch_id}")
+
+
+class LayeredTable:
+    """A table with one row per key, for keys that any batch may touch, such as container ids.
+
+    Rewriting partitions would rewrite all of such a table for every batch. Instead each batch adds
+    a layer of its own rows, and reading combines the layers. They are compacted as the digits of a
+    counter carry: every `LAYER_FANOUT` layers of one level become one of the next. So after n
+    batches there are about log(n) layers, and a row has been rewritten about log(n) times.
+
+    `combine` reduces any rows of the table to one per key. The number of finished batches alone
+    says which layers are live. A batch writes only into a slot that is not, and then counts itself.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._combine = combine
+        self._applied = f"{path}/_batches/applied"
+
+    def add(self, batch_id: int | str, changes: DataFrame) -> None:
+        """Upsert `changes`, which have the table's columns, unless the batch was added before."""
+        if files.exists(self.spark, f"{self._applied}/{batch_id}"):
+            return
+        slots = self._live_slots()
+        level = next(level for level, used in enumerate(slots) if used < LAYER_FANOUT - 1)
+        rows = changes.unionByName(self._layers(slots[:level])) if level else changes
+        overwriting(self._combine(rows)).parquet(f"{self.path}/layer-{level}-{slots[level]}")
+        files.touch(self.spark, f"{self._applied}/{batch_id}")
+
+    def read(self) -> DataFrame:
+        """One row per key, as of the last finished batch."""
+        slots = self._live_slots()
+        return self._combine(self._layers(slots)) if sum(slots) > 1 else self._layers(slots)
+
+    def _live_slots(self) -> list[int]:
+        """The digits of the number of finished batches, the lowest first, and a zero."""
+        remaining, digits = files.count_matches(self.spark, f"{self._applied}/*"), []
+        while remaining:
+            remaining, digit = divmod(remaining, LAYER_FANOUT)
+            digits.append(digit)
+        return [*digits, 0]
+
+    def _layers(self, slots: list[int]) -> DataFrame:
+        names = ",".join(f"{level}-{n}" for level, used in enumerate(slots) for n in range(used))
+        return files.read_or_empty(self.spark, f"{self.path}/layer-{{{names}}}", self.schema)

@@ -3,11 +3,12 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.sources.files import hadoop_path
+from frostline.sources.files import own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,6 +16,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # Computes a DataFrame once and returns one that reads the stored rows.
 Store = Callable[[DataFrame], DataFrame]
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`.
@@ -32,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -65,12 +68,22 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
 
     They lie in a new folder, which is removed when the block ends.
     """
-    folder = new_scratch_path(spark, label)
-    try:
+    with own_folder(spark, f"{shared_folder(spark)}/{label}") as folder:
         yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
-    finally:
-        file_system, location = hadoop_path(spark, folder)
-        file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, after a `with` block, whatever any operator has `materialized` within it.
+
+    A stream wraps each batch in this, or it would leave new tables behind for as long as it runs.
+    """
+    with own_folder(spark, f"{shared_folder(spark)}/batch") as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

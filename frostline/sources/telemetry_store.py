@@ -1,32 +1,38 @@
 """The raw table of readings and the dead-letter table beside it."""
 
 import hashlib
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from frostline.functions import wire
 from frostline.functions.columns import present
-from frostline.functions.times import timestamp_literal, utc_now
+from frostline.functions.times import filing_date, timestamp_literal, utc_now
 from frostline.sources import files
-from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS
-from frostline.sources.warehouse import Warehouse, overwriting
+from frostline.sources.catalog import Namespace
+from frostline.sources.feeds import follow
+from frostline.sources.incremental import partition_pattern
+from frostline.sources.tables import MESSAGE_SCHEMA, RAW_TELEMETRY, READING_COLUMNS
+from frostline.sources.warehouse import Warehouse
 
-DEAD_LETTER_SCHEMA = (
-    "message_id bigint, received_at timestamp_ntz, reason string, corrupted_event string, "
-    "error string"
-)
-_HISTORY_LOAD = "history"
+DEAD_LETTER_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, corrupted_event string, error string"
+_TRACED_SCHEMA = f"message_id bigint, {RAW_TELEMETRY.schema}"
 
 
 class TelemetryStore:
     """Two append-only catalog tables, `raw_telemetry` and `dead_letters`, created if absent.
 
-    Every load has its own folder in each table. Writing a load again replaces that folder and no
-    other, which makes retries harmless. The raw table declares the nine columns that the models
-    read; its files also record the message each reading came from.
+    Every load has its own folder in each table, in the raw table with a subfolder per event date.
+    A load is written out of sight and then renamed into place, and is never written again. So a
+    reader, or a stream that follows a table, sees it whole and once. Both tables must be on one
+    file system, whose renames are atomic.
+
+    The raw table declares the nine columns that the models read; its files also record the message
+    each reading came from. A dead letter's `payload` is what the dead-letter topic would carry, so
+    either table can serve as an input table.
     """
 
     def __init__(
@@ -40,13 +46,11 @@ class TelemetryStore:
         self.raw_path = raw_path
         self.dead_letter_path = dead_letter_path
         namespace = namespace or f"cold_chain_{hashlib.sha256(raw_path.encode()).hexdigest()[:12]}"
-        self.raw_table = f"{namespace}.raw_telemetry"
-        self.dead_letter_table = f"{namespace}.dead_letters"
-
-        home = files.make_folder(spark, f"{raw_path}/_namespace")
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [namespace, home])
-        self._create_table(self.raw_table, raw_path, RAW_TELEMETRY.schema)
-        self._create_table(self.dead_letter_table, dead_letter_path, DEAD_LETTER_SCHEMA)
+        self.namespace = Namespace(spark, namespace, f"{raw_path}/_namespace")
+        self.raw_table = self.namespace.add_table("raw_telemetry", raw_path, RAW_TELEMETRY.schema)
+        self.dead_letter_table = self.namespace.add_table(
+            "dead_letters", dead_letter_path, DEAD_LETTER_SCHEMA
+        )
 
     @classmethod
     def inside(cls, warehouse: Warehouse, namespace: str | None = None) -> "TelemetryStore":
@@ -54,41 +58,42 @@ class TelemetryStore:
         paths = warehouse.path("raw_telemetry"), warehouse.path("dead_letters")
         return cls(warehouse.spark, *paths, namespace)
 
-    def _create_table(self, table: str, path: str, schema: str) -> None:
-        location = files.make_folder(self.spark, path)
-        if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(
-                table, location, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true"
-            )
-            return
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table])
-        registered = details.where("col_name = 'Location'").first()["data_type"]
-        if registered != location:
-            raise ValueError(f"{table} already exists at {registered}, not at {location}")
-
-    def readings(self) -> DataFrame:
-        """The raw table."""
-        return self.spark.table(self.raw_table)
+    def readings(self, dates: Collection[date | None] | None = None, loads: str = "*") -> DataFrame:
+        """The raw table, or only some filing dates of the loads whose id matches a pattern."""
+        if dates is None and loads == "*":
+            return self._read(self.raw_path, RAW_TELEMETRY.schema)
+        folders = "*=*" if dates is None else partition_pattern("event_date", dates)
+        return self._read(f"{self.raw_path}/load_id={loads}/{folders}", RAW_TELEMETRY.schema)
 
     def dead_letters(self) -> DataFrame:
         """The messages that were not loaded, with the reason."""
-        return self.spark.table(self.dead_letter_table)
+        return self._read(self.dead_letter_path, DEAD_LETTER_SCHEMA)
 
     def loaded_messages(self) -> DataFrame:
         """The readings that were loaded from the telemetry topic, with their `message_id`."""
-        reader = self.spark.read.schema(f"message_id bigint, {RAW_TELEMETRY.schema}")
-        return reader.parquet(self.raw_path, recursiveFileLookup=True).where(present("message_id"))
+        return self._read(self.raw_path, _TRACED_SCHEMA).where(present("message_id"))
+
+    def _read(self, pattern: str, schema: str) -> DataFrame:
+        return files.read_or_empty(self.spark, pattern, schema, recursiveFileLookup="true")
+
+    def follow_readings(self) -> DataFrame:
+        """The raw table as a stream."""
+        return follow(self.spark, self.raw_path, RAW_TELEMETRY.schema)
+
+    def follow_dead_letters(self) -> DataFrame:
+        """The dead letters as a stream."""
+        return follow(self.spark, self.dead_letter_path, DEAD_LETTER_SCHEMA)
 
     def has_loads(self) -> bool:
         """Whether anything was ever written to the raw table."""
-        return bool(files.matching_names(self.spark, f"{self.raw_path}/load_id=*"))
+        return files.count_matches(self.spark, f"{self.raw_path}/load_id=*") > 0
 
-    def import_history(self, readings: DataFrame) -> None:
-        """Start the raw table as a copy of existing readings; does nothing the second time."""
-        marker = f"{self.raw_path}/_{_HISTORY_LOAD}_imported"
-        if not files.exists(self.spark, marker):
-            self._write(readings, self.raw_table, self.raw_path, _HISTORY_LOAD)
-            files.touch(self.spark, marker)
+    def import_history(self, readings: DataFrame, load_id: str) -> None:
+        """Add readings that have their `ingested_at` already, unless that load exists."""
+        dated = readings.withColumn("event_date", filing_date("event_timestamp"))
+        writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
+        files.write_once(self.spark, self.raw_path, f"load_id={load_id}", writer.parquet)
+        self.spark.catalog.refreshTable(self.raw_table)
 
     def append_readings(
         self, readings: DataFrame, load_id: str | None = None, ingested_at: datetime | None = None
@@ -97,14 +102,48 @@ class TelemetryStore:
         stamp = utc_now() if ingested_at is None else timestamp_literal(ingested_at)
         lineage = ["message_id"] if "message_id" in readings.columns else []
         stamped = readings.select(*READING_COLUMNS, stamp.alias("ingested_at"), *lineage)
-        self._write(stamped, self.raw_table, self.raw_path, load_id)
-
-    def append_dead_letters(self, rejected: DataFrame, load_id: str | None = None) -> None:
-        """Add rejected messages with their `reason` and `error`; payloads are kept verbatim."""
-        event = F.col("payload").alias("corrupted_event")
-        letters = rejected.select("message_id", "received_at", "reason", event, "error")
-        self._write(letters, self.dead_letter_table, self.dead_letter_path, load_id)
-
-    def _write(self, rows: DataFrame, table: str, path: str, load_id: str | None) -> None:
-        overwriting(rows).parquet(f"{path}/load_id={load_id or f'run-{uuid4().hex}'}")
-        self.spark.catalog.refreshTable(table)
+        self.import_history(stamped, load_id or _new_load_id())
+
+    def append_messages(self, decoded: DataFrame, load_id: str | None = None) -> None:
+        """Add each decoded message to the raw table or, if it has a `reason`, to the dead letters.
+
+        One job writes both parts. If the load exists in one table only, because an attempt failed
+        between the two renames, the other part is added.
+        """
+        folder = f"load_id={load_id or _new_load_id()}"
+        tables = {"false": self.raw_path, "true": self.dead_letter_path}
+        targets = {rejected: f"{path}/{folder}" for rejected, path in tables.items()}
+        due = {key: path for key, path in targets.items() if not files.exists(self.spark, path)}
+        if not due:
+            return
+        with files.staging(self.spark, self.raw_path) as staged:
+            decoded.select(*_stored_columns()).write.parquet(
+                staged, partitionBy=["rejected", "event_date"]
+            )
+            for rejected, path in due.items():
+                part = files.make_folder(self.spark, f"{staged}/rejected={rejected}")
+                files.rename(self.spark, part, path)
+        for table in (self.raw_table, self.dead_letter_table):
+            self.spark.catalog.refreshTable(table)
+
+
+def _new_load_id() -> str:
+    return f"run-{uuid4().hex}"
+
+
+def _stored_columns() -> list[Column]:
+    """The columns of both tables. Those of the other table are null, which takes no space."""
+    rejected = F.isnotnull("reason")
+    reading = {**{name: F.col(name) for name in READING_COLUMNS}, "ingested_at": utc_now()}
+    letter = {
+        "received_at": F.col("received_at"),
+        "payload": wire.dead_letter("payload", "error", F.col("reason") != wire.MALFORMED),
+        "corrupted_event": F.col("payload"),
+    }
+    return [
+        *map(F.col, ["message_id", "reason", "error"]),
+        *(F.when(~rejected, value).alias(name) for name, value in reading.items()),
+        *(F.when(rejected, value).alias(name) for name, value in letter.items()),
+        rejected.alias("rejected"),
+        F.when(~rejected, filing_date("event_timestamp")).alias("event_date"),
+    ]

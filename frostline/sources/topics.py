@@ -1,17 +1,25 @@
 """Message topics, on a Kafka cluster or as folders of files with one message per line.
 
-The Kafka functions need Spark's `spark-sql-kafka-0-10` package on the class path.
+Both kinds `send` rows of (`topic`, `value`), and `subscribe` gives a stream of (`message_id`,
+`received_at`, `payload`). Kafka needs Spark's `spark-sql-kafka-0-10` package on the class path.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.times import from_micros
+from frostline.sources import files
+from frostline.sources.feeds import file_stream
+from frostline.sources.tables import literal_table
+from frostline.sources.warehouse import Warehouse
 
 # The topics for valid events and for rejected ones.
 TELEMETRY_TOPIC = "iot_telemetry"
 DEAD_LETTER_TOPIC = "iot_telemetry_dlq"
 
+KAFKA_PREFIX = "kafka://"
 _OFFSET_BITS = 48
 
 
@@ -21,31 +29,83 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     The id packs partition and offset, so a record that is read again gets the same one.
     """
     partition = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS)
-    return records.select(
-        (partition + F.col("offset")).alias("message_id"),
-        from_micros(F.unix_micros("timestamp")).alias("received_at"),
+    return records.select(*_message(partition + F.col("offset"), "timestamp"))
+
+
+def _message(message_id: Column, time: str) -> list[Column]:
+    return [
+        message_id.alias("message_id"),
+        from_micros(F.unix_micros(time)).alias("received_at"),
         F.col("value").cast("string").alias("payload"),
-    )
+    ]
 
 
-def subscribe(
-    spark: SparkSession, servers: str, topic: str = TELEMETRY_TOPIC, **options: str
-) -> DataFrame:
-    """A stream of the topic's messages. A stream without recorded progress starts at the newest."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
-    return messages_from_kafka(spark.readStream.load(format="kafka", **{**settings, **options}))
+class KafkaTopics:
+    """The topics of a Kafka cluster. What is sent again after a failure may arrive twice."""
 
+    def __init__(self, spark: SparkSession, servers: str):
+        self._spark = spark
+        self._connection = {"kafka.bootstrap.servers": servers}
 
-def send_to_kafka(records: DataFrame, servers: str) -> None:
-    """Send each `value`, without a key, to the Kafka topic named in `topic`."""
-    writer = records.select("topic", "value").write.format("kafka")
-    writer.option("kafka.bootstrap.servers", servers).save()
+    def send(self, records: DataFrame, delivery: str | None = None) -> None:
+        """Send each value, without a key, to its topic."""
+        records.select("topic", "value").write.save(format="kafka", **self._connection)
 
+    def subscribe(self, topic: str, progress_path: str, from_start: bool = False) -> DataFrame:
+        """The topic's messages. A stream without recorded progress starts at the end or start."""
+        start = {"subscribe": topic, "startingOffsets": "earliest" if from_start else "latest"}
+        records = self._spark.readStream.load(format="kafka", **self._connection, **start)
+        return messages_from_kafka(records)
 
-def send_to_folder(records: DataFrame, folder: str) -> None:
-    """Write each `value` as a UTF-8 line under `topic=<name>`, in place of the folder's content.
 
-    All topics are written by one job, so a message is never in two of them or in none.
-    """
-    writer = records.select("topic", "value").write.mode("overwrite").partitionBy("topic")
-    writer.option("partitionOverwriteMode", "static").text(folder)
+class FileTopics:
+    """Topics kept as `delivery=<name>/topic=<name>` folders of UTF-8 text files."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def send(self, records: DataFrame, delivery: str | None = None) -> None:
+        """Add each value, which must be one line, to its topic.
+
+        All topics receive their share at once, and a `delivery` that was made before is skipped.
+        """
+        writer = records.select("topic", "value").write.partitionBy("topic")
+        name = f"delivery={delivery or uuid4().hex}"
+        files.write_once(self._spark, self._folder, name, writer.text)
+
+    def subscribe(self, topic: str, progress_path: str, from_start: bool = False) -> DataFrame:
+        """The topic's messages. A stream without recorded progress starts at the end or start.
+
+        Files have no offsets, so the deliveries to pass over are noted with the progress, and a
+        message's id is a hash of its file and text.
+        """
+
+        def note_start(path: str) -> None:
+            names = [] if from_start else files.matching_names(self._spark, deliveries)
+            literal_table(self._spark, zip(names), "delivery string").coalesce(1).write.text(path)
+
+        deliveries = f"{self._folder}/delivery=*"
+        noted = files.write_once(self._spark, progress_path, "passed_over", note_start)
+        passed_over = self._spark.read.text(noted).toDF("delivery")
+        file = F.col("_metadata.file_path")
+        messages = (
+            file_stream(self._spark)
+            .text(f"{deliveries}/topic={topic}")
+            .select(
+                *_message(F.xxhash64(file, "value"), "_metadata.file_modification_time"),
+                F.split_part(file, F.lit("/"), F.lit(-3)).alias("delivery"),
+            )
+        )
+        return messages.join(passed_over, "delivery", "anti").drop("delivery")
+
+
+Topics = KafkaTopics | FileTopics
+
+
+def open_topics(warehouse: Warehouse, address: str | None = None) -> Topics:
+    """The topics at `kafka://host:port` or in a folder, by default the warehouse's `topics`."""
+    address = str(address or warehouse.path("topics"))
+    if address.startswith(KAFKA_PREFIX):
+        return KafkaTopics(warehouse.spark, address.removeprefix(KAFKA_PREFIX))
+    return FileTopics(warehouse.spark, address)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from frostline.sources import files
 from frostline.sources.scratch import new_scratch_path
 
 
@@ -38,8 +39,15 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def progress_path(self, name: str) -> str:
-        """Where the stream that feeds the table of that name records how far it got."""
-        return f"{self.root}/progress/{name}"
+        """Where the stream that feeds the table of that name records how far it got.
+
+        Raises `ValueError` if only the table exists. A stream without its progress would reuse
+        batch ids, which the table would skip as already applied.
+        """
+        path = f"{self.root}/progress/{name}"
+        if files.exists(self.spark, self.path(name)) and not files.exists(self.spark, path):
+            raise ValueError(f"{self.path(name)} cannot be continued without {path}")
+        return path
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write `rows` in place of the table's earlier content, and return the stored table."""

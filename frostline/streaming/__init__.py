@@ -1,9 +1,10 @@
 """Structured Streaming jobs that keep tables current and resume exactly where they stopped.
 
 Readings arrive days late and none may be dropped, so no watermark can ever close a window. State
-that would therefore grow with the history is kept in the output table itself, and each batch reads
-and rewrites only the partitions it touches.
+that would therefore grow with the history is kept in the output table itself, and the work for a
+batch follows the batch.
 
-The tables and writers here take any streaming DataFrame and run under any trigger. The jobs take
-`(spark, data_dir)`, catch up with the input tables and return the stored result.
+The tables and writers here take any streaming DataFrame and run under any trigger. The jobs follow
+their input in place. They catch up and return the stored result, or with `keep_running` go on until
+they are stopped.
 """

@@ -9,10 +9,10 @@ from frostline.functions.times import HOUR, MINUTE, micros_between
 from frostline.operators.ranking import descending, first_per_group
 from frostline.plans.models import route
 from frostline.plans.models.summary import StoredSummary
-from frostline.sources.incremental import DEFAULT_BUCKETS, MergedTable, bucket_of
+from frostline.sources.feeds import Feed
+from frostline.sources.incremental import LayeredTable
 from frostline.sources.tables import MARKET_PRICES, RAW_TELEMETRY, ROUTE_DISTANCES
 from frostline.sources.warehouse import publish
-from frostline.streaming.feeds import Feed
 
 
 class StoredRecommendations:
@@ -25,25 +25,18 @@ class StoredRecommendations:
         "container_id string, commodity string, origin string, current_destination string, "
         "alternative_market string, temperature_c double, humidity_pct double, "
         "container_status string, distance_km double, travel_time_hours double, "
-        "event_timestamp timestamp_ntz, bucket int"
+        "event_timestamp timestamp_ntz"
     )
 
-    def __init__(
-        self, path: str, routes: DataFrame, prices: DataFrame, buckets: int = DEFAULT_BUCKETS
-    ):
-        self._table = MergedTable(routes.sparkSession, path, self._SCHEMA, "bucket")
+    def __init__(self, path: str, routes: DataFrame, prices: DataFrame):
+        self._table = LayeredTable(routes.sparkSession, path, self._SCHEMA, route.best_candidates)
         self._routes = routes
         self._prices = prices
-        self._bucket = bucket_of("container_id", buckets=buckets)
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Upsert the containers of a batch."""
         deciding = route.deciding_readings(readings)
-        candidates = route.reroute_candidates(deciding, self._routes, self._prices)
-        self._table.merge(batch_id, candidates, self._combine)
-
-    def _combine(self, candidates: DataFrame) -> DataFrame:
-        return route.best_candidates(candidates).withColumn("bucket", self._bucket)
+        self._table.add(batch_id, route.reroute_candidates(deciding, self._routes))
 
     def read(self) -> DataFrame:
         """The current recommendations."""
@@ -53,11 +46,10 @@ class StoredRecommendations:
 class LastHeard:
     """When each container's readings were last loaded, and whether any of those was high."""
 
-    _SCHEMA = "container_id string, last_heard_at timestamp_ntz, last_was_high boolean, bucket int"
+    _SCHEMA = "container_id string, last_heard_at timestamp_ntz, last_was_high boolean"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = MergedTable(spark, path, self._SCHEMA, "bucket")
-        self._bucket = bucket_of("container_id", buckets=buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = LayeredTable(spark, path, self._SCHEMA, self._latest)
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Upsert the containers of a batch."""
@@ -66,11 +58,12 @@ class LastHeard:
             F.col("ingested_at").alias("last_heard_at"),
             risk.is_high().alias("last_was_high"),
         )
-        self._table.merge(batch_id, heard, self._combine)
+        self._table.add(batch_id, heard)
 
-    def _combine(self, heard: DataFrame) -> DataFrame:
+    @staticmethod
+    def _latest(heard: DataFrame) -> DataFrame:
         order = descending("last_heard_at", "last_was_high")
-        return first_per_group(heard, ["container_id"], order).withColumn("bucket", self._bucket)
+        return first_per_group(heard, ["container_id"], order)
 
     def silent(self, longer_than: int = 2 * HOUR) -> DataFrame:
         """The containers not heard from lately, counted back from the newest load of any."""
@@ -85,31 +78,31 @@ class LastHeard:
 
 
 def stream_container_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Keep the dashboard's container summary current as readings arrive, across restarts."""
-    feed = Feed(spark, "live_container_summary", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "live_container_summary", data_dir, out_dir, keep_running)
     summary = StoredSummary(spark, feed.target_path)
     feed.run_batches(summary.add, RAW_TELEMETRY)
     return publish("live_container_summary", summary.read())
 
 
 def stream_reroute_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Keep the recommendations current as readings arrive, without rescoring the history."""
     routes, prices = ROUTE_DISTANCES.read(spark, data_dir), MARKET_PRICES.read(spark, data_dir)
-    feed = Feed(spark, "live_recommendations", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "live_recommendations", data_dir, out_dir, keep_running)
     recommendations = StoredRecommendations(feed.target_path, routes, prices)
     feed.run_batches(recommendations.add, RAW_TELEMETRY)
     return publish("live_recommendations", recommendations.read())
 
 
 def stream_silent_containers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Track when each container was last heard from, and list those that have gone quiet."""
-    feed = Feed(spark, "last_heard", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "last_heard", data_dir, out_dir, keep_running)
     last_heard = LastHeard(spark, feed.target_path)
     feed.run_batches(last_heard.add, RAW_TELEMETRY)
     return last_heard.silent()

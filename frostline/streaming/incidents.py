@@ -8,16 +8,16 @@ from frostline.functions.columns import present
 from frostline.functions.times import (
     DAY,
     HOUR,
-    date_of,
+    filing_date,
     floor_to,
     from_micros,
     micros_between,
     to_micros,
 )
+from frostline.sources.feeds import Feed
 from frostline.sources.incremental import MergedTable, touched_partitions
 from frostline.sources.scratch import cached
 from frostline.sources.tables import RAW_TELEMETRY
-from frostline.streaming.feeds import Feed
 
 _INCIDENT = ("container_id", "started_at", "ended_at", "readings", "peak_temp_c")
 
@@ -94,8 +94,8 @@ class Incidents:
     def _affected_folders(self, fragments: DataFrame) -> DataFrame:
         """The new content of every folder that could hold an incident near one of the fragments."""
         possible_ends = F.sequence(
-            date_of(from_micros(to_micros("started_at") - self._max_gap)),
-            date_of(from_micros(to_micros("ended_at") + self._max_gap + DAY)),
+            filing_date(from_micros(to_micros("started_at") - self._max_gap)),
+            filing_date(from_micros(to_micros("ended_at") + self._max_gap + DAY)),
         )
         folders = [None, *touched_partitions(fragments, F.explode(possible_ends))]
         stored = self._table.read(folders).where("NOT replaced").select(*_INCIDENT)
@@ -105,15 +105,15 @@ class Incidents:
 
 
 def _filed(incidents: DataFrame, replaced: bool) -> DataFrame:
-    end_date = F.when(micros_between("started_at", "ended_at") <= DAY, date_of("ended_at"))
+    end_date = F.when(micros_between("started_at", "ended_at") <= DAY, filing_date("ended_at"))
     return incidents.withColumns({"replaced": F.lit(replaced), "end_date": end_date})
 
 
 def stream_high_risk_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Keep a table of each container's high-risk incidents current as readings arrive."""
-    feed = Feed(spark, "incidents", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "incidents", data_dir, out_dir, keep_running)
     incidents = Incidents(spark, feed.target_path)
     feed.run_batches(incidents.add, RAW_TELEMETRY)
     return incidents.read()

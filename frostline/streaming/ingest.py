@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from frostline.functions.times import start_of_hour
-from frostline.plans.ingest.loading import store_decoded
+from frostline.plans.ingest.dead_letters import work_off_rejects
+from frostline.plans.ingest.loading import copy_new_readings
 from frostline.plans.ingest.messages import (
     VALIDATION_REASONS,
     decode_messages,
@@ -14,10 +15,11 @@ from frostline.plans.ingest.messages import (
 )
 from frostline.plans.models.route import publish_route_models
 from frostline.sources import files
-from frostline.sources.tables import TELEMETRY_MESSAGES, read_route_inputs
+from frostline.sources.feeds import Feed, batch_name, for_each_batch, run_streams
+from frostline.sources.tables import MARKET_PRICES, ROUTE_DISTANCES, TELEMETRY_MESSAGES
 from frostline.sources.telemetry_store import TelemetryStore
-from frostline.sources.warehouse import overwriting
-from frostline.streaming.feeds import Feed, for_each_batch
+from frostline.sources.topics import TELEMETRY_TOPIC, Topics, open_topics
+from frostline.sources.warehouse import Warehouse, overwriting
 
 REJECT_RATE_SCHEMA = (
     "hour_start timestamp_ntz, messages bigint, malformed bigint, missing_fields bigint, "
@@ -26,21 +28,29 @@ REJECT_RATE_SCHEMA = (
 
 
 def ingest_writer(
-    messages: DataFrame, store: TelemetryStore, progress_path: str
+    messages: DataFrame, store: TelemetryStore, progress_path: str, check_temperature: bool = True
 ) -> DataStreamWriter:
     """Append each valid message to the raw table and every other one to the dead letters.
 
-    A load is named after its stream and batch. A batch that failed between the two tables so
-    replaces its own half, while a stream with new progress never replaces an older stream's loads.
+    A load is named after its stream and batch. A batch that is retried so adds only the part that
+    is missing, while a stream with new progress never mistakes an older stream's loads for its own.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store_decoded(store, decode_messages(spread_over_cores(batch)), f"{stream_id}-{batch_id}")
+        decoded = decode_messages(spread_over_cores(batch), check_temperature)
+        store.append_messages(decoded, batch_name(batch, batch_id))
 
     return for_each_batch(messages, load, progress_path)
 
 
+def topic_loader(
+    topics: Topics, store: TelemetryStore, progress_path: str, from_start: bool = False
+) -> DataStreamWriter:
+    """Subscribe to the telemetry topic, whose publishers have checked the temperatures."""
+    messages = topics.subscribe(TELEMETRY_TOPIC, progress_path, from_start)
+    return ingest_writer(messages, store, progress_path, check_temperature=False)
+
+
 def message_outcomes(store: TelemetryStore) -> DataFrame:
     """What became of each ingested message: its reading, or the reason and its verbatim payload."""
     loaded = store.loaded_messages().drop("ingested_at")
@@ -72,38 +82,65 @@ def reject_rate_writer(messages: DataFrame, path: str, progress_path: str) -> Da
 
 
 def _ingest(feed: Feed, store: TelemetryStore) -> None:
-    feed.run(lambda stream: ingest_writer(stream, store, feed.progress_path), TELEMETRY_MESSAGES)
+    feed.run(ingest_writer(feed.follow(TELEMETRY_MESSAGES), store, feed.progress_path))
 
 
 def stream_ingest_with_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Ingest messages into the raw and dead-letter tables, surviving a stop and restart."""
-    feed = Feed(spark, "ingest", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "ingest", data_dir, out_dir, keep_running)
     store = TelemetryStore.inside(feed.warehouse)
     _ingest(feed, store)
     return message_outcomes(store)
 
 
+def load_telemetry_topic(
+    spark: SparkSession,
+    topics: str,
+    out_dir: str | None = None,
+    keep_running: bool = False,
+    from_start: bool = False,
+) -> DataFrame:
+    """Subscribe to the telemetry topic and load what is published there into the raw table.
+
+    `topics` is `kafka://host:port` or a folder. The first run starts at the topic's end unless
+    `from_start` is set, and later ones resume. Unloadable messages become dead letters.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    store, progress_path = TelemetryStore.inside(warehouse), warehouse.progress_path("topic_loader")
+    loader = topic_loader(open_topics(warehouse, topics), store, progress_path, from_start)
+    run_streams(spark, loader, keep_running=keep_running)
+    return store.readings()
+
+
+def ingest_and_recover_dead_letters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Ingest messages, triage the rejects, load those that can be saved and account for each."""
+    feed = Feed(spark, "ingest", data_dir, out_dir)
+    store = TelemetryStore.inside(feed.warehouse)
+    _ingest(feed, store)
+    return work_off_rejects(store, feed.warehouse)
+
+
 def messages_to_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Run the whole flow: ingest messages on top of the history and publish the route models."""
-    history, routes, prices = read_route_inputs(spark, data_dir)
-    feed = Feed(spark, "ingest", data_dir, out_dir, deliveries)
+    routes, prices = ROUTE_DISTANCES.read(spark, data_dir), MARKET_PRICES.read(spark, data_dir)
+    feed = Feed(spark, "ingest", data_dir, out_dir)
     store = TelemetryStore.inside(feed.warehouse)
-    store.import_history(history)
+    copy_new_readings(data_dir, store, feed.warehouse)
     _ingest(feed, store)
     return publish_route_models(store.readings(), routes, prices).reroute_recommendations
 
 
 def stream_reject_rate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Watch the hourly share of invalid messages, to catch a bad firmware release early."""
-    feed = Feed(spark, "reject_rate", data_dir, out_dir, deliveries)
-    feed.run(
-        lambda stream: reject_rate_writer(stream, feed.target_path, feed.progress_path),
-        TELEMETRY_MESSAGES,
-    )
+    feed = Feed(spark, "reject_rate", data_dir, out_dir, keep_running)
+    messages = feed.follow(TELEMETRY_MESSAGES)
+    feed.run(reject_rate_writer(messages, feed.target_path, feed.progress_path))
     return files.read_or_empty(spark, feed.target_path, REJECT_RATE_SCHEMA)

@@ -1,21 +1,20 @@
 """Live views of each market: the state of the loads bound for it, and its recent quotes."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from frostline.functions import health, risk
 from frostline.functions.columns import present
-from frostline.functions.times import DAY, HOUR, MINUTE, date_of, floor_to, from_micros, to_micros
+from frostline.functions.times import HOUR, MINUTE, filing_date, floor_to, from_micros, to_micros
 from frostline.operators.measures import highest, lowest, total
+from frostline.operators.ranking import descending, first_per_group
 from frostline.operators.timeline import Timeline, per_timeline
 from frostline.plans.prices.current import usable_updates
-from frostline.sources.incremental import AppendedTable, MergedTable, touched_partitions
-from frostline.sources.scratch import cached
+from frostline.sources.feeds import Feed, for_each_batch
+from frostline.sources.incremental import AppendedTable, MergedTable, touched_times
+from frostline.sources.scratch import cached, temporary_tables
 from frostline.sources.tables import PRICE_UPDATES, RAW_TELEMETRY
-from frostline.streaming.feeds import Feed, for_each_batch
 
 
 class RiskWindows:
@@ -64,7 +63,7 @@ class RiskWindows:
                 (F.sum("high_readings") / F.sum("readings")).alias("high_share"),
                 F.max("max_temp_c").alias("max_temp_c"),
             )
-            .withColumn("window_date", date_of("window_start"))
+            .withColumn("window_date", filing_date("window_start"))
         )
 
     def read(self) -> DataFrame:
@@ -75,8 +74,9 @@ class RiskWindows:
 class LiveQuotes:
     """Each distinct high-risk reading with the quotes its destination issued shortly before.
 
-    Quotes are logged by date. When either side arrives, the dates it can affect are worked out
-    again from what is stored, so neither side has to wait for the other.
+    Quotes are logged by date. When either side arrives, the hours of each market that it can affect
+    are worked out again from what is stored, so neither side has to wait for the other. Only rows
+    that are new or have more quotes than before are appended; the one with the most is current.
     """
 
     _MARKET = ("commodity", "destination")
@@ -86,12 +86,12 @@ class LiveQuotes:
         "quotes bigint, low_price decimal(10,2), high_price decimal(10,2), event_date date"
     )
     _QUOTE_SCHEMA = (
-        "update_id bigint, commodity string, destination string, at bigint, "
-        "price_per_kg decimal(10,2), quote_date date"
+        "update_id bigint, commodity string, destination string, "
+        "event_timestamp timestamp_ntz, price_per_kg decimal(10,2), quote_date date"
     )
 
     def __init__(self, spark: SparkSession, path: str, quote_log_path: str, lookback: int = HOUR):
-        self._table = MergedTable(spark, path, self._SCHEMA, "event_date")
+        self._table = AppendedTable(spark, path, self._SCHEMA, "event_date")
         self._quote_log = AppendedTable(spark, quote_log_path, self._QUOTE_SCHEMA, "quote_date")
         self._lookback = lookback
 
@@ -110,19 +110,37 @@ class LiveQuotes:
         return for_each_batch(arrivals, self._add, progress_path)
 
     def _add(self, arrivals: DataFrame, batch_id: int) -> None:
-        is_quote = F.isnotnull("update_id")
-        at, day = to_micros("event_timestamp"), date_of("event_timestamp")
-        quotes = arrivals.where(is_quote).select(
-            "update_id", *self._MARKET, at.alias("at"), "price_per_kg", day.alias("quote_date")
-        )
-        last_affected = date_of(from_micros(at + F.when(is_quote, self._lookback).otherwise(0)))
-        with cached(arrivals):
-            self._quote_log.append(batch_id, quotes)
-            dates = touched_partitions(arrivals, F.explode(F.sequence(day, last_affected)))
-            self._table.rewrite(batch_id, lambda: self._pair(arrivals.where(~is_quote), dates))
-
-    def _pair(self, new_readings: DataFrame, dates: list[date]) -> DataFrame:
-        """The full content of the given dates."""
+        is_quote, day = F.isnotnull("update_id"), filing_date("event_timestamp")
+        at = to_micros("event_timestamp")
+        affected = self._hours(arrivals, at, at + F.when(is_quote, self._lookback).otherwise(0))
+        quoting = self._hours(affected, F.col("hour") - self._lookback, F.col("hour"))
+        with cached(arrivals), cached(affected), temporary_tables(arrivals.sparkSession):
+            quotes = arrivals.where(is_quote).drop("container_id")
+            self._quote_log.append(batch_id, quotes.withColumn("quote_date", day))
+            # A retry must not mistake what its first attempt wrote for earlier rows.
+            stored = self._during(self._table, affected).where(F.col("batch_id") < batch_id)
+            readings = arrivals.where(~is_quote).select(*self._READING)
+            readings = readings.union(stored.select(*self._READING))
+            paired = self._pair(readings, self._during(self._quote_log, quoting))
+            changed = paired.join(stored, [*self._READING, "quotes"], "anti")
+            self._table.append(batch_id, changed.withColumn("event_date", day))
+
+    def _hours(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        """Each market with the start of every `hour` in which one of its ranges of time lies."""
+        hours = F.sequence(floor_to(first, HOUR), floor_to(last, HOUR), F.lit(HOUR))
+        return rows.select(*self._MARKET, F.explode(hours).alias("hour")).distinct()
+
+    def _during(self, table: AppendedTable, hours: DataFrame) -> DataFrame:
+        """The table's rows of the given markets and hours."""
+        ends = F.array(from_micros("hour"), from_micros(F.col("hour") + HOUR - 1))
+        times = hours.select(F.explode(ends).alias("event_timestamp"))
+        touched = touched_times(times, "event_timestamp")
+        rows = table.read(touched.dates).where(touched.within)
+        placed = rows.withColumn("hour", floor_to(to_micros("event_timestamp"), HOUR))
+        return placed.join(hours, [*self._MARKET, "hour"], "semi")
+
+    def _pair(self, readings: DataFrame, quotes: DataFrame) -> DataFrame:
+        """Each distinct reading with the count and price range of its quotes."""
         measures = {
             "quotes": total("one"),
             "low_price": lowest("price_per_kg"),
@@ -136,43 +154,35 @@ class LiveQuotes:
             )
             return scanned.where("update_id IS NULL").select(*self._READING, *measures)
 
-        days_back = range(self._lookback // DAY + 2)
-        quote_dates = {day - timedelta(days) for day in dates for days in days_back}
-        quotes = self._quote_log.read(quote_dates).drop("quote_date", "batch_id")
-        events = (
-            self._table.read(dates)
-            .select(*self._READING)
-            .unionByName(new_readings.select(*self._READING))
-            .withColumn("at", to_micros("event_timestamp"))
-            .unionByName(quotes.withColumn("one", F.lit(1)), allowMissingColumns=True)
+        counted = quotes.select(
+            "update_id", *self._MARKET, "event_timestamp", "price_per_kg", F.lit(1).alias("one")
         )
-        paired = per_timeline(events, self._MARKET, quoted).fillna(0, "quotes")
-        return paired.withColumn("event_date", date_of("event_timestamp"))
+        events = readings.unionByName(counted, allowMissingColumns=True)
+        timed = events.withColumn("at", to_micros("event_timestamp"))
+        return per_timeline(timed, self._MARKET, quoted).fillna(0, "quotes")
 
     def read(self) -> DataFrame:
         """All high-risk readings so far, with their number of quotes and the price range."""
-        return self._table.read().drop("event_date")
+        versions = self._table.read().drop("event_date", "batch_id")
+        return first_per_group(versions, self._READING, descending("quotes"))
 
 
 def stream_market_risk_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Keep each market's readings and high-risk share current over a sliding hour."""
-    feed = Feed(spark, "market_risk_windows", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "market_risk_windows", data_dir, out_dir, keep_running)
     windows = RiskWindows(spark, feed.target_path)
     feed.run_batches(windows.add, RAW_TELEMETRY)
     return windows.read()
 
 
 def stream_high_risk_live_quotes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Pair each high-risk reading with its destination's quotes of the hour before."""
-    feed = Feed(spark, "live_quotes", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "live_quotes", data_dir, out_dir, keep_running)
     paired = LiveQuotes(spark, feed.target_path, feed.warehouse.path("quote_log"))
-    feed.run(
-        lambda readings, updates: paired.writer(readings, updates, feed.progress_path),
-        RAW_TELEMETRY,
-        PRICE_UPDATES,
-    )
+    readings, updates = feed.follow(RAW_TELEMETRY), feed.follow(PRICE_UPDATES)
+    feed.run(paired.writer(readings, updates, feed.progress_path))
     return paired.read()

@@ -4,17 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from frostline.functions import risk
-from frostline.functions.times import date_of
+from frostline.functions.times import filing_date
 from frostline.operators.sets import unseen_rows
 from frostline.plans.alerts.arbitrage import alert_on_readings
 from frostline.plans.models.route import with_worst_case_status
-from frostline.sources.incremental import AppendedTable, touched_partitions
+from frostline.sources.feeds import Feed, appending
+from frostline.sources.incremental import AppendedTable, touched_times
 from frostline.sources.scratch import cached
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS, READING_SCHEMA, ROUTE_DISTANCES
-from frostline.streaming.feeds import Feed, appending
 
 
 def flag_at_risk(readings: DataFrame, routes: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def flag_at_risk(readings: DataFrame, routes: DataFrame) -> DataFrame:
 class DistinctReadings:
     """Every reading once, however much later its copies arrive.
 
-    A copy has the same event time as the original, so it is looked for in that date's folder only.
+    A copy has the same event time as the original, so only the batch's times are searched.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,13 +37,14 @@ class DistinctReadings:
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Append the batch's readings that no earlier batch had."""
-        day = date_of("event_timestamp")
         with cached(readings.select(*READING_COLUMNS)) as offered:
-            same_dates = self._table.read(touched_partitions(offered, day))
+            touched = touched_times(offered, "event_timestamp")
+            same_times = self._table.read(touched.dates).where(touched.within)
             # A retry must not mistake what its first attempt wrote for earlier readings.
-            known = same_dates.where(F.col("batch_id") < batch_id)
+            known = same_times.where(F.col("batch_id") < batch_id)
             unseen = unseen_rows(offered, known, READING_COLUMNS)
-            self._table.append(batch_id, unseen.withColumn("event_date", day))
+            dated = unseen.withColumn("event_date", filing_date("event_timestamp"))
+            self._table.append(batch_id, dated)
 
     def read(self) -> DataFrame:
         """All readings passed on so far."""
@@ -53,36 +53,33 @@ class DistinctReadings:
 
 def _keep_log(feed: Feed, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append what a stateless `select` makes of the arriving readings, and return the log."""
-
-    def writer(readings: DataFrame) -> DataStreamWriter:
-        return appending(select(readings), feed.target_path, feed.progress_path)
-
-    feed.run(writer, RAW_TELEMETRY)
-    return feed.spark.read.parquet(feed.target_path)
+    entries = select(feed.follow(RAW_TELEMETRY))
+    feed.run(appending(entries, feed.target_path, feed.progress_path))
+    return feed.spark.read.schema(entries.schema).parquet(feed.target_path)
 
 
 def stream_arbitrage_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Log an alert for each arriving high-risk reading whose load earns more elsewhere."""
-    feed = Feed(spark, "arbitrage_alert_log", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "arbitrage_alert_log", data_dir, out_dir, keep_running)
     return _keep_log(feed, alert_on_readings)
 
 
 def stream_at_risk_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Log each arriving reading whose load would spoil before it reaches its destination."""
     routes = ROUTE_DISTANCES.read(spark, data_dir)
-    feed = Feed(spark, "at_risk_readings", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "at_risk_readings", data_dir, out_dir, keep_running)
     return _keep_log(feed, lambda readings: flag_at_risk(readings, routes))
 
 
 def stream_deduplicated_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
 ) -> DataFrame:
     """Pass each reading on exactly once, although gateways and the loader repeat some."""
-    feed = Feed(spark, "distinct_readings", data_dir, out_dir, deliveries)
+    feed = Feed(spark, "distinct_readings", data_dir, out_dir, keep_running)
     table = DistinctReadings(spark, feed.target_path)
     feed.run_batches(table.add, RAW_TELEMETRY)
     return table.read()

@@ -1,7 +1,14 @@
 """What each stream's table must hold once it has caught up, in DuckDB SQL."""
 
+from frostline.plans.alerts.sql import ARBITRAGE_ALERTS
 from frostline.plans.ingest.sql import DECODED_MESSAGES, READING
-from frostline.plans.models.sql import HEALTH, IS_HIGH, RECOMMENDATIONS_OF_READINGS, SHELF_LIFE
+from frostline.plans.models.sql import (
+    CONTAINER_SUMMARY,
+    HEALTH,
+    IS_HIGH,
+    RECOMMENDATIONS_OF_READINGS,
+    SHELF_LIFE,
+)
 
 MESSAGE_OUTCOMES = f"""
 WITH decoded AS ({DECODED_MESSAGES})
@@ -92,3 +99,30 @@ FROM (
     AND q.effective_at BETWEEN t.event_timestamp - INTERVAL 60 MINUTE AND t.event_timestamp
 GROUP BY ALL
 """
+
+RECOVERED_REJECTS = f"""
+SELECT message_id, outcome AS cause,
+    if(json_type(event, 'container_id') = 'VARCHAR', container_id, NULL) AS container_id,
+    if(outcome = 'missing_fields', array_to_string(absent, ','), NULL) AS absent_keys,
+    CASE WHEN NOT recovered THEN 'kept' WHEN message_id = first_id THEN 'replayed'
+        ELSE 'duplicate' END AS status,
+    if(recovered, temperature_c, NULL) AS temperature_c,
+    if(recovered, event_timestamp, NULL) AS event_timestamp
+FROM (
+    SELECT *, (len(absent) = 0 AND believable AND fits) IS TRUE AS recovered,
+        min(message_id) OVER (PARTITION BY recovered, {READING}) AS first_id
+    FROM ({DECODED_MESSAGES})
+    WHERE outcome <> 'loaded'
+)
+"""
+
+SUMMARY_WITH_ALERTS = f"""
+WITH raw_telemetry AS (
+    SELECT {READING}, received_at AS ingested_at FROM ({DECODED_MESSAGES}) WHERE outcome = 'loaded'
+), logged AS ({ARBITRAGE_ALERTS})
+SELECT s.*, count(message) AS alerts, min(telemetry_at) AS first_alert_at,
+    max(telemetry_at) AS last_alert_at
+FROM ({CONTAINER_SUMMARY}) s LEFT JOIN logged a
+    ON a.commodity = s.commodity AND a.container_id IS NOT DISTINCT FROM upper(s.container_id)
+GROUP BY ALL
+"""
