@@ -1,17 +1,18 @@
 """Prices over time: validity periods, the quote behind each reading, and daily spreads."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import present
-from frostline.functions.times import date_of, from_micros, to_micros
-from frostline.operators.measures import highest
+from frostline.functions.times import date_of, filing_date, from_micros, to_micros
 from frostline.operators.ranking import descending, first_per_group
 from frostline.operators.timeline import Timeline, per_timeline
 from frostline.plans.prices.current import QUOTE_KEYS, QUOTE_VALUES, usable_updates
 from frostline.sources.tables import PRICE_UPDATES, RAW_TELEMETRY
 from frostline.sources.warehouse import Warehouse
 
+# Readings from after the feed's last day are spread over this many days that carry its last quotes.
+_DAYS_AFTER_FEED = 16
+
 
 def _timed_updates(updates: DataFrame) -> DataFrame:
     """Each `update` as a struct that sorts in deciding order; a withdrawal has a null `quote`."""
@@ -49,30 +50,47 @@ def validity_periods(updates: DataFrame) -> DataFrame:
     return per_timeline(_timed_updates(updates), QUOTE_KEYS, periods)
 
 
+def _opening_updates(dated: DataFrame, last_day: int) -> DataFrame:
+    """For each market and `day` after its first update, the update in force as the day begins."""
+    next_change = F.lead("day").over(Window.partitionBy(*QUOTE_KEYS).orderBy("day"))
+    return (
+        first_per_group(dated, [*QUOTE_KEYS, "day"], descending("at", "update.update_id"))
+        .withColumn("until", F.coalesce(next_change, F.lit(last_day + _DAYS_AFTER_FEED)))
+        .withColumn("day", F.explode(F.sequence(F.col("day") + 1, "until")))
+        .drop("until")
+    )
+
+
 def price_at_event_time(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """Each reading with the quote its destination had in force when it was measured.
 
-    Readings and updates are sorted into one timeline along which the newest update is carried, so
-    no reading is ever paired with more than one of them.
+    Readings and updates are sorted together per market and day, and the newest update is carried
+    along. What a day inherits is worked out from the updates alone, so the readings are scanned and
+    shuffled once, and a busy market is spread over as many tasks as there are days.
     """
-
-    def priced(rows: DataFrame, market: Timeline) -> DataFrame:
-        scanned = market.despite_crowds(market.running, rows, {"in_force": highest("update")})
-        return scanned.where("update IS NULL").drop("at", "update")
-
-    slim = readings.selectExpr(
-        "container_id", "commodity", "destination AS market", "event_timestamp"
+    dated = _timed_updates(updates).withColumn(
+        "day", F.unix_date(filing_date("update.effective_at"))
     )
-    placeable = present(*QUOTE_KEYS, "event_timestamp")
-    events = (
-        slim.where(placeable)
+    last_day = dated.agg(F.max("day")).first()[0] or 0
+    day = F.unix_date(filing_date("event_timestamp"))
+    spare_day = last_day + 1 + F.pmod(F.hash("container_id", "at"), F.lit(_DAYS_AFTER_FEED))
+    placed = (
+        readings.selectExpr("container_id", "commodity", "destination AS market", "event_timestamp")
         .withColumn("at", to_micros("event_timestamp"))
-        .unionByName(_timed_updates(updates), allowMissingColumns=True)
+        .withColumn("day", F.when(day <= last_day, day).otherwise(spare_day))
+    )
+    # An update precedes the readings of its own instant, and a reading without a time precedes all.
+    so_far = (
+        Window.partitionBy(*QUOTE_KEYS, "day")
+        .orderBy("at", F.isnull("update"))
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
+    quotes = dated.unionByName(_opening_updates(dated, last_day))
     quote = F.col("in_force.quote")
     return (
-        per_timeline(events, QUOTE_KEYS, priced)
-        .unionByName(slim.where(~placeable), allowMissingColumns=True)
+        placed.unionByName(quotes, allowMissingColumns=True)
+        .withColumn("in_force", F.max("update").over(so_far))
+        .where("update IS NULL")
         .select(
             "container_id",
             "commodity",
