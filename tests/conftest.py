@@ -1,6 +1,8 @@
 """The shared session and data folders."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext, suppress
 
 import pytest
 
@@ -29,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A month of a small fleet's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -42,3 +46,31 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All tables, without a single row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request, spark):
+    """Runs all selected cases of a parametrized test at once, each in a session of its own.
+
+    One small job leaves most cores idle. A test passes its own request and a function of a session,
+    a new folder and its parameters; parameters that name a data folder are resolved.
+    """
+    pool, futures = ThreadPoolExecutor(max_workers=4), {}
+    folders = request.getfixturevalue("tmp_path_factory")
+
+    def resolved(value):
+        is_folder = isinstance(value, str) and value.endswith("_dir")
+        return request.getfixturevalue(value) if is_folder else value
+
+    def run(own_request, check):
+        node = own_request.node
+        for item in [node, *request.session.items]:
+            if item.function is node.function and item not in futures:
+                with suppress(pytest.skip.Exception) if item is not node else nullcontext():
+                    values = {name: resolved(value) for name, value in item.callspec.params.items()}
+                    folder = folders.mktemp("case")
+                    futures[item] = pool.submit(check, spark.newSession(), folder, **values)
+        futures[node].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)

@@ -19,6 +19,7 @@ SQL_OF_JOB = {
     "arbitrage_margin": models_sql.ARBITRAGE_MARGIN,
     "backfill_missing_readings": ingest_sql.BACKFILL_MISSING_READINGS,
     "best_reachable_market": routing_sql.BEST_REACHABLE_MARKET,
+    "cargo_at_risk_daily": shipments_sql.CARGO_BY_STATUS,
     "container_id_variants": audits_sql.CONTAINER_ID_VARIANTS,
     "container_summary": models_sql.CONTAINER_SUMMARY,
     "container_summary_refresh": models_sql.CONTAINER_SUMMARY_REFRESH,
@@ -33,6 +34,7 @@ SQL_OF_JOB = {
     "gated_alerts": alerts_sql.GATED_ALERTS,
     "health_status_changes": conditions_sql.HEALTH_STATUS_CHANGES,
     "hourly_container_conditions": conditions_sql.HOURLY_CONTAINER_CONDITIONS,
+    "ingest_and_recover_dead_letters": streaming_sql.RECOVERED_REJECTS,
     "ingestion_lag_daily": ingest_sql.INGESTION_LAG_DAILY,
     "lane_risk_daily": fleet_sql.LANE_RISK_DAILY,
     "lane_travel_time_audit": shipments_sql.LANE_TRAVEL_TIME_AUDIT,
@@ -47,12 +49,14 @@ SQL_OF_JOB = {
     "price_book_coverage": audits_sql.PRICE_BOOK_COVERAGE,
     "price_history_periods": prices_sql.PRICE_HISTORY_PERIODS,
     "price_updates_merge": prices_sql.CURRENT_PRICES,
+    "publish_model_catalog": models_sql.MODEL_COUNTS,
     "quality_quarantine": models_sql.QUALITY_QUARANTINE,
     "quality_report": models_sql.QUALITY_REPORT,
     "readings_priced_at_event_time": prices_sql.READINGS_PRICED_AT_EVENT_TIME,
     "recommendation_changes": alerts_sql.RECOMMENDATION_CHANGES,
     "reference_data_gaps": audits_sql.LOOKUP_GAPS,
     "reference_key_conflicts": audits_sql.REPEATED_LOOKUP_KEYS,
+    "repair_container_ids": shipments_sql.REPAIRED_IDS,
     "reroute_alert_audit": audits_sql.REROUTE_ALERT_AUDIT,
     "reroute_alerts": alerts_sql.REROUTE_ALERTS,
     "reroute_from_latest_reading": routing_sql.REROUTE_FROM_LATEST_READING,
@@ -76,6 +80,7 @@ SQL_OF_JOB = {
     "stream_high_risk_sessions": streaming_sql.HIGH_RISK_INCIDENTS,
     "stream_ingest_with_restart": streaming_sql.MESSAGE_OUTCOMES,
     "stream_market_risk_windows": streaming_sql.MARKET_RISK_WINDOWS,
+    "stream_messages_to_alerts": streaming_sql.SUMMARY_WITH_ALERTS,
     "stream_reject_rate": streaming_sql.HOURLY_REJECT_RATE,
     "stream_reroute_recommendations": models_sql.REROUTE_RECOMMENDATIONS,
     "stream_silent_containers": streaming_sql.SILENT_CONTAINERS,

@@ -1,6 +1,5 @@
 """Building small tables, and comparing Spark's results with DuckDB's."""
 
-import inspect
 import json
 import math
 from contextlib import contextmanager
@@ -15,13 +14,18 @@ import pyarrow.parquet as pq
 from frostline import jobs
 from frostline.operators.intervals import DIRECT_INTERVALS_SETTING
 from frostline.operators.skew import HOT_KEY_ROWS_SETTING
-from frostline.sources import tables
+from frostline.sources import files, tables
 
 INPUT_TABLES = [value for value in vars(tables).values() if isinstance(value, tables.InputTable)]
-STREAMS = [
-    name
-    for name in jobs.__all__
-    if "deliveries" in inspect.signature(getattr(jobs, name)).parameters
+# The jobs that, given the same `out_dir` again, read only the files added to their input since.
+CONTINUING_JOBS = [
+    *(name for name in jobs.__all__ if name.startswith("stream_")),
+    "container_summary_refresh",
+    "hourly_container_conditions",
+    "ingest_and_recover_dead_letters",
+    "messages_to_recommendations",
+    "publish_model_catalog",
+    "validate_and_route_messages",
 ]
 ARROW_TYPES = {
     "string": pa.string(),
@@ -101,6 +105,16 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
+def add_file(data_dir, table, rows):
+    """Let a table of a data folder grow by one file."""
+    folder = Path(table.path(data_dir))
+    folder.mkdir(parents=True, exist_ok=True)
+    rows = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
+    pq.write_table(rows, folder / "_partial")
+    (folder / "_partial").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(data_dir)
+
+
 def records(result):
     """A DataFrame's rows as dictionaries."""
     return result.toArrow().to_pylist()
@@ -145,6 +159,18 @@ def failing(owner, name):
     return mock.patch.object(owner, name, side_effect=OSError("failure made up for the test"))
 
 
+def failing_to_publish(folder_name):
+    """Make every rename into the folder of that name fail for the length of a `with` block."""
+    rename = files.rename
+
+    def rename_or_fail(spark, source, target):
+        if f"/{folder_name}/" in target:
+            raise OSError("failure made up for the test")
+        rename(spark, source, target)
+
+    return mock.patch.object(files, "rename", rename_or_fail)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings for the length of a `with` block."""

@@ -11,8 +11,9 @@ from frostline import jobs
 from frostline.plans.routing.capacity import allocate
 from frostline.plans.routing.sql import CONTAINERS_AT_RISK, REACHABLE_OFFERS
 from frostline.sources.tables import literal_table
-from tests.support import run_sql
+from tests.support import minute, reading, run_sql, write_tables
 
+CLOSED = ("DELIVERED", "EXPIRED")
 OFFERS = (
     "container_id string, load_kg int, market string, travel_time_hours double, "
     "value_per_kg decimal(21,4), market_capacity_kg bigint"
@@ -52,7 +53,7 @@ def test_the_plan_is_feasible_and_no_load_left_out_would_fit(spark, request, fol
         assert offer in offers[row.container_id]
         room[row.assigned_market] -= row.load_kg
     assert all(load_kg >= 0 for load_kg in room.values())
-    for row in set(rows) - set(assigned):
+    for row in (row for row in rows if row.plan_status not in ("ASSIGNED", *CLOSED)):
         assert (row.plan_status == "MARKETS_FULL") == bool(offers[row.container_id])
         assert all(room.get(market, 0) < row.load_kg for market, *_ in offers[row.container_id])
 
@@ -60,11 +61,38 @@ def test_the_plan_is_feasible_and_no_load_left_out_would_fit(spark, request, fol
 def test_without_limits_every_load_goes_to_its_best_market(spark, sample_dir):
     plan = jobs.capacity_limited_reroute_plan(spark, sample_dir, days_of_intake=1000).collect()
     best = jobs.best_reachable_market(spark, sample_dir).collect()
+    closed = {row.container_id for row in plan if row.plan_status in CLOSED}
+    assert len(closed) < len(plan)
     assert {row.container_id: row.assigned_market for row in plan} == {
-        row.container_id: row.best_market for row in best
+        row.container_id: None if row.container_id in closed else row.best_market for row in best
     }
 
 
+def test_only_loads_that_are_still_under_way_take_room(spark, tmp_path):
+    def warm(container, hour):
+        times = {"event_timestamp": minute(60 * hour), "ingested_at": minute(60 * hour)}
+        return reading(container_id=container, temperature_c=20.0, **times)
+
+    def statuses(**options):
+        plan = jobs.capacity_limited_reroute_plan(spark, data_dir, **options).collect()
+        return {row.container_id: (row.plan_status, row.revenue_usd) for row in plan}
+
+    lane = ("Avocado", "Farm", "Port")
+    data_dir = write_tables(
+        tmp_path,
+        raw_telemetry=[warm("silent", 0), warm("arrived", 9), warm("moving", 12)],
+        route_distances=[("Farm", "Port", 900.0, 10.0), ("Farm", "Hall", 100.0, 2.0)],
+        market_prices=[("Avocado", "Hall", Decimal(2), Decimal(1))],
+        shipments=[
+            (1, "arrived", *lane, minute(0), minute(660), 1000),
+            (2, "moving", *lane, minute(0), None, 1000),
+        ],
+    )
+    expired, assigned = ("EXPIRED", None), ("ASSIGNED", 2000)
+    assert statuses() == {"silent": expired, "arrived": ("DELIVERED", None), "moving": assigned}
+    assert statuses(as_of=minute(600)) == {"silent": expired, "arrived": assigned}
+
+
 def test_a_load_with_a_good_second_choice_gives_way(spark):
     offers = [
         ("flexible", 10, "Port", 1.0, Decimal(5), 10),

@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +11,10 @@ from frostline import jobs
 from frostline.plans.conditions.hourly import HourlyConditions
 from frostline.plans.prices.current import StoredPrices
 from frostline.sources import files
-from frostline.sources.incremental import AppendedTable, MergedTable
+from frostline.sources.incremental import AppendedTable, LayeredTable, MergedTable
 from frostline.sources.tables import MARKET_PRICES, PRICE_UPDATES, RAW_TELEMETRY, literal_table
 from tests.expected_results import SQL_OF_JOB
-from tests.support import assert_matches_sql, frame, minute, reading
+from tests.support import assert_matches_sql, failing, frame, minute, reading
 
 COUNTS = "key string, total bigint, bucket int"
 
@@ -45,6 +46,33 @@ def test_a_batch_counts_once_wherever_it_failed(spark, tmp_path, monkeypatch, un
     assert sorted((row.key, row.total) for row in stored) == [("a", 11), ("b", 2), ("c", 20)]
 
 
+def test_a_small_batch_leaves_the_layers_of_a_large_table_alone(spark, tmp_path):
+    def rows_in_new_files():
+        new = set(tmp_path.glob("layer-*/part-*")) - seen
+        seen.update(new)
+        return sum(pq.read_metadata(path).num_rows for path in new)
+
+    table, seen = LayeredTable(spark, str(tmp_path), COUNTS, add_up), set()
+    fleet = spark.range(5000).selectExpr("string(id) AS key", "1L AS total", "0 AS bucket")
+    written = []
+    for batch_id in range(9):
+        table.add(batch_id, fleet if batch_id == 0 else fleet.where("key = '7'"))
+        written.append(rows_in_new_files())
+    assert written == [5000, 1, 1, 5000, 1, 1, 1, 1, 1]
+    assert (table.read().count(), table.read().where("key = '7'").first().total) == (5000, 9)
+
+
+def test_a_layer_counts_once_although_its_batch_failed_or_is_repeated(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), COUNTS, add_up)
+    one = literal_table(spark, [("a", 1, 0)], COUNTS)
+    for batch_id in range(5):
+        with failing(files, "touch"), pytest.raises(OSError):
+            table.add(batch_id, one)
+        assert sum(row.total for row in table.read().collect()) == batch_id
+        table.add(batch_id, one)
+        table.add(batch_id, one)
+
+
 def test_an_appended_batch_replaces_only_itself(spark, tmp_path):
     schema, day = "name string, day date", date(2025, 3, 1)
     table = AppendedTable(spark, str(tmp_path / "log"), schema, "day")

@@ -1,41 +1,24 @@
 """Every job whose result SQL can state is compared with DuckDB's answer.
 
-On the awkward tables, hot-key paths are forced and streams are restarted twice.
+On the awkward tables, the paths for hot keys are forced.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from frostline import jobs
 from tests.expected_results import FREE_COLUMNS, SQL_OF_JOB
-from tests.support import STREAMS, STRESS_SETTINGS, assert_matches_sql, session_settings
-
+from tests.support import STRESS_SETTINGS, assert_matches_sql, session_settings
 
-def compare(spark, name, data_dir, stressed):
-    options = {"deliveries": 3} if stressed and name in STREAMS else {}
-    with session_settings(spark, STRESS_SETTINGS if stressed else {}):
-        result = getattr(jobs, name)(spark, data_dir, **options)
-        assert_matches_sql(result.drop(*FREE_COLUMNS.get(name, [])), data_dir, SQL_OF_JOB[name])
+SETTINGS = {"sample_dir": {}, "awkward_dir": STRESS_SETTINGS, "empty_dir": {}}
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, run side by side in sessions of their own.
-
-    One small job leaves most cores idle.
-    """
-    pool, futures = ThreadPoolExecutor(max_workers=4), {}
-    for item in request.session.items:
-        if item.module is request.module:
-            name, folder = item.callspec.params["name"], item.callspec.params["folder"]
-            arguments = (name, request.getfixturevalue(folder), folder == "awkward_dir")
-            futures[name, folder] = pool.submit(compare, spark.newSession(), *arguments)
-    yield futures
-    pool.shutdown(cancel_futures=True)
+def compare(spark, _folder, name, data_dir, settings):
+    with session_settings(spark, settings):
+        result = getattr(jobs, name)(spark, data_dir)
+        assert_matches_sql(result.drop(*FREE_COLUMNS.get(name, [])), data_dir, SQL_OF_JOB[name])
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize(("data_dir", "settings"), SETTINGS.items(), ids=SETTINGS)
 @pytest.mark.parametrize("name", SQL_OF_JOB)
-def test_job_matches_sql(comparisons, name, folder):
-    comparisons[name, folder].result()
+def test_job_matches_sql(request, side_by_side, name, data_dir, settings):
+    side_by_side(request, compare)

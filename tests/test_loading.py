@@ -3,13 +3,14 @@
 import pytest
 
 from frostline import jobs
+from frostline.plans.ingest.loading import distinct_readings, missing_readings
 from frostline.sources.tables import RAW_TELEMETRY, READING_COLUMNS
 from frostline.sources.telemetry_store import TelemetryStore
 from frostline.sources.warehouse import Warehouse
 from tests.support import (
     START,
     event,
-    failing,
+    failing_to_publish,
     frame,
     messages_of,
     minute,
@@ -41,7 +42,7 @@ def test_a_later_load_continues_after_the_earlier_one(spark, tmp_path):
 
 def test_a_load_that_failed_between_the_tables_is_completed(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", telemetry_messages=messages_of([event(), "broken"]))
-    with failing(TelemetryStore, "append_dead_letters"), pytest.raises(OSError):
+    with failing_to_publish("dead_letters"), pytest.raises(OSError):
         jobs.load_raw_telemetry(spark, data_dir, tmp_path)
     assert jobs.load_raw_telemetry(spark, data_dir, tmp_path).count() == 1
     assert store_in(spark, tmp_path).dead_letters().count() == 1
@@ -92,3 +93,23 @@ def test_the_deduplicated_table_is_laid_out_by_date_and_replaced(spark, awkward_
     assert jobs.deduplicate_raw_telemetry(spark, data_dir, tmp_path).count() == 1
     folders = (tmp_path / "deduplicated_telemetry").glob("event_date=*")
     assert [folder.name for folder in folders] == ["event_date=2025-03-01"]
+
+
+def test_a_backfill_of_a_few_readings_opens_only_the_files_of_their_date(spark, tmp_path):
+    store = store_in(spark, tmp_path)
+    month = [reading(event_timestamp=minute(m)) for m in range(0, 30 * 1440, 360)]
+    store.append_readings(frame(spark, RAW_TELEMETRY, month))
+    offered = frame(spark, RAW_TELEMETRY, [month[9], reading(event_timestamp=minute(2881))])
+    missing = missing_readings(distinct_readings(offered.selectExpr("*", "1L message_id")), store)
+    assert [row.event_timestamp for row in missing.collect()] == [minute(2881)]
+    assert [path.split("/")[-2] for path in missing.inputFiles()] == ["event_date=2025-03-03"]
+
+
+def test_broken_clocks_share_two_folders(spark, tmp_path):
+    years = [*range(1700, 2000, 10), *range(2100, 10_000, 250)]
+    sent = messages_of(event(timestamp=f"{year}-06-01T00:00:00") for year in years)
+    data_dir = write_tables(tmp_path / "in", telemetry_messages=sent)
+    assert jobs.backfill_missing_readings(spark, data_dir, tmp_path).count() == len(years)
+    assert jobs.backfill_missing_readings(spark, data_dir, tmp_path).isEmpty()
+    folders = {folder.name for folder in tmp_path.glob("raw_telemetry/*/event_date=*")}
+    assert folders == {"event_date=2000-01-01", "event_date=2099-12-31"}

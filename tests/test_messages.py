@@ -23,6 +23,7 @@ VALID = json.dumps(event())
 PAYLOADS_BY_REASON = {
     None: [
         event(temperature_c=-20),
+        event(origin="Infinity", commodity='"INF\\', extra=NAN),
         event(temperature_c=50.0),
         event(humidity_pct=None, container_id=None, timestamp=None),
         event(humidity_pct=250, extra={"temperature_c": 99}),
@@ -40,6 +41,12 @@ PAYLOADS_BY_REASON = {
         f"{VALID}{VALID}",
         f"{VALID},{VALID}",
         f"{VALID},null]",
+        f"{VALID},null]}}",
+        f'{VALID},null],"x":[{{}}',
+        f'{{}}],"elements":[{{}},{VALID}',
+        VALID.replace("}", ', "x": +INF}'),
+        VALID.replace("}", ', "x": ["\\"", -Infinity]}'),
+        event(humidity_pct=float("inf")),
         VALID.replace("}", ",}"),
         VALID.replace('"', "'"),
         VALID.replace("5.0", "05.0"),
@@ -80,8 +87,9 @@ def decode(spark, payloads, **options):
     return decoded.orderBy("message_id").collect()
 
 
-def lines_under(folder):
-    texts = [part.read_text("utf-8") for part in sorted(Path(folder).glob("part-*"))]
+def lines_under(folder, topic):
+    parts = sorted(Path(folder).glob(f"*/topic={topic}/part-*"))
+    texts = [part.read_text("utf-8") for part in parts]
     return "".join(texts).split("\n")[:-1]
 
 
@@ -155,7 +163,7 @@ def test_encoding_and_decoding_is_an_exact_round_trip(spark, awkward_dir):
 
 def test_replayed_history_is_written_one_message_per_line(spark, awkward_dir, tmp_path):
     encoded = jobs.encode_telemetry_messages(spark, awkward_dir, tmp_path).collect()
-    written = lines_under(tmp_path / "replayed_messages" / "topic=iot_telemetry")
+    written = lines_under(tmp_path / "topics", "iot_telemetry")
     assert sorted(written) == sorted(row.payload for row in encoded)
 
 
@@ -166,9 +174,9 @@ def test_every_message_goes_to_exactly_one_topic(spark, tmp_path):
     verdicts = jobs.validate_and_route_messages(spark, data_dir, tmp_path).orderBy("message_id")
     errors = [row.error for row in verdicts.collect()]
 
-    topics = tmp_path / "routed_messages"
-    assert [*map(json.loads, lines_under(topics / "topic=iot_telemetry"))] == [valid]
-    letters = [*map(json.loads, lines_under(topics / "topic=iot_telemetry_dlq"))]
+    topics = tmp_path / "topics"
+    assert [*map(json.loads, lines_under(topics, "iot_telemetry"))] == [valid]
+    letters = [*map(json.loads, lines_under(topics, "iot_telemetry_dlq"))]
     expected = [{"corrupted_event": p, "error": e} for p, e in zip(payloads[1:], errors[1:])]
     assert sorted(letters, key=repr) == sorted(expected, key=repr)
 

@@ -5,8 +5,10 @@ from decimal import Decimal
 import pytest
 
 from frostline import jobs
+from frostline.plans.models import margin, route
+from frostline.plans.models.data_tests import run_tests
 from frostline.plans.models.quality import check_models
-from frostline.sources.tables import RAW_TELEMETRY
+from frostline.sources.tables import RAW_TELEMETRY, literal_table
 from tests.support import frame, minute, reading, write_tables
 
 ROUTES = [
@@ -86,3 +88,10 @@ def test_quarantine_splits_the_input_and_a_rerun_replaces_both_tables(spark, awk
     everything = RAW_TELEMETRY.read(spark, awkward_dir).collect()
     assert sorted(map(repr, clean.union(quarantined).collect())) == sorted(map(repr, everything))
     assert check_models(clean).passed
+
+
+@pytest.mark.parametrize("test", [route.STAGING_TESTS[-1], margin.SPOILAGE_RISK_TESTS[-1]])
+def test_unlisted_labels_fail_the_test_of_accepted_values_and_null_does_not(spark, test):
+    labels = [*test.accepted, test.accepted[0].lower(), "UNHEARD_OF", None]
+    model = literal_table(spark, zip(labels), f"{test.column} string")
+    assert (test.name, run_tests(model, [test]).failures) == ("accepted_values", {test: 2})

@@ -5,9 +5,13 @@ import re
 import pytest
 
 from frostline import jobs
+from frostline.operators.skew import HOT_KEY_ROWS_SETTING
+from frostline.plans.ingest.loading import distinct_readings, handled_among, missing_readings
 from frostline.plans.ingest.messages import decode_messages
 from frostline.sources.tables import TELEMETRY_MESSAGES
-from tests.support import session_settings
+from frostline.sources.telemetry_store import TelemetryStore
+from frostline.sources.warehouse import Warehouse
+from tests.support import event, frame, messages_of, session_settings
 
 # The JVM only interprets methods with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -36,7 +40,6 @@ def explain(capsys):
         ("sensor_silences", 1),
         ("rolling_temperature", 1),
         ("resampled_temperature", 1),
-        ("readings_priced_at_event_time", 1),
     ],
 )
 def test_shuffle_counts(spark, sample_dir, explain, job, shuffles):
@@ -45,6 +48,36 @@ def test_shuffle_counts(spark, sample_dir, explain, job, shuffles):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [
+        # Two of the three shuffles carry only each market's last update of each day.
+        ("readings_priced_at_event_time", 1, 3),
+        # These two have stored the rows of their hot keys by then, in one more scan.
+        ("rolling_temperature", 1, 6),
+        ("shipment_cumulative_spoilage", 1, 5),
+    ],
+)
+def test_scans_of_the_readings_and_shuffles_when_keys_are_hot(
+    spark, sample_dir, explain, job, scans, shuffles
+):
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "200"}):
+        plan = explain(getattr(jobs, job)(spark, sample_dir))
+    assert plan.count("raw_telemetry.parquet") == scans
+    assert len(re.findall(r"\bExchange ", plan)) == shuffles
+
+
+def test_a_load_and_a_backfill_push_their_ranges_into_the_scan_of_history(spark, tmp_path, explain):
+    store = TelemetryStore.inside(Warehouse(spark, tmp_path))
+    messages = frame(spark, TELEMETRY_MESSAGES, messages_of([event()] * 3, first_id=70))
+    store.append_messages(decode_messages(messages))
+    plan = explain(handled_among(store, messages))
+    assert "GreaterThanOrEqual(message_id,70), LessThanOrEqual(message_id,72)" in plan
+    offered = distinct_readings(store.loaded_messages())
+    plan = explain(missing_readings(offered, store))
+    assert "LessThanOrEqual(event_timestamp,2025-03-01T" in plan
+
+
 @pytest.mark.parametrize("job", ["reroute_recommendations", "latest_container_status"])
 def test_readings_are_scanned_once_and_thinned_before_the_shuffle(spark, sample_dir, explain, job):
     plan = explain(getattr(jobs, job)(spark, sample_dir))

@@ -7,7 +7,14 @@ from unittest import mock
 import pytest
 
 from frostline import cli
-from frostline.sources.scratch import CHECKPOINT_SETTING, materialized, shared_folder
+from frostline.sources import files
+from frostline.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialized,
+    scratch_tables,
+    shared_folder,
+    temporary_tables,
+)
 from frostline.sources.warehouse import Warehouse
 
 
@@ -15,7 +22,10 @@ def test_job_parameters_are_options():
     parse = cli.build_parser().parse_args
     options = parse(["spoilage_classifier", "in", "--train-before", "2024-05-06"])
     assert (options.train_before, options.out_dir) == (datetime(2024, 5, 6), None)
-    assert parse(["stream_container_summary", "in"]).deliveries == 1
+    assert parse(["stream_container_summary", "in", "--keep-running"]).keep_running
+    audit = parse(["reroute_alert_audit", "in", "--as-of", "2024-05-06"])
+    assert audit.as_of == datetime(2024, 5, 6)
+    assert parse(["load_telemetry_topic", "kafka://broker:9092"]).topics == "kafka://broker:9092"
 
 
 def test_a_result_is_shown_or_stored(spark, awkward_dir, tmp_path, capsys):
@@ -38,6 +48,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Warehouse(spark).root != Warehouse(spark).root
 
 
+def test_temporary_tables_are_removed_and_nothing_else(spark):
+    lasting = materialized(spark.range(3), "numbers")
+    with scratch_tables(spark, "step") as store, temporary_tables(spark):
+        passing = [*store(spark.range(3)).inputFiles(), *materialized(lasting, "copy").inputFiles()]
+    assert passing and not any(files.exists(spark, path) for path in passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = mock.Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -2,75 +2,81 @@
 
 import random
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from frostline import jobs
+from frostline.sources.feeds import catch_up, follow
 from frostline.sources.tables import PRICE_UPDATES, RAW_TELEMETRY, TELEMETRY_MESSAGES
 from frostline.sources.telemetry_store import TelemetryStore
-from frostline.streaming.feeds import catch_up, follow
 from frostline.streaming.incidents import Incidents
 from frostline.streaming.ingest import ingest_writer
-from tests.expected_results import SQL_OF_JOB
+from tests.expected_results import FREE_COLUMNS, SQL_OF_JOB
 from tests.support import (
+    CONTINUING_JOBS,
     INPUT_TABLES,
-    STREAMS,
-    arrow_table,
+    STRESS_SETTINGS,
+    add_file,
     assert_matches_sql,
     event,
-    failing,
+    failing_to_publish,
     frame,
     messages_of,
     minute,
     reading,
+    session_settings,
     write_tables,
 )
 
 
-def add_file(data_dir, table, rows):
-    folder = Path(table.path(data_dir))
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
-def forget_last_commit(out_dir):
+def forget_last_commits(out_dir):
     """Leave things as a crash would that came after a batch's writes but before their record."""
-    last = max(out_dir.glob("progress/*/commits/[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrival_and_a_replayed_batch_change_nothing(spark, awkward_dir, tmp_path, name):
-    data_dir, out_dir = str(tmp_path / "in"), tmp_path / "out"
-    for half in (0, 1):
-        for table in INPUT_TABLES:
-            rows = pq.read_table(table.path(awkward_dir))
-            order = random.Random(0).sample(range(len(rows)), len(rows))
-            # The end-to-end flow streams only messages, onto a history that it copies once.
-            is_history = name == "messages_to_recommendations" and table is RAW_TELEMETRY
-            if table.arrival_column and not is_history:
-                add_file(data_dir, table, rows.take(order[half::2]))
-            elif half == 0:
-                add_file(data_dir, table, rows)
-        getattr(jobs, name)(spark, data_dir, out_dir, deliveries=1)
-    forget_last_commit(out_dir)
-    result = getattr(jobs, name)(spark, data_dir, out_dir, deliveries=1)
-    assert_matches_sql(result, awkward_dir, SQL_OF_JOB[name])
-
-
-def test_ingestion_recovers_from_a_crash_between_its_two_tables(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", telemetry_messages=messages_of([event(), "broken"]))
-    store = TelemetryStore(spark, str(tmp_path / "raw"), str(tmp_path / "letters"))
+    for commits in out_dir.glob("progress/*/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def run_on_growing_input(spark, folder, name, whole):
+    data_dir, out_dir, job = str(folder / "in"), folder / "out", getattr(jobs, name)
+    with session_settings(spark, STRESS_SETTINGS):
+        for third in range(3):
+            for table in INPUT_TABLES:
+                rows = pq.read_table(table.path(whole))
+                order = random.Random(0).sample(range(len(rows)), len(rows))
+                if table.arrival_column:
+                    add_file(data_dir, table, rows.take(order[third::3]))
+                elif third == 0:
+                    add_file(data_dir, table, rows)
+            job(spark, data_dir, out_dir)
+        forget_last_commits(out_dir)
+        result = job(spark, data_dir, out_dir).drop(*FREE_COLUMNS.get(name, []))
+        assert_matches_sql(result, whole, SQL_OF_JOB[name])
+
+
+@pytest.mark.parametrize("whole", ["awkward_dir"])
+@pytest.mark.parametrize("name", CONTINUING_JOBS)
+def test_three_runs_and_a_retry_equal_a_full_rebuild(request, side_by_side, name, whole):
+    side_by_side(request, run_on_growing_input)
+
+
+@pytest.mark.parametrize("unwritten", ["raw_telemetry.parquet", "letters"])
+def test_a_follower_sees_each_reading_once_although_ingestion_crashed(spark, tmp_path, unwritten):
+    def alerts():
+        return jobs.stream_arbitrage_alerts(spark, str(tmp_path), tmp_path / "out").count()
+
+    sent = messages_of([event(temperature_c=20), "broken"])
+    data_dir = write_tables(tmp_path / "in", telemetry_messages=sent)
+    store = TelemetryStore(spark, RAW_TELEMETRY.path(tmp_path), str(tmp_path / "letters"))
     messages = follow(spark, TELEMETRY_MESSAGES.path(data_dir), TELEMETRY_MESSAGES.schema)
     writer = ingest_writer(messages, store, str(tmp_path / "progress"))
-    with failing(TelemetryStore, "append_dead_letters"), pytest.raises(StreamingQueryException):
+    with failing_to_publish(unwritten), pytest.raises(StreamingQueryException):
         catch_up(writer)
+    assert alerts() == (unwritten == "letters")
     catch_up(writer)
-    assert (store.readings().count(), store.dead_letters().count()) == (1, 1)
+    assert (store.readings().count(), store.dead_letters().count(), alerts()) == (1, 1, 1)
 
     catch_up(ingest_writer(messages, store, str(tmp_path / "another stream")))
     assert (store.readings().count(), store.dead_letters().count()) == (2, 2)
@@ -81,12 +87,6 @@ def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
         jobs.stream_arbitrage_alerts(spark, str(tmp_path / "misspelt"))
 
 
-def test_a_replay_cannot_be_continued_from_other_files(spark, empty_dir, tmp_path):
-    jobs.stream_container_summary(spark, empty_dir, tmp_path, deliveries=1)
-    with pytest.raises(ValueError, match="another number of deliveries"):
-        jobs.stream_container_summary(spark, empty_dir, tmp_path, deliveries=2)
-
-
 def test_a_table_cannot_be_continued_without_its_progress(spark, empty_dir, tmp_path):
     (tmp_path / "incidents").mkdir()
     with pytest.raises(ValueError, match="cannot be continued"):
@@ -115,8 +115,8 @@ def test_a_late_reading_unites_incidents_across_days(spark, tmp_path):
 
 def test_a_late_quote_reaches_the_next_days_reading(spark, tmp_path):
     def advance(readings, updates):
-        add_file(data_dir, RAW_TELEMETRY, arrow_table(RAW_TELEMETRY, readings))
-        add_file(data_dir, PRICE_UPDATES, arrow_table(PRICE_UPDATES, updates))
+        add_file(data_dir, RAW_TELEMETRY, readings)
+        add_file(data_dir, PRICE_UPDATES, updates)
         paired = jobs.stream_high_risk_live_quotes(spark, data_dir, tmp_path / "out")
         return [row.quotes for row in paired.orderBy("event_timestamp").collect()]
 
@@ -126,3 +126,19 @@ def test_a_late_quote_reaches_the_next_days_reading(spark, tmp_path):
     assert advance(warm[:1], []) == [0]
     assert advance([], [quote]) == [1]
     assert advance(warm, [quote]) == [1, 1, 0]
+
+
+def test_a_quote_rewrites_only_the_readings_that_it_concerns(spark, tmp_path):
+    warm = [
+        reading(temperature_c=20.0, destination=market, event_timestamp=minute(m))
+        for market in ("Port", "Hall")
+        for m in range(0, 1440, 30)
+    ]
+    quote = (1, "Avocado", "Port", Decimal("4.00"), None, minute(610), None)
+    data_dir = add_file(tmp_path / "in", RAW_TELEMETRY, warm)
+    for updates in ([], [quote]):
+        add_file(data_dir, PRICE_UPDATES, updates)
+        paired = jobs.stream_high_risk_live_quotes(spark, data_dir, tmp_path)
+    written = spark.read.parquet(str(tmp_path / "live_quotes")).where("batch_id = 1").collect()
+    assert sorted(row.event_timestamp for row in written) == [minute(630), minute(660)]
+    assert (paired.count(), paired.where("quotes = 1").count()) == (len(warm), 2)
