@@ -18,15 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.alignment import MATCH, smith_waterman
-from frostline.llm.expressions import row_key
-from frostline.llm.words import (
-    Words,
-    hash_lists,
-    ranges,
-    run_starts,
-    small_batches,
-    split_words,
-)
+from frostline.llm.rows import row_key, without
+from frostline.llm.words import Words, hash_lists, ranges, run_starts, small_batches, split_words
 from frostline.sources.scratch import materialized, scratch_tables
 
 # Words are counted in this many cells, by hash. Shares, unlike counts, do not outgrow them.
@@ -133,9 +126,7 @@ def contamination_report(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leaks: Leaks = Leaks()) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    leaked = find_leaks(docs, benchmark, leaks).select("key")
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    return keyed.join(leaked, "key", "left_anti").select("row.*")
+    return without(docs, find_leaks(docs, benchmark, leaks))
 
 
 def _plain_words(texts: pa.Array) -> Words:

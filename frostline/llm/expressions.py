@@ -6,18 +6,12 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import let
+
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` mentions it.
-
-    Spark evaluates an expression inside a lambda anew for every element of the array.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null reads as the empty string."""
     return F.coalesce(F.col(name), F.lit(""))
@@ -28,11 +22,6 @@ def matches_of(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def row_key() -> Column:
-    """Names a document even if its id is null or reused. Only repeated rows share a key."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
-
-
 def constant(value: object, schema: str) -> Column:
     """Nested lists and dictionaries as one literal."""
     return F.from_json(F.lit(json.dumps(value)), schema)

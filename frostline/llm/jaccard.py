@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from frostline.llm.blocks import Block, map_with_totals, word_blocks
 from frostline.llm.components import connected_components
+from frostline.llm.rows import whole_row
 from frostline.llm.words import (
     Words,
     bit_lengths,
@@ -125,7 +126,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     groups = similar_groups(docs, similarity)
     surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", whole_row())
     once = first_per_group(named, ["doc_id"], ascending("row.text"))
     kept = once.join(surplus, "doc_id", "left_anti").select("row.*")
     return kept.union(docs.where(F.col("doc_id").isNull()))

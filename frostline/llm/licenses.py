@@ -17,8 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.expressions import constant, constant_rows, let, matches_of, row_key
+from frostline.functions.columns import let
+from frostline.llm.expressions import constant, constant_rows, matches_of
 from frostline.llm.license_templates import COMMON_LICENSES, TERMS, Template
+from frostline.llm.rows import row_key
 from frostline.sources.scratch import materialized, scratch_tables
 
 # How much longer than its template a notice may be.

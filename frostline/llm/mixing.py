@@ -10,12 +10,12 @@ its budget is met. Only the point where the last epoch stops has to be found; no
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.expressions import WORD, constant, text_or_empty
+from frostline.llm.rows import unwrapped, whole_row
 from frostline.sources.scratch import Store, materialized, scratch_tables
 
 LEVELS = ("domain", "lang", "source")
@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     domains = constant(dict(recipe.domains), "map<string, string>")
     domain = F.coalesce(domains[F.col("source")], F.lit(OTHER_DOMAIN))
     placed = docs.select(
-        F.struct("*").alias("row"),
+        whole_row(),
         F.array(domain, "lang", "source").alias("path"),
         F.xxhash64("doc_id", "text").alias("identity"),
         tokens.cast("bigint").alias("tokens"),
@@ -91,9 +91,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
         "shuffle_key": _shuffle_key(recipe.seed, F.col("epoch")),
         "leaf_budget": F.col("budget"),
     }
-    row = reduce(lambda struct, entry: struct.withField(*entry), added.items(), F.col("row"))
-    repeated = placed.join(plan, "path").withColumn("epoch", F.explode(taken))
-    return repeated.select(row.alias("row")).select("row.*")
+    return unwrapped(placed.join(plan, "path").withColumn("epoch", F.explode(taken)), added)
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostline.llm.expressions import constant, let
+from frostline.functions.columns import let
+from frostline.llm.expressions import constant
 
 LEARNING_RATE = 0.3
 # The L2 penalty on leaf values.

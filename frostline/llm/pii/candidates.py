@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostline.llm.expressions import let, matches_of, running_before
+from frostline.functions.columns import let
+from frostline.llm.expressions import matches_of, running_before
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 CONTEXT_CHARS = 32

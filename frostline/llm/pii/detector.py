@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.expressions import constant, let, matches_of, running_before
+from frostline.functions.columns import let
+from frostline.llm.expressions import constant, matches_of, running_before
 from frostline.llm.pii.boosting import Tree, fit_trees, logistic, margin, platt_scaling
 from frostline.llm.pii.candidates import KINDS, LOOSE, STRICT, features, is_valid, propose
 

@@ -15,7 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.llm.expressions import WORD, constant, let, matches_of, row_key, text_or_empty
+from frostline.functions.columns import let
+from frostline.llm.expressions import WORD, constant, matches_of, text_or_empty
+from frostline.llm.rows import row_key, without
 from frostline.sources.scratch import materialized
 
 # Quantiles are right within half of this ratio; smaller values than the least count as it.
@@ -93,9 +95,7 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def filter_by_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
-    rejected = judge_quality(docs, rules).where(~F.col("kept")).select("key")
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    return keyed.join(rejected, "key", "left_anti").select("row.*")
+    return without(docs, judge_quality(docs, rules).where(~F.col("kept")))
 
 
 def measure_text(text: Column) -> Column:
