@@ -5,6 +5,8 @@ All but the last return the columns they were given. How a stage treats nulls, e
 texts, ties and repeated rows is stated by the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from frostline.llm.pii.detector import fit_detector, redact_documents
 from frostline.llm.pii.examples import made_up_examples
 from frostline.llm.queries import GOOD_QUALITY, TRAINING_MIX, learned_quality
 from frostline.llm.tables import BENCHMARK, DOCUMENTS
+from frostline.session import build_session
 from frostline.sources.scratch import materialized, scratch_tables
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparations:
             docs = store(stage(spark, docs, sf_dir))
         return materialized(last(spark, docs, sf_dir), "training-corpus")
+
+
+def main() -> None:
+    """Run the pipeline from the command line or `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("result", help="new Parquet folder for the mixture")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
