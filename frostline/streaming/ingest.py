@@ -81,17 +81,30 @@ def reject_rate_writer(messages: DataFrame, path: str, progress_path: str) -> Da
     return for_each_batch(hourly_rejects(messages), replace, progress_path).outputMode("complete")
 
 
-def _ingest(feed: Feed, store: TelemetryStore) -> None:
-    feed.run(ingest_writer(feed.follow(TELEMETRY_MESSAGES), store, feed.progress_path))
+def _ingest(feed: Feed, store: TelemetryStore, topics: str | None = None) -> None:
+    if topics is None:
+        messages = feed.follow(TELEMETRY_MESSAGES)
+    else:
+        source = open_topics(feed.warehouse, topics)
+        messages = source.subscribe(TELEMETRY_TOPIC, feed.progress_path)
+    feed.run(ingest_writer(messages, store, feed.progress_path))
 
 
 def stream_ingest_with_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_running: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keep_running: bool = False,
+    topics: str | None = None,
 ) -> DataFrame:
-    """Ingest messages into the raw and dead-letter tables, surviving a stop and restart."""
+    """Ingest messages into the raw and dead-letter tables, surviving a stop and restart.
+
+    They come from the data folder or, if `topics` is `kafka://host:port` or a folder, from the
+    telemetry topic there, to which gateways then send without a validator between.
+    """
     feed = Feed(spark, "ingest", data_dir, out_dir, keep_running)
     store = TelemetryStore.inside(feed.warehouse)
-    _ingest(feed, store)
+    _ingest(feed, store, topics)
     return message_outcomes(store)
 
 

@@ -10,6 +10,8 @@ from frostline.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        # Tests run many tiny jobs, on which the optimizing compiler's work never pays off.
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn512m {QUICK_COMPILER}",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
