@@ -13,7 +13,7 @@ from frostline.operators.timeline import Timeline, per_timeline
 from frostline.plans.prices.current import usable_updates
 from frostline.sources.feeds import Feed, for_each_batch
 from frostline.sources.incremental import AppendedTable, MergedTable, touched_times
-from frostline.sources.scratch import cached, temporary_tables
+from frostline.sources.scratch import materialized, temporary_tables
 from frostline.sources.tables import PRICE_UPDATES, RAW_TELEMETRY
 
 
@@ -112,9 +112,11 @@ class LiveQuotes:
     def _add(self, arrivals: DataFrame, batch_id: int) -> None:
         is_quote, day = F.isnotnull("update_id"), filing_date("event_timestamp")
         at = to_micros("event_timestamp")
-        affected = self._hours(arrivals, at, at + F.when(is_quote, self._lookback).otherwise(0))
-        quoting = self._hours(affected, F.col("hour") - self._lookback, F.col("hour"))
-        with cached(arrivals), cached(affected), temporary_tables(arrivals.sparkSession):
+        until = at + F.when(is_quote, self._lookback).otherwise(0)
+        with temporary_tables(arrivals.sparkSession):
+            arrivals = materialized(arrivals, "arrivals")
+            affected = materialized(self._hours(arrivals, at, until), "affected-hours")
+            quoting = self._hours(affected, F.col("hour") - self._lookback, F.col("hour"))
             quotes = arrivals.where(is_quote).drop("container_id")
             self._quote_log.append(batch_id, quotes.withColumn("quote_date", day))
             # A retry must not mistake what its first attempt wrote for earlier rows.
@@ -158,7 +160,7 @@ class LiveQuotes:
             "update_id", *self._MARKET, "event_timestamp", "price_per_kg", F.lit(1).alias("one")
         )
         events = readings.unionByName(counted, allowMissingColumns=True)
-        timed = events.withColumn("at", to_micros("event_timestamp"))
+        timed = materialized(events.withColumn("at", to_micros("event_timestamp")), "events")
         return per_timeline(timed, self._MARKET, quoted).fillna(0, "quotes")
 
     def read(self) -> DataFrame:
