@@ -6,7 +6,7 @@ of a bounded sample of labelled texts are reduced by singular value decompositio
 Every document is then compared with every example, block by block and without a shuffle.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.llm.blocks import pack, unpack
 from frostline.llm.words import (
     Words,
     bit_lengths,
@@ -38,6 +39,7 @@ N_TERMS = _WORD_TERMS + _SHAPE_TERMS + 2 * _DISTANCES
 # Similarities are computed in blocks of this many, and count as tied when closer than this.
 BLOCK_PRODUCTS = 1 << 20
 TIE = 1e-9
+_FIT_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -91,25 +93,37 @@ def fit_neighbours(
         .limit(max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = (
+    examples = sorted(
         first_per_group(texts, ["doc_id"], ascending("text"))
         .select(F.xxhash64("doc_id").alias("position"), "label", "text")
-        .mapInArrow(_count_example_terms, "position bigint, label double, counts array<int>")
-        .toArrow()
-        .sort_by("position")
-    )
-    counts = examples["counts"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS)
-    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _unit_rows(np.sqrt(counts) * rarity)
-    # The eigenvectors of this small square matrix are the right singular vectors of `weighted`.
-    strengths, axes = np.linalg.eigh(weighted.T @ weighted)
-    axes = axes[:, strengths > TIE][:, -dimensions:]
-    return NeighbourModel(
-        projection=rarity[:, None] * axes,
-        vectors=_unit_rows(weighted @ axes),
-        labels=examples["label"].to_numpy(),
-        neighbours=neighbours,
+        .mapInArrow(_count_example_terms, "position bigint, label double, counts binary")
+        .collect()
     )
+    projection, vectors = _latent_space([example.counts for example in examples], dimensions)
+    marks = np.array([example.label for example in examples])
+    return NeighbourModel(projection, vectors, marks, neighbours)
+
+
+def _latent_space(packed_counts: Sequence[bytes], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The projection onto the leading singular vectors of the TF-IDF matrix, and its rows there.
+
+    The matrix is mostly zeros, so only a few of its rows are unpacked at a time.
+    """
+
+    def blocks() -> Iterator[np.ndarray]:
+        for start in range(0, len(packed_counts), _FIT_ROWS):
+            yield np.sqrt([unpack(row) for row in packed_counts[start : start + _FIT_ROWS]])
+
+    holders = sum((np.count_nonzero(block, axis=0) for block in blocks()), np.zeros(N_TERMS))
+    rarity = 1 + np.log((1 + len(packed_counts)) / (1 + holders))
+    gram = np.zeros((N_TERMS, N_TERMS))
+    for block in blocks():
+        weighted = _unit_rows(block * rarity)
+        gram += weighted.T @ weighted
+    strengths, axes = np.linalg.eigh(gram)
+    projection = rarity[:, None] * axes[:, np.flatnonzero(strengths > TIE)[-dimensions:]]
+    vectors = [_unit_rows(block @ projection) for block in blocks()]
+    return projection, np.vstack([np.empty((0, projection.shape[1])), *vectors])
 
 
 def quality_score(spark: SparkSession, model: NeighbourModel, text: Column | str) -> Column:
@@ -168,9 +182,9 @@ def _recurrences(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_example_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        counts = term_counts(batch["text"]).astype(np.int32)
-        described = batch.drop_columns("text").append_column("counts", pa.array(list(counts)))
-        yield described.filter(counts.any(axis=1))
+        counts = term_counts(batch["text"])
+        packed = pa.array([pack(row) for row in counts])
+        yield batch.drop_columns("text").append_column("counts", packed).filter(counts.any(axis=1))
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
