@@ -105,15 +105,16 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         total = round(recipe.corpus_share * (leaves.agg(F.sum("supply")).first()[0] or 0))
     wanted = leaves.where(F.least(*map(recipe.weight, range(len(LEVELS)))) > 0)
     capacity = F.sum(F.floor(F.col("supply") * recipe.max_epochs)).alias("capacity")
-    root = F.array().cast("array<string>")
-    budgets = leaves.sparkSession.range(1, numPartitions=1).select(root, F.lit(total))
-    for depth in range(len(LEVELS)):
-        nodes = (
-            wanted.groupBy(F.slice("path", 1, depth + 1).alias("path"))
-            .agg(capacity)
-            .withColumns({"parent": F.slice("path", 1, depth), "weight": recipe.weight(depth)})
-        )
-        budgets = _share_among_siblings(nodes.join(budgets.toDF("parent", "available"), "parent"))
+
+    def nodes(depth: int) -> DataFrame:
+        subtrees = wanted.groupBy(F.slice("path", 1, depth + 1).alias("path")).agg(capacity)
+        place = {"parent": F.slice("path", 1, depth), "weight": recipe.weight(depth)}
+        return subtrees.withColumns(place)
+
+    budgets = _share_among_siblings(nodes(0).withColumn("available", F.lit(total)))
+    for depth in range(1, len(LEVELS)):
+        parents = budgets.toDF("parent", "available")
+        budgets = _share_among_siblings(nodes(depth).join(parents, "parent"))
     return wanted.join(budgets, "path")
 
 
