@@ -5,10 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of `mark_possible_matches` has at most this many rows of 64 bits.
+BITMAP_CELLS = 1 << 20
+
 
 def row_key() -> Column:
     """Names a document even if its id is null or reused. Only repeated rows share a key."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def whole_row() -> Column:
@@ -28,3 +32,17 @@ def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of `docs` whose `row_key` is not the `key` of any finding."""
     keyed = docs.select(row_key(), whole_row())
     return keyed.join(findings.select("key"), "key", "left_anti").select("row.*")
+
+
+def mark_possible_matches(rows: DataFrame, findings: DataFrame, column: str) -> DataFrame:
+    """Add `possible`, which is false only if no finding has the row's value in `column`.
+
+    Those rows can skip the shuffle of a join with the findings. Only a bitmap of fixed greatest
+    size is broadcast; an overfull one marks more rows and misses none.
+    """
+    cell = F.shiftright(F.xxhash64(column), 6).bitwiseAND(BITMAP_CELLS - 1)
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{column}`) & 63))")
+    bitmap = findings.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    beside = rows.withColumn("cell", cell).join(F.broadcast(bitmap), "cell", "left")
+    possible = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    return beside.select(*rows.columns, possible.alias("possible"))
