@@ -9,30 +9,31 @@ from frostline.sources.scratch import Store
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """(node, root) for each node of `links` (node, other) that can reach a smaller one.
 
-    `root` is the smallest node within reach. The rounds grow with the logarithm of a component's
-    size and never add edges. A hub's neighbours are only aggregated and joined, never gathered.
+    `root` is the smallest node within reach. The steps grow with the logarithm of a component's
+    size and never add edges. A hub's edges are only aggregated and joined, never gathered.
     """
     ends = [F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")]
     edges = store(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
     while not _only_stars(edges):
-        edges = store(_small_star(_large_star(edges)).distinct())
+        edges = store(_small_star(store(_large_star(edges, store)), store).distinct())
     return edges.toDF("node", "root")
 
 
-def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "least")
+def _least_neighbours(edges: DataFrame, node: str, store: Store) -> DataFrame:
+    """Stored, because Spark splits the skewed partitions of a join only between plain tables."""
+    return store(edges.groupBy("high").agg(F.min("low")).toDF(node, "least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Move each node's larger neighbours to its least one."""
-    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    moved = edges.join(_least_neighbours(edges, "low", store), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    beside_least = edges.join(_least_neighbours(edges, "high"), "high")
+    beside_least = edges.join(_least_neighbours(edges, "high", store), "high")
     return beside_least.select(moved.alias("high"), F.col("least").alias("low"))
 
 

@@ -87,8 +87,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     Words have A to Z in lower case, and a text of any length is used whole. One with too few words
     is a single shingle; a null or wordless one has none and links with nothing. Repeated rows are
-    copies of each other, and rows that reuse an id are one node of the graph. A row without an id
-    links with nothing and has a null component. Other columns are ignored; no rows give no rows.
+    copies of each other. Equal sets are known by their least id, so two different sets whose least
+    ids agree are in one component. A row without an id links with nothing and has a null
+    component. Other columns are ignored, and no rows give no rows.
     """
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         sets = store(_shingle_sets(docs, similarity, store))
@@ -98,7 +99,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
                 F.min("doc_id").alias("node"), F.count("*").alias("copies")
             )
         )
-        tiles = _tiles(store(_bundles(linkable, classes)), store)
+        tiles = _tiles(store(_bundles(linkable, classes, store)), store)
         links = store(
             tiles.mapInArrow(
                 lambda batches: _join_tiles(batches, similarity),
@@ -106,17 +107,20 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
             )
         )
         partners = links.groupBy("digest").agg(F.sum("partners").alias("partners"))
-        members = linkable.select("doc_id", "digest").join(
-            classes.join(partners, "digest", "left"), "digest"
+        roots = connected_components(links.select("node", "other"), store)
+        groups = (
+            classes.join(partners, "digest", "left")
+            .join(roots, "node", "left")
+            .select(
+                "digest",
+                F.coalesce("root", "node").alias("component_id"),
+                (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
+            )
         )
-        n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
-        members = store(members.select("doc_id", "n_shingles", "node", n_links.alias("n_links")))
-        edges = links.select("node", "other").union(members.select("doc_id", "node"))
-        roots = connected_components(edges, store).withColumnRenamed("node", "doc_id")
-        loners = sets.where(F.col("digest").isNull()).select("doc_id", "n_shingles", F.lit(0))
-        rows = members.drop("node").union(loners).join(roots, "doc_id", "left")
-        component = F.coalesce("root", "doc_id").alias("component_id")
-        return materialized(rows.select("doc_id", "n_shingles", component, "n_links"), "groups")
+        members = linkable.select("digest", "doc_id", "n_shingles").join(store(groups), "digest")
+        loners = sets.where(F.col("digest").isNull())
+        alone = loners.select("doc_id", "n_shingles", F.col("doc_id").alias("own"), F.lit(0))
+        return materialized(members.drop("digest").union(alone), "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -205,12 +209,13 @@ def _describe_set(shingles: np.ndarray, frequencies: np.ndarray, similarity: Sim
     }
 
 
-def _bundles(linkable: DataFrame, classes: DataFrame) -> DataFrame:
+def _bundles(linkable: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
     """Distinct sets by anchor, each anchor's spread over as many bundles as they fill."""
     fill = F.greatest(F.count("*") / BUNDLE_SETS, F.sum("n_shingles") / BUNDLE_SHINGLES)
     spreads = classes.groupBy("anchor").agg(F.ceil(fill).alias("spread"))
     bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), F.col("spread")))
-    placed = classes.join(spreads, "anchor").withColumn("bundle", bundle)
+    crowded = store(spreads.where(F.col("spread") > 1))
+    placed = classes.join(crowded, "anchor", "left").withColumn("bundle", bundle)
     contents = linkable.select("digest", "shingles", "prefixes").dropDuplicates(["digest"])
     member = F.struct("digest", "node", "copies", "n_shingles", "shingles", "prefixes")
     return contents.join(placed, "digest").groupBy("bundle").agg(F.array_agg(member).alias("sets"))

@@ -74,6 +74,12 @@ def test_one_document_of_each_group_stays(spark):
     assert [row.doc_id for row in kept] == [None, 3, 5, 6]
 
 
+def test_sets_with_the_same_least_id_share_a_component(spark):
+    rows = [(1, text_of(5, 50)), (2, text_of(5, 50)), (1, text_of(6, 50)), (3, text_of(6, 50))]
+    groups = similar_groups(documents(spark, [*rows, (None, text_of(5, 50))])).orderBy("doc_id")
+    assert [row[2:] for row in groups.collect()] == [(None, 0), *[(1, 1)] * 4]
+
+
 def test_sample_groups_match_sql(spark, sample_dir):
     groups = near_duplicate_groups(spark, sample_dir).orderBy("doc_id")
     assert records(groups) == sql_rows(sample_dir, NEAR_DUPLICATE_GROUPS)
