@@ -1,5 +1,7 @@
 """The pipeline on a corpus with one case planted for each stage. The address is made up."""
 
+from itertools import pairwise
+
 import corpus_pipeline
 from frostline.llm.tables import DOCUMENTS
 from tests.llm.corpus import edited, prose, text_of, write_corpus
@@ -9,7 +11,7 @@ def junk(seed):
     return " ".join(f"{word.upper()}###" for word in prose(seed, 150))
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     item, original = text_of(-1, 40), prose(-2, 300)
     texts = {doc_id: text_of(doc_id, 150) for doc_id in range(10, 50)}
     texts |= {doc_id: junk(doc_id) for doc_id in range(50, 90)}
@@ -23,17 +25,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     }
     data_dir = write_corpus(tmp_path, list(texts.items()), labels, [(0, item)])
 
-    docs, dropped = DOCUMENTS.read(spark, data_dir), {}
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, docs, data_dir).write.parquet(str(tmp_path / name))
-        before, docs = docs, spark.read.parquet(str(tmp_path / name))
-        assert docs.dtypes == before.dtypes
-        dropped[name] = {row.doc_id for row in before.join(docs, "doc_id", "anti").collect()}
-    assert list(dropped.values()) == [{*range(50, 90), 100}, {102}, {103}, set()]
-    redacted = docs.where("doc_id = 104").first()
-    assert redacted.text == f"{text_of(104, 150)} [EMAIL]"
-    assert redacted.n_chars == len(redacted.text)
-
-    mixed = corpus_pipeline.run(spark, data_dir).select(*docs.columns)
-    assert mixed.exceptAll(docs).isEmpty()
-    assert 0.7 < mixed.count() / docs.count() < 0.9
+    inputs = []
+
+    def recorded(stage):
+        def run_stage(session, docs, sf_dir):
+            assert docs.dtypes == DOCUMENTS.read(session, sf_dir).dtypes
+            inputs.append({row.doc_id: row for row in docs.collect()})
+            return stage(session, docs, sf_dir)
+
+        return run_stage
+
+    stages = [(name, recorded(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    mixed = corpus_pipeline.run(spark, data_dir).collect()
+
+    dropped = [before.keys() - after.keys() for before, after in pairwise(inputs)]
+    assert dropped == [{*range(50, 90), 100}, {102}, {103}, set()]
+    clean = inputs[-1]
+    assert clean[104].text == f"{text_of(104, 150)} [EMAIL]"
+    assert clean[104].n_chars == len(clean[104].text)
+    assert all(row[:5] == tuple(clean[row.doc_id]) for row in mixed)
+    assert 0.7 < len(mixed) / len(clean) < 0.9
