@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from frostline.llm.blocks import pack, unpack
 from frostline.llm.expressions import text_or_empty
 from frostline.llm.words import bounds_of
 from frostline.operators.ranking import ascending
@@ -46,12 +47,17 @@ _SEGMENTS, _TEXT_SEGMENT = 5, 3
 _BATCH_SIZE = 500_000
 
 _FORMATTED_SCHEMA = (
-    "conv_id bigint, section bigint, part int, input_ids array<int>, loss_mask array<boolean>"
+    "conv_id bigint, section bigint, part int, whole boolean, "
+    "input_ids array<int>, loss_mask array<boolean>"
 )
 _DIGEST_SCHEMA = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_tokens bigint, loss_tokens bigint"
 )
+_REDUCED_SCHEMA = (
+    "conv_id bigint, section bigint, part int, ids binary, mask binary, "
+    f"digest struct<{_DIGEST_SCHEMA}>"
+)
 
 
 @dataclass(frozen=True)
@@ -132,8 +138,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format `turns` (conv_id, turn, role, text) as `input_ids` with a `loss_mask`.
 
-    An ordinary conversation is one row. A very long one is several, in the order of `section`
-    (null last) and `part`, so that no task holds it whole; nothing is cut off.
+    An ordinary conversation is one row in section 0, which is marked as `whole`. A very long one is
+    several, in the order of `section` (null last) and `part`, so that no task holds all of it;
+    nothing is cut off.
 
     Turns are ordered by number, null last, and ties by role and text; repeated rows all stay. A
     null role or text is empty, and rows with a null `conv_id` are one conversation. Other columns
@@ -146,16 +153,19 @@ def format_conversations(
         rows = (row for batch in batches for row in batch.to_pylist())
         return _in_batches(_format_sections(rows, ChatCodec(shared.value), layout), schema)
 
+    placed = turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.expr(f"turn div {layout.section_turns:d}").alias("section"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+    # A row without a role tells section 0 that its conversation has other sections.
+    notices = placed.where("NOT section <=> 0").select("conv_id", F.lit(0).alias("section"))
     return (
-        turns.select(
-            F.col("conv_id").cast("bigint"),
-            F.expr(f"turn div {layout.section_turns:d}").alias("section"),
-            "turn",
-            text_or_empty("role").alias("role"),
-            text_or_empty().alias("text"),
-        )
+        placed.unionByName(notices.distinct(), allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions(*ascending("conv_id", "turn", "role", "text"))
+        .sortWithinPartitions(*ascending("conv_id", "section", "turn", "role", "text"))
         .mapInArrow(assemble, _FORMATTED_SCHEMA)
     )
 
@@ -165,50 +175,61 @@ def digest_conversations(formatted: DataFrame, vocabulary: bytes) -> DataFrame:
 
     `turns_sha256` covers role, line feed, text and line feed of every turn. `loss_chars` and
     `loss_sha256` cover the unescaped text under the loss mask, and `formatted_chars` is the length
-    of the rendered template. A conversation's rows are hashed as they stream by, one at a time.
+    of the rendered template.
+
+    A `whole` conversation is digested where it lies, so its tokens are never shuffled. The rows of
+    the others are compressed, brought into order and hashed as they stream by, one at a time.
     """
     shared = formatted.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = to_arrow_schema(StructType.fromDDL(_DIGEST_SCHEMA))
+    reduced_schema = to_arrow_schema(StructType.fromDDL(_REDUCED_SCHEMA))
+    digest_schema = to_arrow_schema(StructType.fromDDL(_DIGEST_SCHEMA))
 
-    def read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChatCodec(shared.value)
-        rows = (
-            (conv_id.as_py(), np.asarray(ids.values), np.asarray(mask.values))
-            for batch in batches
-            for conv_id, ids, mask in zip(*batch.columns, strict=True)
-        )
-        digests = (_digest(key, parts, codec) for key, parts in groupby(rows, itemgetter(0)))
-        return _in_batches(digests, schema)
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        return _in_batches((_digest_or_pack(row, codec) for row in rows), reduced_schema)
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = ChatCodec(shared.value)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        conversations = (parts for _, parts in groupby(rows, itemgetter("conv_id")))
+        return _in_batches((_final_digest(parts, codec) for parts in conversations), digest_schema)
 
     return (
-        formatted.repartition("conv_id")
+        formatted.select("conv_id", "section", "part", "whole", "input_ids", "loss_mask")
+        .mapInArrow(reduce_rows, _REDUCED_SCHEMA)
+        .repartition("conv_id")
         .sortWithinPartitions(*ascending("conv_id", "section", "part"))
-        .select("conv_id", "input_ids", "loss_mask")
-        .mapInArrow(read_back, _DIGEST_SCHEMA)
+        .mapInArrow(finish, _DIGEST_SCHEMA)
     )
 
 
 def _format_sections(rows: Iterable[dict], codec: ChatCodec, layout: Layout) -> Iterator[dict]:
     for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
-        for part, (segments, replies) in enumerate(_parts(turns, codec, layout.part_tokens)):
+        for part, (segments, replies, alone) in enumerate(_parts(turns, codec, layout.part_tokens)):
             ids, mask = _splice(segments, replies, layout.learn_to_stop)
             place = {"conv_id": conv_id, "section": section, "part": part}
-            yield {**place, "input_ids": ids, "loss_mask": mask, "n_tokens": len(ids)}
+            tokens = {"input_ids": ids, "loss_mask": mask, "n_tokens": len(ids)}
+            yield {**place, "whole": alone and section == 0, **tokens}
 
 
 def _parts(
     turns: Iterable[dict], codec: ChatCodec, part_tokens: int
-) -> Iterator[tuple[list[list[int]], list[bool]]]:
-    """The segments of each row's turns, and which of those turns are replies."""
-    segments, replies, size = [], [], 0
+) -> Iterator[tuple[list[list[int]], list[bool], bool]]:
+    """Each row's segments, which of its turns are replies, and whether no other row is known."""
+    segments, replies, size, alone = [], [], 0, True
     for turn in turns:
+        if turn["role"] is None:
+            alone = False
+            continue
         if size >= part_tokens:
-            yield segments, replies
-            segments, replies, size = [], [], 0
+            yield segments, replies, False
+            segments, replies, size, alone = [], [], 0, False
         segments += codec.segments(turn["role"], turn["text"])
         replies.append(turn["role"] == ASSISTANT)
         size += sum(map(len, segments[-_SEGMENTS:]))
-    yield segments, replies
+    if segments:
+        yield segments, replies, alone
 
 
 def _splice(
@@ -224,10 +245,26 @@ def _splice(
     return ids, np.cumsum(steps[:-1]) > 0
 
 
+def _digest_or_pack(row: pa.StructScalar, codec: ChatCodec) -> dict:
+    ids, mask = np.asarray(row["input_ids"].values), np.asarray(row["loss_mask"].values)
+    reduced = {name: row[name].as_py() for name in ("conv_id", "section", "part")}
+    if row["whole"].as_py():
+        reduced["digest"] = _digest(reduced["conv_id"], [(ids, mask)], codec)
+    else:
+        reduced.update(ids=pack(ids.astype(np.int64)), mask=pack(mask.astype(np.int64)))
+    return {**reduced, "n_tokens": len(ids)}
+
+
+def _final_digest(rows: Iterator[dict], codec: ChatCodec) -> dict:
+    first = next(rows)
+    parts = ((unpack(row["ids"]), unpack(row["mask"]) > 0) for row in chain([first], rows))
+    return first["digest"] or _digest(first["conv_id"], parts, codec)
+
+
 def _digest(conv_id: int | None, parts: Iterable[tuple], codec: ChatCodec) -> dict:
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
     sums = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"], 0)
-    for _, ids, mask in parts:
+    for ids, mask in parts:
         for role, text in codec.turns(ids):
             turns_hash.update(f"{role}\n{text}\n".encode())
             sums["n_turns"] += 1

@@ -88,6 +88,27 @@ def test_a_huge_conversation_is_split_and_digested_whole(spark, vocabulary):
     assert digest.formatted_chars > len(everything)
 
 
+def test_whole_and_split_conversations_are_digested_alike(spark, vocabulary):
+    numbers = {1: [0, 1], 2: [0, 8], 3: [-8, 0], 4: [0, None], 5: [8], 6: range(8), None: [0, 9]}
+    turns = [
+        (conv_id, turn, "assistant", f"reply {turn}")
+        for conv_id, own in numbers.items()
+        for turn in own
+    ]
+    split = formatted(spark, vocabulary, turns, section_turns=8, part_tokens=30)
+    assert [row.conv_id for row in split.where("whole").collect()] == [1]
+
+    digests = [
+        chat.digest_conversations(rows.repartition(4), vocabulary).orderBy("conv_id").collect()
+        for rows in (split, formatted(spark, vocabulary, turns))
+    ]
+    assert digests[0] == digests[1]
+    assert {row.conv_id: row.loss_sha256 for row in digests[0]} == {
+        conv_id: sha256("".join(f"reply {turn}" for turn in own).encode()).hexdigest()
+        for conv_id, own in numbers.items()
+    }
+
+
 def test_no_turns_and_extra_columns(spark, vocabulary):
     assert chat.digest_conversations(formatted(spark, vocabulary, []), vocabulary).isEmpty()
     plain = frame(spark, CONVERSATIONS, [(1, 0, "user", "Hi")])
