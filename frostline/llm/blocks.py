@@ -11,11 +11,14 @@ word. This is the same aggregation and join on arrays instead of rows:
 4. Blocks are cogrouped with their answers.
 
 The number of shards grows with the corpus, so a task holds one block or one shard of bounded size,
-and nothing is broadcast or collected.
+and nothing is broadcast or collected. From about 100 GB of text, a block has too few keys for each
+shard to be worth packing. It then sends wider ranges to *relays*, which aggregate the keys of many
+blocks, ask on their behalf and pass the answers back. The totals are the same on every route.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +32,11 @@ from frostline.sources.scratch import Store
 
 BLOCK_WORDS = 1_000_000
 SHARD_KEYS = 2_000_000
+# A route takes another hop before its packed rows would hold fewer keys than this.
+ROW_KEYS = 128
+
+_QUESTIONS = "asker bigint, range bigint, steps binary, values binary"
+_ANSWERS = "asker bigint, range bigint, changes binary"
 
 
 class Block(NamedTuple):
@@ -42,6 +50,31 @@ class Block(NamedTuple):
         return self.rows.field(name).to_numpy(zero_copy_only=False)
 
 
+class Route(NamedTuple):
+    """The way of keys to their shards: each hop cuts a range of shards into `fan_out` ranges."""
+
+    n_shards: int
+    fan_out: int
+    range_shards: int
+
+    @classmethod
+    def of(cls, n_words: int, entries_per_word: float) -> "Route":
+        """The first hop of the shortest route that keeps shards small and rows full."""
+        needed = max(1, math.ceil(n_words * entries_per_word / SHARD_KEYS))
+        widest = max(2, int(BLOCK_WORDS * entries_per_word / ROW_KEYS))
+        hops = next(hops for hops in count(1) if widest**hops >= needed)
+        fan_out = math.ceil(needed ** (1 / hops))
+        return cls(fan_out**hops, fan_out, fan_out ** (hops - 1))
+
+    def next_hop(self) -> "Route":
+        """The rest of the route, as a relay sees it."""
+        return self._replace(range_shards=self.range_shards // self.fan_out)
+
+    def ranges(self, keys: np.ndarray) -> np.ndarray:
+        """The range that each key is sent to on this hop."""
+        return keys // np.uint64((2**64 - 1) // self.n_shards * self.range_shards)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers. Bytes of equal weight go together, so small values cost little."""
     unsigned = np.ascontiguousarray(values).view(np.uint64).ravel()
@@ -139,51 +172,84 @@ def map_with_totals(
     `combine`. `entries_per_word` is an estimate that only sets the number of shards.
     """
     n_words = blocks.select(F.explode("rows.n_words")).agg(F.sum(F.col("col") + 1)).first()[0]
-    n_shards = max(1, math.ceil((n_words or 0) * entries_per_word / SHARD_KEYS))
-    shard_width = np.uint64((2**64 - 1) // n_shards)
+    route = Route.of(n_words or 0, entries_per_word)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             keys, values, _ = reduce_by_key(*entries(_decode_block(stored)), combine)
             if len(keys):
-                yield _questions(stored["block"][0].as_py(), keys // shard_width, keys, values)
-
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answers(questions, combine)
+                yield _questions(stored["block"][0].as_py(), route.ranges(keys), keys, values)
 
     def conclude(stored: pa.Table, answers: pa.Table) -> pa.Table:
         block = _decode_block(stored)
         totals, places = reduce_by_key(*entries(block), combine)[1:]
         if len(totals):
-            in_order = answers.sort_by("shard")["changes"].to_pylist()
-            totals ^= np.concatenate([unpack(changes) for changes in in_order])
+            totals ^= _changes(answers)
         return finish(block, totals[places])
 
-    questions = blocks.mapInArrow(ask, "asker bigint, shard bigint, steps binary, values binary")
-    answer_schema = "asker bigint, shard bigint, changes binary"
-    answers = store(questions.groupBy("shard").applyInArrow(answer, answer_schema))
+    answers = _answered(blocks.mapInArrow(ask, _QUESTIONS), route, combine, store)
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(conclude, schema)
 
 
+def _answered(questions: DataFrame, route: Route, combine: np.ufunc, store: Store) -> DataFrame:
+    """An answer to each question. A range of several shards gets a relay for each of them."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        return _answers(received, combine)
+
+    if route.range_shards == 1:
+        return store(questions.groupBy("range").applyInArrow(answer, _ANSWERS))
+
+    onward = route.next_hop()
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, values, _ = reduce_by_key(*_opened(received)[:2], combine)
+        asked = _questions(received["relay"][0].as_py(), onward.ranges(keys), keys, values)
+        return pa.Table.from_batches([asked])
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(received, combine, _changes(answers))
+
+    relay = F.col("range") * route.range_shards + F.pmod(F.xxhash64("asker"), route.range_shards)
+    relays = store(questions.withColumn("relay", relay)).groupBy("relay")
+    answers = _answered(relays.applyInArrow(pass_on, _QUESTIONS), onward, combine, store)
+    return store(relays.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS))
+
+
 def _questions(
-    block: int, shards: np.ndarray, keys: np.ndarray, values: np.ndarray
+    asker: int, ranges: np.ndarray, keys: np.ndarray, values: np.ndarray
 ) -> pa.RecordBatch:
-    """A row for each shard that owns some of the sorted keys, which travel as differences."""
-    starts = np.flatnonzero(run_starts(shards))
+    """A row for each range that holds some of the sorted keys, which travel as differences."""
+    starts = np.flatnonzero(run_starts(ranges))
     columns = {
-        "asker": np.full(len(starts), block),
-        "shard": shards[starts].astype(np.int64),
+        "asker": np.full(len(starts), asker),
+        "range": ranges[starts].astype(np.int64),
         "steps": [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts[1:])],
         "values": [pack(part) for part in np.split(values, starts[1:])],
     }
     return pa.record_batch(columns)
 
 
-def _answers(questions: pa.Table, combine: np.ufunc) -> pa.Table:
-    """Each total as the bits in which it differs from the asker's own value: mostly none."""
-    keys = [np.cumsum(unpack(steps.as_py())) for steps in questions["steps"]]
-    cuts = bounds_of([len(part) for part in keys])[1:-1]
+def _opened(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and values of all questions, end to end, and where one ends and the next begins."""
+    keys = [np.cumsum(unpack(steps.as_py()).view(np.uint64)) for steps in questions["steps"]]
     values = np.concatenate([unpack(part.as_py()) for part in questions["values"]])
-    totals, places = reduce_by_key(np.concatenate(keys), values, combine)[1:]
+    return np.concatenate(keys), values, bounds_of([len(part) for part in keys])[1:-1]
+
+
+def _answers(questions: pa.Table, combine: np.ufunc, learned: np.ndarray | int = 0) -> pa.Table:
+    """Each total as the bits in which it differs from the asker's own value: mostly none.
+
+    A relay has `learned` in the same form how the true totals differ from those of its questions.
+    """
+    keys, values, cuts = _opened(questions)
+    totals, places = reduce_by_key(keys, values, combine)[1:]
+    totals ^= learned
     changes = [pack(part) for part in np.split(totals[places] ^ values, cuts)]
-    return questions.select(["asker", "shard"]).append_column("changes", pa.array(changes))
+    return questions.select(["asker", "range"]).append_column("changes", pa.array(changes))
+
+
+def _changes(answers: pa.Table) -> np.ndarray:
+    """The answers to one asker, in the order of its keys."""
+    in_order = answers.sort_by("range")["changes"].to_pylist()
+    return np.concatenate([unpack(changes) for changes in in_order])

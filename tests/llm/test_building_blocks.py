@@ -6,6 +6,7 @@ from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -54,8 +55,22 @@ def test_packed_integers_come_back(values):
     assert blocks.unpack(blocks.pack(np.array(values, np.int64))).tolist() == values
 
 
-def test_totals_cover_all_blocks_and_shards(spark, monkeypatch):
+@pytest.mark.parametrize("n_words", [0, 10**6, 5 * 10**9, 10**11, 2 * 10**13, 10**15])
+def test_shards_stay_small_and_rows_full_at_every_size(n_words):
+    route = blocks.Route.of(n_words, entries_per_word=1)
+    assert n_words / route.n_shards <= blocks.SHARD_KEYS
+    assert blocks.BLOCK_WORDS / route.fan_out >= blocks.ROW_KEYS
+
+
+@pytest.mark.parametrize(
+    ("row_keys", "route"),
+    [(128, (11, 11, 1)), (250_000, (16, 4, 4)), (300_000, (27, 3, 9))],
+    ids=["direct", "one relay", "two relays"],
+)
+def test_totals_cover_all_blocks_and_shards(spark, monkeypatch, row_keys, route):
     monkeypatch.setattr(blocks, "SHARD_KEYS", 300)
+    monkeypatch.setattr(blocks, "ROW_KEYS", row_keys)
+    assert blocks.Route.of(3020, entries_per_word=1) == route
     texts = [*ODD_TEXTS, *(text_of(seed, 100) for seed in range(30))]
     with scratch_tables(spark, "totals") as store:
         counted = blocks.map_with_totals(
