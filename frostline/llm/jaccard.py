@@ -12,6 +12,8 @@ Nothing is done per pair outside a task:
 - Similar sets are gathered in *bundles* of bounded size; a large family fills many bundles.
 - Bundles that share a prefix shingle meet in a task, which filters and verifies their pairs as
   matrices. It returns a count and one link per set, enough to keep the components whole.
+- The *core* of a large family is verified at once: its sets lie so close to the family's consensus
+  that every two of them provably link. Its bundles meet all their neighbours except each other.
 """
 
 import hashlib
@@ -94,18 +96,13 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         sets = store(_shingle_sets(docs, similarity, store))
         linkable = sets.where(F.col("digest").isNotNull())
-        classes = store(
-            linkable.groupBy("digest", "anchor", "n_shingles").agg(
-                F.min("doc_id").alias("node"), F.count("*").alias("copies")
-            )
-        )
+        classes = _classes(linkable, similarity, store)
         tiles = _tiles(store(_bundles(linkable, classes, store)), store)
-        links = store(
-            tiles.mapInArrow(
-                lambda batches: _join_tiles(batches, similarity),
-                "digest binary, node bigint, other bigint, partners bigint",
-            )
+        verified = tiles.mapInArrow(
+            lambda batches: _join_tiles(batches, similarity),
+            "digest binary, node bigint, other bigint, partners bigint",
         )
+        links = store(verified.union(_core_links(classes, store)))
         partners = links.groupBy("digest").agg(F.sum("partners").alias("partners"))
         roots = connected_components(links.select("node", "other"), store)
         groups = (
@@ -209,32 +206,99 @@ def _describe_set(shingles: np.ndarray, frequencies: np.ndarray, similarity: Sim
     }
 
 
+def _classes(linkable: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Each distinct set's least id, number of copies and `core`, which is then its anchor too."""
+    classes = store(
+        linkable.groupBy("digest", "anchor", "n_shingles").agg(
+            F.min("doc_id").alias("node"), F.count("*").alias("copies")
+        )
+    )
+    crowded = store(_crowded_anchors(classes))
+    if crowded.isEmpty():
+        return classes.withColumn("core", F.lit(None).cast("bigint"))
+    placed = classes.join(_cores(linkable, crowded, similarity, store), "digest", "left")
+    return store(placed.withColumn("anchor", F.coalesce("core", "anchor")))
+
+
+def _crowded_anchors(classes: DataFrame) -> DataFrame:
+    """The anchors whose sets fill several bundles: how many (`spread`), and their `documents`."""
+    fill = F.greatest(F.count("*") / BUNDLE_SETS, F.sum("n_shingles") / BUNDLE_SHINGLES)
+    sizes = [F.ceil(fill).alias("spread"), F.sum("copies").alias("documents")]
+    return classes.groupBy("anchor").agg(*sizes).where(F.col("spread") > 1)
+
+
+def _cores(
+    linkable: DataFrame, crowded: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """(digest, core) for the sets that are close to the consensus of a crowded anchor.
+
+    A consensus holds the shingles of more than half of the anchor's documents, so it is at most
+    twice their mean size. If it has c shingles, and two sets lack r1 and r2 of them and add x1 and
+    x2, their similarity is at least (c - r1 - r2) / (c + x1 + x2). That reaches t whenever both
+    have 2 * (r + t * x) <= (1 - t) * c.
+
+    A set is held against the best-supported consensus that contains its anchor. So a copy whose
+    edit happened to change its anchor still joins the core of its family.
+    """
+    votes = linkable.join(crowded, "anchor").select(
+        F.xxhash64("anchor").alias("core"), "documents", F.explode("shingles").alias("shingle")
+    )
+    tally = votes.groupBy("core", "documents", "shingle").agg(F.count("*").alias("votes"))
+    agreed = store(tally.where(2 * F.col("votes") > F.col("documents")))
+    consensus = store(agreed.groupBy("core").agg(F.array_agg("shingle").alias("consensus")))
+    strongest = F.max_by("core", F.struct("votes", "core")).alias("core")
+    homes = store(agreed.groupBy(F.col("shingle").alias("anchor")).agg(strongest))
+
+    compared = linkable.join(homes, "anchor").join(consensus, "core")
+    held = F.size(F.array_intersect("shingles", "consensus")).cast("bigint")
+    size = F.size("consensus").cast("bigint")
+    part, whole = similarity.threshold.as_integer_ratio()
+    edits = whole * size + part * F.col("n_shingles") - (whole + part) * held
+    return compared.where(2 * edits <= (whole - part) * size).select("digest", "core").distinct()
+
+
+def _core_links(classes: DataFrame, store: Store) -> DataFrame:
+    """Each set of a core leads to the core's least node and has all its other sets as partners."""
+    members = classes.where(F.col("core").isNotNull())
+    totals = members.groupBy("core").agg(
+        F.min("node").alias("other"), F.sum("copies").alias("documents")
+    )
+    partners = (F.col("documents") - F.col("copies")).alias("partners")
+    return members.join(store(totals), "core").select("digest", "node", "other", partners)
+
+
 def _bundles(linkable: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
     """Distinct sets by anchor, each anchor's spread over as many bundles as they fill."""
-    fill = F.greatest(F.count("*") / BUNDLE_SETS, F.sum("n_shingles") / BUNDLE_SHINGLES)
-    spreads = classes.groupBy("anchor").agg(F.ceil(fill).alias("spread"))
-    bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), F.col("spread")))
-    crowded = store(spreads.where(F.col("spread") > 1))
+    bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), F.coalesce("spread", F.lit(1))))
+    crowded = store(_crowded_anchors(classes))
     placed = classes.join(crowded, "anchor", "left").withColumn("bundle", bundle)
     contents = linkable.select("digest", "shingles", "prefixes").dropDuplicates(["digest"])
     member = F.struct("digest", "node", "copies", "n_shingles", "shingles", "prefixes")
-    return contents.join(placed, "digest").groupBy("bundle").agg(F.array_agg(member).alias("sets"))
+    gathered = contents.join(placed, "digest").groupBy("bundle", "core")
+    return gathered.agg(F.array_agg(member).alias("sets"))
 
 
 def _tiles(bundles: DataFrame, store: Store) -> DataFrame:
-    """Each bundle alone, and each two that share a prefix shingle under the first order."""
+    """Each bundle alone, and each two that share a prefix shingle under the first order.
+
+    Tiles within a core are never formed: a bundle first finds the other *parties* that hold a
+    shingle, a whole core counting as one, and only then their bundles.
+    """
     first_prefixes = F.flatten(F.transform("sets.prefixes", lambda prefixes: prefixes[0]))
     shingle = F.explode(F.array_distinct(first_prefixes)).alias("shingle")
-    postings = bundles.select("bundle", shingle)
+    postings = bundles.select(F.coalesce("core", "bundle").alias("party"), "bundle", shingle)
+    others = postings.toDF("other_party", "other", "shingle")
     neighbours = store(
-        postings.join(postings.toDF("other", "shingle"), "shingle")
-        .where(F.col("bundle") < F.col("other"))
+        postings.join(store(others.drop("other").distinct()), "shingle")
+        .where(F.col("party") < F.col("other_party"))
+        .join(others, ["other_party", "shingle"])
         .select("bundle", "other")
         .distinct()
     )
-    across = neighbours.join(bundles, "bundle").join(bundles.toDF("other", "other_sets"), "other")
-    within = bundles.where(F.size("sets") > 1).select("sets", F.lit(None))
-    return across.select("sets", "other_sets").union(within)
+    contents = bundles.select("bundle", "sets")
+    across = neighbours.join(contents, "bundle").join(contents.toDF("other", "other_sets"), "other")
+    within = bundles.where(F.col("core").isNull() & (F.size("sets") > 1))
+    return across.select("sets", "other_sets").union(within.select("sets", F.lit(None)))
 
 
 def _join_tiles(

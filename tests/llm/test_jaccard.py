@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import random
 from fractions import Fraction
 
 import pytest
@@ -53,6 +54,32 @@ def test_groups_and_link_counts_equal_all_pairs(spark, monkeypatch, similarity,
     assert sorted(map(tuple, rows)) == all_pairs(texts, similarity)
 
 
+def test_a_large_family_of_close_copies_needs_no_tiles(spark, monkeypatch):
+    def counted_tiles(bundles, store):
+        tiles = make_tiles(bundles, store)
+        counts.append(tiles.count())
+        return tiles
+
+    counts, make_tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    texts = [" ".join(edited(prose(7, 200), 2, seed)) for seed in range(3000)]
+    groups = similar_groups(documents(spark, texts)).collect()
+    assert [row[2:] for row in groups] == [(0, 2999)] * 3000
+    assert counts == [0]
+
+
+def test_sets_on_both_sides_of_the_edge_of_a_core_link_exactly(spark, monkeypatch):
+    def variant(number):
+        lacking, added = divmod(number % 42, 7)
+        held = random.Random(number).sample(range(40), 40 - lacking)
+        return " ".join([*(f"w{word}" for word in held), *(f"x{number}-{n}" for n in range(added))])
+
+    monkeypatch.setattr(jaccard, "BUNDLE_SETS", 9)
+    texts, similarity = [variant(number) for number in range(168)], Similarity(shingle_words=1)
+    rows = similar_groups(documents(spark, texts), similarity).collect()
+    assert sorted(map(tuple, rows)) == all_pairs(texts, similarity)
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     words, long_text = [f"w{number}" for number in range(20)], text_of(3, 60_000)
     texts = [
