@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from frostline.llm.blocks import Block, map_with_totals, word_blocks
 from frostline.llm.components import connected_components
-from frostline.llm.rows import whole_row
+from frostline.llm.rows import mark_possible_matches, whole_row
 from frostline.llm.words import (
     Words,
     bit_lengths,
@@ -124,13 +124,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep the document with the least id of each of the `similar_groups`, with all its columns.
 
     Of rows that share that id, the one with the least text stays. Rows without an id all stay.
+    Only the texts whose id may be surplus or reused are shuffled.
     """
     groups = similar_groups(docs, similarity)
     surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", whole_row())
-    once = first_per_group(named, ["doc_id"], ascending("row.text"))
-    kept = once.join(surplus, "doc_id", "left_anti").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    reused = groups.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_row())
+    marked = mark_possible_matches(rows, surplus.union(reused), "doc_id")
+    in_doubt = F.col("possible") & F.col("doc_id").isNotNull()
+    leaders = marked.where(in_doubt).join(surplus, "doc_id", "left_anti")
+    once = first_per_group(leaders, ["doc_id"], ascending("row.text"))
+    return marked.where(~in_doubt).select("row.*").union(once.select("row.*"))
 
 
 def _shingle_sets(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
