@@ -18,7 +18,7 @@ blocks, ask on their behalf and pass the answers back. The totals are the same o
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -114,17 +114,45 @@ def word_blocks(texts: DataFrame, store: Store) -> DataFrame:
     A block's array `rows` holds the other columns of its texts and their `n_words`. Blocks are
     numbered once, as they are written, so tasks that are run again see the same ones.
     """
-    row_type = texts.drop("text").withColumn("n_words", F.lit(0).cast("bigint")).schema
+    return _stored_blocks(texts, "text", _encode_blocks, store)
+
+
+def hashed_blocks(texts: DataFrame, store: Store) -> DataFrame:
+    """Like `word_blocks`, for texts that are given as an array of hashes, `words`."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _fill_blocks(piece for batch in batches for piece in _hashed_pieces(batch))
+
+    return _stored_blocks(texts, "words", encode, store)
+
+
+def _stored_blocks(texts: DataFrame, column: str, encode: Callable, store: Store) -> DataFrame:
+    row_type = texts.drop(column).withColumn("n_words", F.lit(0).cast("bigint")).schema
     schema = f"rows array<{row_type.simpleString()}>, vocabulary binary, word_ids binary"
-    blocks = texts.mapInArrow(_encode_blocks, schema)
+    blocks = texts.mapInArrow(encode, schema)
     return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _fill_blocks(
+        (batch.drop_columns("text"), split_words(batch["text"])) for batch in small_batches(batches)
+    )
+
+
+def _hashed_pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Runs of whole rows, about an eighth of a block each, apart from their words."""
+    lengths = batch["words"].value_lengths().to_numpy()
+    cuts = np.flatnonzero(run_starts(8 * np.cumsum(lengths) // BLOCK_WORDS))
+    for start, stop in pairwise([*cuts.tolist(), len(batch)]):
+        piece = batch[start:stop]
+        hashes = piece["words"].flatten().to_numpy().view(np.uint64)
+        yield piece.drop_columns("words"), Words(hashes, bounds_of(lengths[start:stop]))
+
+
+def _fill_blocks(pieces: Iterable[tuple[pa.RecordBatch, Words]]) -> Iterator[pa.RecordBatch]:
     rows, hashes, size = [], [], 0
-    for batch in small_batches(batches):
-        words = split_words(batch["text"])
-        described = batch.drop_columns("text").append_column("n_words", pa.array(words.lengths))
+    for batch, words in pieces:
+        described = batch.append_column("n_words", pa.array(words.lengths))
         # A copy, as a view would keep the texts of the whole batch in memory.
         rows.append(pa.concat_arrays([described.to_struct_array()]))
         hashes.append(words.hashes)
@@ -148,7 +176,8 @@ def _encode_block(rows: pa.StructArray, hashes: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _decode_block(stored: pa.Table) -> Block:
+def decode_block(stored: pa.Table) -> Block:
+    """The block in the first row of a table of `word_blocks` or `hashed_blocks`."""
     rows = stored["rows"][0].values
     vocabulary = unpack(stored["vocabulary"][0].as_py()).view(np.uint64)
     hashes = vocabulary[unpack(stored["word_ids"][0].as_py())]
@@ -176,12 +205,12 @@ def map_with_totals(
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            keys, values, _ = reduce_by_key(*entries(_decode_block(stored)), combine)
+            keys, values, _ = reduce_by_key(*entries(decode_block(stored)), combine)
             if len(keys):
                 yield _questions(stored["block"][0].as_py(), route.ranges(keys), keys, values)
 
     def conclude(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _decode_block(stored)
+        block = decode_block(stored)
         totals, places = reduce_by_key(*entries(block), combine)[1:]
         if len(totals):
             totals ^= _changes(answers)
