@@ -107,12 +107,13 @@ class PrefixMaximum:
         return found
 
 
-def collinear_chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
+def collinear_chains(anchors: Sequence[Anchor], free_gap: int = 0) -> Iterator[list[Anchor]]:
     """Divide anchors into chains that advance in both texts, the best chain first.
 
     The anchors' cores must be disjoint and in order in the text. A gap's cost is linear, so it
     splits into a term for each of its two anchors, and the best predecessor is a prefix maximum
-    over positions in the source (Abouelhoda and Ohlebusch, 2005).
+    over positions in the source (Abouelhoda and Ohlebusch, 2005). Each anchor earns, besides its
+    length, the cost of skipping `free_gap` words in both texts.
     """
     core_ends = sorted({anchor.source_start + anchor.core for anchor in anchors})
     tree = PrefixMaximum(len(core_ends), (-np.inf, -1))
@@ -120,7 +121,7 @@ def collinear_chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
     for index, anchor in enumerate(anchors):
         credit, previous = tree.best(bisect_right(core_ends, anchor.source_start))
         inherited = credit - CHAIN_GAP_COST * (anchor.start + anchor.source_start)
-        scores.append(anchor.length + max(inherited, 0))
+        scores.append(anchor.length + 2 * CHAIN_GAP_COST * free_gap + max(inherited, 0))
         predecessors.append(previous if inherited > 0 else None)
         credit = scores[-1] + CHAIN_GAP_COST * (anchor.end + anchor.source_end)
         tree.offer(bisect_left(core_ends, anchor.source_start + anchor.core), (credit, index))
