@@ -30,6 +30,7 @@ FILTER_CELLS_PER_SEED, MAX_FILTER_CELLS = 4, 1 << 22
 # Punctuation outside ASCII: Latin-1 signs, general punctuation and East Asian punctuation.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _PUNCTUATION_TO_BLANK = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+_ALIGNMENT = ("start", "end", "score", "similarity")
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,11 @@ class Leaks:
     `verbatim_words` equal words in a row. Items of fewer than `min_item_words` occur by chance and
     are not looked for.
 
-    A seed has `seed_words` words, which carry `min_seed_bits` of surprise and occur together in at
-    most `max_seed_items` items. An item keeps its `min_seeds` rarest n-grams in any case, so a
-    whole copy is always found.
+    A seed has `seed_words` words, which carry `min_seed_bits` of surprise. An item keeps its
+    `min_seeds` most distinctive n-grams in any case, so a whole copy is always found.
+
+    Other seeds that occur in more than `max_seed_items` different texts belong to a *template*.
+    They are aligned like any seed, but only `min_similarity` makes a template a copy.
     """
 
     min_similarity: float = 0.5
@@ -72,7 +75,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leaks: Leaks = Leaks()) ->
     spark, texts = docs.sparkSession, docs.select(row_key(), "text")
     key_type = texts.schema["key"].dataType.simpleString()
     with scratch_tables(spark, "leaks") as store:
-        items = store(_item_words(benchmark, leaks))
+        named = store(_item_words(benchmark, leaks))
+        items = store(named.groupBy("item_words").agg(F.min("item").alias("item")))
+        item_ids = named.drop("item").join(items, "item_words").select("item", "item_id")
         seeds = store(_rare_seeds(items, _word_surprise(texts), leaks))
         seed_filter = spark.sparkContext.broadcast(_bloom_filter(seeds))
         margin = _reach(items.agg(F.max(F.size("item_words"))).first()[0] or 0)
@@ -82,19 +87,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leaks: Leaks = Leaks()) ->
             "seed array<bigint>, place array<bigint>",
         )
         passages = store(passages.withColumn("passage", F.monotonically_increasing_id()))
+        own_place = F.when(F.col("own"), F.col("place"))
         pairs = (
             passages.select("passage", F.inline(F.arrays_zip("seed", "place")))
             .join(seeds, "seed")
             .groupBy("passage", "item")
-            .agg(F.min("place").alias("first_seed"), F.max("place").alias("last_seed"))
+            .agg(
+                F.min("place").alias("first_seed"),
+                F.max("place").alias("last_seed"),
+                F.min(own_place).alias("first_own"),
+                F.max(own_place).alias("last_own"),
+            )
             .join(passages.drop("seed", "place"), "passage")
             .join(items, "item")
         )
         found = pairs.mapInArrow(
             lambda batches: _align_pairs(batches, leaks),
-            f"key {key_type}, item_id bigint, start bigint, end bigint, score bigint, "
+            f"key {key_type}, item bigint, start bigint, end bigint, score bigint, "
             "similarity double",
         )
+        found = found.join(item_ids, "item").select("key", "item_id", *_ALIGNMENT)
         return materialized(found.distinct(), "leaks")
 
 
@@ -181,7 +193,10 @@ def _item_words(benchmark: DataFrame, leaks: Leaks) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, surprise: np.ndarray, leaks: Leaks) -> DataFrame:
-    """(item, seed, mask) for each seed; `mask` is the seed's bits in its cell of the filter."""
+    """(item, seed, mask, own) for each seed.
+
+    `mask` is the seed's bits in its cell of the filter, and `own` is false for those of a template.
+    """
 
     def list_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,9 +217,11 @@ def _rare_seeds(items: DataFrame, surprise: np.ndarray, leaks: Leaks) -> DataFra
     holders = ngrams.groupBy("seed").agg(F.count("*").alias("items"))
     crowd = F.greatest("items", F.lit(leaks.max_seed_items))
     rank = F.row_number().over(Window.partitionBy("item").orderBy(crowd, F.desc("bits"), "seed"))
-    rare = (F.col("bits") >= leaks.min_seed_bits) & (F.col("items") <= leaks.max_seed_items)
+    best = F.col("rank") <= leaks.min_seeds
+    own = (best | (F.col("items") <= leaks.max_seed_items)).alias("own")
     ranked = ngrams.join(holders, "seed").withColumn("rank", rank)
-    return ranked.where(rare | (F.col("rank") <= leaks.min_seeds)).select("item", "seed", "mask")
+    kept = ranked.where(best | (F.col("bits") >= leaks.min_seed_bits))
+    return kept.select("item", "seed", "mask", own)
 
 
 def _filter_masks(hashes: np.ndarray) -> np.ndarray:
@@ -249,19 +266,33 @@ def _seeded_passages(
 def _align_pairs(batches: Iterable[pa.RecordBatch], leaks: Leaks) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        places = batch.select(["first_word", "first_seed", "last_seed"]).to_pydict().values()
-        for row, (first_word, first_seed, last_seed) in enumerate(zip(*places, strict=True)):
+        places = batch.select(["first_word", "first_seed", "last_seed", "first_own", "last_own"])
+        for row, (shift, *seeds) in enumerate(zip(*places.to_pydict().values(), strict=True)):
             item = batch["item_words"][row].values.to_numpy()
-            skipped = max(first_seed - _reach(len(item)), 0)
-            text = batch["words"][row].values.to_numpy()[skipped : last_seed + _reach(len(item))]
-            score, end = smith_waterman(item, text)
-            needed = MATCH * min(leaks.min_similarity * len(item), leaks.verbatim_words)
-            if score >= math.ceil(needed):
-                _, length = smith_waterman(item[::-1], text[:end][::-1])
-                end += first_word + skipped
-                found.append((row, end - length, end, score, score / (MATCH * len(item))))
+            text = batch["words"][row].values.to_numpy()
+            if copy := _best_copy(item, text, tuple(seeds[:2]), tuple(seeds[2:]), leaks):
+                score, start, end = copy
+                found.append((row, start + shift, end + shift, score, score / (MATCH * len(item))))
         if found:
             rows, *values = map(list, zip(*found, strict=True))
-            pair = batch.select(["key", "item_id"]).take(rows)
-            names = [*pair.column_names, "start", "end", "score", "similarity"]
-            yield pa.record_batch([*pair.columns, *values], names=names)
+            pair = batch.select(["key", "item"]).take(rows)
+            yield pa.record_batch([*pair.columns, *values], names=[*pair.column_names, *_ALIGNMENT])
+
+
+def _best_copy(
+    item: np.ndarray, text: np.ndarray, seeded: tuple, own: tuple, leaks: Leaks
+) -> tuple[int, int, int] | None:
+    """Score, start and end of a copy, given the first and last of all seeds and of the own ones."""
+    needed_words = {seeded: leaks.min_similarity * len(item)}
+    if None not in own:
+        needed_words[own] = min(needed_words[seeded], leaks.verbatim_words)
+    for (first_seed, last_seed), words in needed_words.items():
+        needed, skipped = math.ceil(MATCH * words), max(first_seed - _reach(len(item)), 0)
+        near = text[skipped : last_seed + _reach(len(item))]
+        # Only words that both have can score, which rules out most templates without aligning.
+        if MATCH * np.isin(item, near).sum() >= needed:
+            score, end = smith_waterman(item, near)
+            if score >= needed:
+                _, length = smith_waterman(item[::-1], near[:end][::-1])
+                return score, skipped + end - length, skipped + end
+    return None

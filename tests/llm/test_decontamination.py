@@ -59,6 +59,23 @@ def test_a_template_that_many_items_share_is_no_leak(spark):
     assert [row.doc_id for row in kept.collect()] == [0]
 
 
+def test_a_long_passage_is_a_leak_however_many_items_share_it(spark):
+    passage = " ".join(f"shared{number}" for number in range(90))
+    items = [f"{passage} {text_of(seed, 10)}" for seed in range(40)]
+    docs = documents(spark, [passage, text_of(901, 5000)])
+    report = contamination_report(docs, benchmark(spark, items))
+    assert sorted(report.collect()) == [(0, True, 40, 0, 0.9), (1, False, 0, None, 0)]
+
+
+def test_a_text_under_many_ids_keeps_all_its_seeds(spark):
+    item = [f"word{number}" for number in range(80)]
+    excerpts = [" ".join(item[start : start + 13]) for start in range(68)]
+    items = [" ".join(item) + "?" * marks for marks in range(40)]
+    docs = documents(spark, [*excerpts, text_of(901, 20_000)])
+    report = sorted(contamination_report(docs, benchmark(spark, items)).collect())
+    assert [row.n_items for row in report] == [40] * 68 + [0]
+
+
 @pytest.mark.parametrize("items", [[], [None, "", "too few words"]])
 def test_without_usable_items_everything_stays(spark, items):
     docs = documents(spark, ["too few words", None])
