@@ -1,7 +1,7 @@
 """Patterns that propose spans of personal data, and the features by which those are judged.
 
-All quantifiers are possessive or bounded and all matches start at the edge of a run, so a scan
-takes linear time and no stack, even on a megabyte of digits.
+All quantifiers are possessive, bounded or pass once over a run, and all matches start at the edge
+of a run, so a scan takes linear time and no stack, even on a megabyte of digits.
 """
 
 from collections.abc import Sequence
@@ -67,9 +67,9 @@ LOOSE = (
     Generator(
         "secret",
         "[0-9]|[A-Z]{16}",
-        r"(?<![\w-])(?=[\w-]{16})(?=[\w-]{0,200}?(?:\d|[A-Z]{16}))[\w-]{16,200}+(?![\w-])",
+        r"(?<![\w-])(?=[\w-]{16})(?=[\w-]*?(?:\d|[A-Z]{16}))[\w-]{16,}+",
     ),
-    Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;=:]{6,200}+"""),
+    Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;=:]{6,}+"""),
 )
 
 # Words before a span that speak for its kind, and words that speak against any.
@@ -93,7 +93,7 @@ _FORMS = (
     "^[0-9a-f]+$",
     "^[A-Za-z]+$",
     r"^(?:19|20)\d\d([./-])\d\d\1\d\d|^\d\d([./-])\d\d\2(?:19|20)\d\d",
-    r"^(?:(?:19|20)\d\d\D?)+$",
+    r"^(?:(?:19|20)\d\d\D?+)++$",
     r"\d{3}\)?[ .-]\d{3}[.-]\d{4}$",
     "^(?:AKIA|ASIA|AIza|gh[pos]_|sk[-_]|xox[bp]-)",
     r"(?i)\Wdot\W",
@@ -180,7 +180,7 @@ def features(candidate: Column) -> Column:
     of_format = [
         F.length(value),
         F.length(F.regexp_extract(value, r"\d+", 0)),
-        F.length(F.regexp_extract(value, r"\d+$", 0)),
+        F.length(F.regexp_extract(value, r"(?<!\d)\d++$", 0)),
         _passes_luhn(value, 13),
         *(F.regexp_count(value, F.lit(characters)) for characters in _CHARACTER_CLASSES),
         *(value.rlike(form) for form in _FORMS),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostline.llm.pii import boosting
+from frostline.llm.pii.candidates import LOOSE, features, propose
 from frostline.llm.pii.detector import fit_detector, personal_spans, redact_documents
 from frostline.llm.pii.examples import made_up_examples, made_up_sentences
 from frostline.llm.queries import personal_data_report
@@ -82,6 +83,20 @@ def test_the_model_adds_loose_forms_and_spares_look_alikes(spark, detector):
     assert redact(spark, detector, [*redactions, *harmless]) == [*redactions.values(), *harmless]
 
 
+def test_a_long_secret_is_redacted_to_its_end(spark, detector):
+    # A token made up for the test.
+    token = "aB3xK9mQ7z" * 40
+    texts = [f"then token={token} and", f"use ghp_{token} now"]
+    assert redact(spark, detector, texts) == ["then token=[SECRET] and", "use [SECRET] now"]
+
+
+def test_tokens_of_any_length_are_proposed_and_described_whole(spark):
+    tokens = ["x" * 300 + "7", "2020" * 50_000 + "xy"]
+    secrets = F.filter(propose(F.col("text"), LOOSE), lambda found: found["kind"] == "secret")
+    rows = documents(spark, tokens).select("text", secrets["value"], F.transform(secrets, features))
+    assert all(values == [text] and described for text, values, described in rows.collect())
+
+
 def test_precision_and_recall_on_sentences_that_were_not_trained_on(spark, detector):
     sentences = list(made_up_sentences(2000, seed=99))
     found = spans_of(spark, detector, [sentence["text"] for sentence in sentences])
