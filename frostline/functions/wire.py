@@ -4,6 +4,8 @@ Values are parsed into `variant`, which keeps apart what a typed `from_json` wou
 key from a null one, and a bare number from a quoted one.
 """
 
+import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -22,6 +24,30 @@ _BARE_INFINITY = r'(?s)\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 _DECIMAL_NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d++)?+(Z|[+-]\d\d:\d\d)?+\z"
 
+_BLANKS = r"[ \t\r\n]*+"
+# Values that every JSON reader takes alike: no escaped surrogate, negative zero or huge number.
+_PLAIN_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])\p{XDigit}{4})*+"'
+_PLAIN_NUMBER = (
+    r"(?:-(?=[0.]*+[1-9]))?+(?:0|[1-9]\d{0,17}+)(?:\.\d{1,20}+)?+(?:[eE][+-]?+\d\d?+)?+"
+)
+
+
+def is_plain_object(payload: str, text_keys: Sequence[str], number_keys: Sequence[str]) -> Column:
+    """Whether the payload is one JSON object with just these keys, each null or of its type.
+
+    The keys may come in any order. Such a payload can be read without `variant`, whose casts cost
+    several times as much as parsing. False says nothing about a payload's validity.
+    """
+    values = dict.fromkeys(text_keys, _PLAIN_TEXT) | dict.fromkeys(number_keys, _PLAIN_NUMBER)
+    # Each member ends in an empty group, and a reference to a group that never matched fails.
+    member = "|".join(
+        f'{re.escape(key)}"{_BLANKS}:{_BLANKS}(?:{value}|null)()' for key, value in values.items()
+    )
+    all_seen = "".join(rf"\{group}" for group in range(1, len(values) + 1))
+    ending = rf"{_BLANKS}(?:,{_BLANKS}(?!\z)|\}}{_BLANKS}\z)"
+    members = f'(?:"(?:{member}){ending}){{{len(values)}}}'
+    return F.col(payload).rlike(rf"\A{_BLANKS}\{{{_BLANKS}{members}\z{all_seen}")
+
 
 def parse_object(payload: Column | str, object_type: str, variant_key: str) -> Column:
     """The payload as a struct or map of `object_type`; null unless it is exactly one JSON object.

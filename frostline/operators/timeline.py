@@ -4,6 +4,7 @@ A window partitioned by container would give the shared factory id, and with it
 the table, to a single task. So `per_timeline` runs a computation in two ways. Ordinary keys are
 shuffled once and scanned whole. Hot keys are cut into one-minute slices that are scanned in
 parallel, and one summary row per slice carries what the slices need to know of each other.
+The number of tasks follows the number of rows, so a task's memory does not grow with the table.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.times import MINUTE, floor_to
 from frostline.operators.measures import Measures, aggregates, of_results, total
-from frostline.operators.skew import hot_keys
+from frostline.operators.skew import hot_keys, key_sizes, scan_tasks
 from frostline.sources.scratch import materialized
 
 _SLICE = "_slice"
@@ -25,12 +26,14 @@ class Timeline:
     """Rows grouped by `keys` and sorted by `order`, whose first column is an integer position.
 
     Keys and order columns must not be null. With a `slice_width`, no task gets more of a group
-    than that range of positions; the results are the same with and without one.
+    than that range of positions; the results are the same with and without one. The slices are
+    spread over `slice_tasks` tasks, by default as many as Spark chooses.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...] = ("at",)
     slice_width: int | None = None
+    slice_tasks: int | None = None
 
     def points(self, rows: DataFrame, *values: Column) -> DataFrame:
         """Reduce rows to one per key and place in the order."""
@@ -48,13 +51,13 @@ class Timeline:
         if self.slice_width is None:
             return points.withColumns({"previous": previous, "following": following})
 
-        points = self._sliced(points)
+        sliced = self._sliced(points)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carry = points.groupBy(*self.keys, _SLICE).agg(
+        carry = sliced.groupBy(*self.keys, _SLICE).agg(
             F.lag(F.max(point)).over(slices).alias("_carried_previous"),
             F.lead(F.min(point)).over(slices).alias("_carried_following"),
         )
-        local = points.withColumns({"previous": previous, "following": following})
+        local = self._spread(points).withColumns({"previous": previous, "following": following})
         return self._with_carry(local, carry, {"previous": F.coalesce, "following": F.coalesce})
 
     def running(
@@ -69,20 +72,20 @@ class Timeline:
         if self.slice_width is None:
             return rows.withColumns(local)
 
-        rows = self._sliced(rows)
+        sliced = self._sliced(rows)
         earlier_slices = (
             Window.partitionBy(*self.keys)
             .orderBy(F.desc(_SLICE) if reverse else _SLICE)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carry = rows.groupBy(*self.keys, _SLICE).agg(
+        carry = sliced.groupBy(*self.keys, _SLICE).agg(
             *[
                 m.aggregate(m.aggregate(m.column)).over(earlier_slices).alias(f"_carried_{name}")
                 for name, m in measures.items()
             ]
         )
         combiners = {name: measure.combine for name, measure in measures.items()}
-        return self._with_carry(rows.withColumns(local), carry, combiners)
+        return self._with_carry(self._spread(rows).withColumns(local), carry, combiners)
 
     def runs(
         self, points: DataFrame, continues: Column, *values: Column, constant: Sequence[str] = ()
@@ -163,6 +166,12 @@ class Timeline:
             return rows
         return rows.withColumn(_SLICE, floor_to(self.order[0], self.slice_width))
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """The sliced rows in `slice_tasks` partitions, unless an earlier scan has placed them."""
+        if self.slice_tasks is None or _SLICE in rows.columns:
+            return self._sliced(rows)
+        return self._sliced(rows).repartition(self.slice_tasks, *self.keys, _SLICE)
+
     def _window(self, reverse: bool = False) -> WindowSpec:
         partition = self.keys if self.slice_width is None else (*self.keys, _SLICE)
         order = [F.desc(name) for name in self.order] if reverse else self.order
@@ -186,9 +195,13 @@ def per_timeline(
 ) -> DataFrame:
     """Apply `compute(rows, timeline)` to ordinary and to hot keys, and unite the results."""
     whole = Timeline(tuple(keys), tuple(order))
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return compute(rows.repartition(*keys), whole)
-    ordinary = compute(rows.where(~hot).repartition(*keys), whole)
-    sliced = compute(rows.where(hot), replace(whole, slice_width=slice_width))
+    sizes = key_sizes(rows, keys)
+    tasks = scan_tasks(rows.sparkSession, sizes.ordinary_rows)
+    partitioning = keys if tasks is None else (tasks, *keys)
+    if sizes.hot is None:
+        return compute(rows.repartition(*partitioning), whole)
+    ordinary = compute(rows.where(~sizes.hot).repartition(*partitioning), whole)
+    hot_tasks = scan_tasks(rows.sparkSession, sizes.hot_rows)
+    in_slices = replace(whole, slice_width=slice_width, slice_tasks=hot_tasks)
+    sliced = compute(rows.where(sizes.hot), in_slices)
     return ordinary.unionByName(sliced.drop(_SLICE))

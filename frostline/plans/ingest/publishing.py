@@ -14,7 +14,6 @@ from frostline.plans.ingest.messages import (
 )
 from frostline.sources import files
 from frostline.sources.feeds import Feed, batch_name
-from frostline.sources.scratch import materialized
 from frostline.sources.tables import RAW_TELEMETRY, TELEMETRY_MESSAGES
 from frostline.sources.topics import DEAD_LETTER_TOPIC, TELEMETRY_TOPIC, open_topics
 from frostline.sources.warehouse import Warehouse
@@ -84,9 +83,10 @@ def encode_telemetry_messages(
 ) -> DataFrame:
     """Turn stored readings back into wire messages, to replay history onto the topic.
 
-    `topics` is as for `validate_and_route_messages`. Every run replays the whole history.
+    `topics` is as for `validate_and_route_messages`. Every run replays the whole history. Only the
+    topic is written: the result encodes the same input files again when it is read.
     """
-    encoded = materialized(encode_readings(RAW_TELEMETRY.read(spark, data_dir)), "replay")
+    encoded = encode_readings(RAW_TELEMETRY.read(spark, data_dir))
     records = encoded.select(F.lit(TELEMETRY_TOPIC), "payload").toDF("topic", "value")
     open_topics(Warehouse(spark, out_dir), topics).send(records)
     return encoded

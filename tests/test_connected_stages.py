@@ -22,6 +22,7 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     event,
+    failing,
     failing_to_publish,
     frame,
     messages_of,
@@ -154,3 +155,13 @@ def test_views_follow_the_raw_table_and_lost_names_are_regained(spark, tmp_path)
     spark.sql("DROP DATABASE regained CASCADE")
     ModelCatalog(Warehouse(spark.newSession(), tmp_path), "regained")
     assert counts() == [2, 1]
+
+
+def test_a_replay_writes_nothing_but_its_messages(spark, tmp_path):
+    data_dir = add_file(tmp_path / "in", RAW_TELEMETRY, [reading()] * 2)
+    with failing(DataFrameWriter, "parquet"):
+        replayed = jobs.encode_telemetry_messages(spark, data_dir, tmp_path)
+    add_file(data_dir, RAW_TELEMETRY, [reading(container_id="later")])
+    sent = [row.value for row in spark.read.text(str(tmp_path / "topics")).collect()]
+    assert len(sent) == 2
+    assert [row.payload for row in replayed.collect()] == sent

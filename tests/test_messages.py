@@ -6,8 +6,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from frostline import jobs
+from frostline.plans.ingest import messages
 from frostline.plans.ingest.messages import WIRE_KEYS, decode_messages, encode_readings
 from frostline.sources.tables import (
     RAW_TELEMETRY,
@@ -189,3 +191,37 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     messages = messages_from_kafka(fetched).collect()
     assert len({row.message_id for row in messages}) == 4
     assert {(row.received_at, row.payload) for row in messages} == {(datetime(2025, 3, 1), "é")}
+
+
+def test_sound_messages_need_no_close_examination_in_any_layout(spark):
+    sound = event(origin='Öst "Dock"\n', commodity=None, vibration_g=1.5e-9, humidity_pct=70)
+    payloads = [
+        json.dumps(sound),
+        json.dumps(sound, separators=(",", ":"), ensure_ascii=False),
+        json.dumps(sound, indent=2, sort_keys=True),
+    ]
+    read = messages.with_plain_readings(frame(spark, TELEMETRY_MESSAGES, messages_of(payloads)))
+    expected = {name: reading(**sound)[name] for name in READING_COLUMNS}
+    assert [row["plain"] for row in records(read)] == [expected] * 3
+
+
+@pytest.mark.parametrize("check_temperature", [True, False])
+def test_plain_reading_agrees_with_close_examination(spark, monkeypatch, check_temperature):
+    rng = random.Random(2)
+    numbers = [
+        *"-0 -0.0 -0e0 0 5. .5 5e0 1E+1 1e99 1e400 9007199254740993 0.00000000000000000001".split(),
+        *(f"{rng.uniform(-30, 60):.{rng.randrange(24)}{rng.choice('fe')}}" for _ in range(2000)),
+    ]
+    texts = r"\ud83d \ude9a \ud83d\ude9a 🚚 \u0000 \u00e9 \u12 \/ \x \\ null Infinity".split()
+    payloads = [
+        *(payload for cases in PAYLOADS_BY_REASON.values() for payload in cases),
+        *(VALID.replace(old, number) for old in ("5.0", "70.0") for number in numbers),
+        *(VALID.replace("Farm", text * times) for text in texts for times in (0, 1, 100, 101)),
+        VALID.replace("commodity", "origin"),
+        VALID.replace("origin", r"\u006frigin"),
+        *(VALID.replace("}", ending) for ending in (",", ", ", "}}", "}\f", ', "origin": "X"}')),
+    ]
+    quick = decode(spark, payloads, check_temperature=check_temperature)
+    monkeypatch.setattr(messages, "_plain_reading", lambda _: F.lit(None))
+    close = decode(spark, payloads, check_temperature=check_temperature)
+    assert [*map(repr, quick)] == [*map(repr, close)]
