@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from frostline.functions.columns import present
 from frostline.functions.times import MINUTE, floor_to
 from frostline.operators.measures import Measures, aggregates, of_results
-from frostline.operators.skew import hot_keys
+from frostline.operators.skew import key_sizes, partitioned_for_scan, scan_tasks
 from frostline.operators.timeline import Timeline
 from frostline.sources.scratch import materialized
 
@@ -44,18 +44,20 @@ def aggregate_intervals(
     the `rows` themselves, or what `scan(rows, timeline)` makes of them, as for `per_timeline`.
     """
     keys = list(keys)
+    sizes = key_sizes(rows, keys)
 
     def points(some_rows: DataFrame, slice_width: int | None = None) -> DataFrame:
         if scan is None:
             return some_rows
-        placed = some_rows if slice_width else some_rows.repartition(*keys)
-        return scan(placed, Timeline(tuple(keys), slice_width=slice_width))
+        if slice_width is None:
+            placed = partitioned_for_scan(some_rows, keys, sizes.ordinary_rows)
+            return scan(placed, Timeline(tuple(keys)))
+        tasks = scan_tasks(rows.sparkSession, sizes.hot_rows)
+        return scan(some_rows, Timeline(tuple(keys), slice_width=slice_width, slice_tasks=tasks))
 
     intervals = intervals.where(present(*keys)).where("first <= last")
     limit = rows.sparkSession.conf.get(DIRECT_INTERVALS_SETTING, str(DEFAULT_DIRECT_INTERVALS))
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        hot = F.lit(False)
+    hot = F.lit(False) if sizes.hot is None else sizes.hot
     busy = intervals.groupBy(*keys).count().where(hot | (F.col("count") > int(limit))).drop("count")
     ordinary = points(rows.where(~hot))
     if busy.isEmpty():

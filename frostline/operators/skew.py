@@ -43,6 +43,12 @@ def scan_tasks(spark: SparkSession, rows: float) -> int | None:
     return cores * math.ceil(needed / cores) if needed > 1 else None
 
 
+def partitioned_for_scan(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
+    """About `count` rows, partitioned by `keys` over their `scan_tasks`."""
+    tasks = scan_tasks(rows.sparkSession, count)
+    return rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A never-null filter on `keys` that holds for all the hot ones, or None if none is hot."""
     return key_sizes(rows, keys).hot

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.times import MINUTE, floor_to
 from frostline.operators.measures import Measures, aggregates, of_results, total
-from frostline.operators.skew import hot_keys, key_sizes, scan_tasks
+from frostline.operators.skew import hot_keys, key_sizes, partitioned_for_scan, scan_tasks
 from frostline.sources.scratch import materialized
 
 _SLICE = "_slice"
@@ -196,11 +196,10 @@ def per_timeline(
     """Apply `compute(rows, timeline)` to ordinary and to hot keys, and unite the results."""
     whole = Timeline(tuple(keys), tuple(order))
     sizes = key_sizes(rows, keys)
-    tasks = scan_tasks(rows.sparkSession, sizes.ordinary_rows)
-    partitioning = keys if tasks is None else (tasks, *keys)
     if sizes.hot is None:
-        return compute(rows.repartition(*partitioning), whole)
-    ordinary = compute(rows.where(~sizes.hot).repartition(*partitioning), whole)
+        return compute(partitioned_for_scan(rows, keys, sizes.ordinary_rows), whole)
+    placed = partitioned_for_scan(rows.where(~sizes.hot), keys, sizes.ordinary_rows)
+    ordinary = compute(placed, whole)
     hot_tasks = scan_tasks(rows.sparkSession, sizes.hot_rows)
     in_slices = replace(whole, slice_width=slice_width, slice_tasks=hot_tasks)
     sliced = compute(rows.where(sizes.hot), in_slices)

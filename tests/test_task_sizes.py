@@ -5,8 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from frostline.operators.intervals import OPEN_END, aggregate_intervals
+from frostline.operators.measures import highest, total
 from frostline.operators.skew import HOT_KEY_ROWS_SETTING
 from frostline.plans.conditions import episodes, series
+from frostline.plans.conditions.points import CONTAINER, timed
 from frostline.plans.learning import early_warning
 from tests.support import session_settings
 
@@ -71,3 +74,17 @@ def test_temperatures_are_resampled_in_small_tasks(small_tasks, containers):
 
 def test_health_changes_are_found_in_small_tasks(small_tasks):
     assert_in_small_tasks(episodes.find_health_changes(fleet(small_tasks)), 4000)
+
+
+def test_the_points_of_intervals_are_scanned_in_small_tasks(small_tasks):
+    def scan(rows, history):
+        marks = {"task": F.spark_partition_id(), "one": F.lit(1)}
+        return history.neighbours(rows).withColumns(marks)
+
+    rows = timed(fleet(small_tasks), CONTAINER)
+    always = rows.selectExpr("container_id", "0L AS first", f"{OPEN_END}L AS last").distinct()
+    measures = {"task": highest("task"), "points": total("one")}
+    found = aggregate_intervals(rows, always, CONTAINER, measures, scan)
+    sizes = [size for _, size in found.groupBy("task").sum("points").collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 2 * TASK_ROWS
