@@ -32,13 +32,14 @@ _PLAIN_NUMBER = (
 )
 
 
-def is_plain_object(payload: str, text_keys: Sequence[str], number_keys: Sequence[str]) -> Column:
+def is_plain_object(payload: str, keys: Sequence[str], number_keys: Sequence[str]) -> Column:
     """Whether the payload is one JSON object with just these keys, each null or of its type.
 
-    The keys may come in any order. Such a payload can be read without `variant`, whose casts cost
-    several times as much as parsing. False says nothing about a payload's validity.
+    All but the `number_keys` hold text. The keys may come in any order, though the given one is
+    recognized fastest. Such a payload can be read without `variant`, whose casts cost several times
+    as much as parsing. False says nothing about a payload's validity.
     """
-    values = dict.fromkeys(text_keys, _PLAIN_TEXT) | dict.fromkeys(number_keys, _PLAIN_NUMBER)
+    values = {key: _PLAIN_NUMBER if key in number_keys else _PLAIN_TEXT for key in keys}
     # Each member ends in an empty group, and a reference to a group that never matched fails.
     member = "|".join(
         f'{re.escape(key)}"{_BLANKS}:{_BLANKS}(?:{value}|null)()' for key, value in values.items()
@@ -46,7 +47,9 @@ def is_plain_object(payload: str, text_keys: Sequence[str], number_keys: Sequenc
     all_seen = "".join(rf"\{group}" for group in range(1, len(values) + 1))
     ending = rf"{_BLANKS}(?:,{_BLANKS}(?!\z)|\}}{_BLANKS}\z)"
     members = f'(?:"(?:{member}){ending}){{{len(values)}}}'
-    return F.col(payload).rlike(rf"\A{_BLANKS}\{{{_BLANKS}{members}\z{all_seen}")
+    in_any_layout = F.col(payload).rlike(rf"\A{_BLANKS}\{{{_BLANKS}{members}\z{all_seen}")
+    in_order = ", ?+".join(f'"{re.escape(key)}": ?+(?:{v}|null)' for key, v in values.items())
+    return F.col(payload).rlike(rf"\A\{{{in_order}\}}\z") | in_any_layout
 
 
 def parse_object(payload: Column | str, object_type: str, variant_key: str) -> Column:
@@ -125,7 +128,9 @@ def parse_event_time(text: Column | str) -> Column:
         zoned = F.when(has_offset, found).otherwise(F.concat(found, F.lit("Z")))
         return F.when(found.rlike(_ISO_TIME), zoned)
 
-    return from_micros(F.unix_micros(let(as_column(text), with_offset).try_cast("timestamp")))
+    # A named column is cheap to mention again, and `let` would keep Spark from compiling the step.
+    zoned = with_offset(F.col(text)) if isinstance(text, str) else let(text, with_offset)
+    return from_micros(F.unix_micros(zoned.try_cast("timestamp")))
 
 
 def format_event_time(time: Column | str) -> Column:

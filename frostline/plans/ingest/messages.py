@@ -78,7 +78,7 @@ def _reading() -> Column:
 
 @built_once
 def _plain_fields() -> Column:
-    is_plain = wire.is_plain_object("payload", (*TEXT_COLUMNS, "timestamp"), SENSOR_COLUMNS)
+    is_plain = wire.is_plain_object("payload", WIRE_KEYS, SENSOR_COLUMNS)
     return F.json_tuple(F.when(is_plain, F.col("payload")), *WIRE_KEYS)
 
 
@@ -148,7 +148,7 @@ def _with_reading(events: DataFrame, reading: Column) -> DataFrame:
 def with_plain_readings(messages: DataFrame, check_temperature: bool = True) -> DataFrame:
     """Add `plain`: the reading of each message that is evidently sound, and null for the others."""
     fields = messages.select("*", _plain_fields().alias(*_PLAIN_FIELDS.values()))
-    timed = with_evaluated(fields, "_plain_time", wire.parse_event_time(_PLAIN_FIELDS["timestamp"]))
+    timed = fields.withColumn("_plain_time", wire.parse_event_time(_PLAIN_FIELDS["timestamp"]))
     read = with_evaluated(timed, "plain", _plain_reading(check_temperature))
     return read.drop("_plain_time", *_PLAIN_FIELDS.values())
 
@@ -170,8 +170,8 @@ def decode_messages(messages: DataFrame, check_temperature: bool = True) -> Data
     """Add the reading columns, and the `reason` and `error` of each message that gives no reading.
 
     A topic that was validated upstream is decoded without `check_temperature`; a message is then
-    refused only if the raw table cannot hold it. Only the messages that `with_plain_readings` leaves
-    in doubt are examined value by value.
+    refused only if the raw table cannot hold it. Only the messages that `with_plain_readings`
+    leaves in doubt are examined value by value.
     """
     checks = VALIDATION_REASONS if check_temperature else (MALFORMED, MISSING_FIELDS)
     doubtful = F.isnull("plain")

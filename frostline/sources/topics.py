@@ -89,12 +89,13 @@ class FileTopics:
         noted = files.write_once(self._spark, progress_path, "passed_over", note_start)
         passed_over = self._spark.read.text(noted).toDF("delivery")
         file = F.col("_metadata.file_path")
+        delivery = F.substring_index(F.substring_index(file, "/", -3), "/", 1)
         messages = (
             file_stream(self._spark)
             .text(f"{deliveries}/topic={topic}")
             .select(
                 *_message(F.xxhash64(file, "value"), "_metadata.file_modification_time"),
-                F.split_part(file, F.lit("/"), F.lit(-3)).alias("delivery"),
+                delivery.alias("delivery"),
             )
         )
         return messages.join(passed_over, "delivery", "anti").drop("delivery")

@@ -225,3 +225,11 @@ def test_plain_reading_agrees_with_close_examination(spark, monkeypatch, check_t
     monkeypatch.setattr(messages, "_plain_reading", lambda _: F.lit(None))
     close = decode(spark, payloads, check_temperature=check_temperature)
     assert [*map(repr, quick)] == [*map(repr, close)]
+
+
+def test_sound_messages_are_read_without_interpreted_lambdas(spark, capsys):
+    read = messages.with_plain_readings(frame(spark, TELEMETRY_MESSAGES, messages_of([VALID])))
+    read.explain()
+    plan = capsys.readouterr().out
+    assert "json_tuple" in plan
+    assert "lambdafunction" not in plan
