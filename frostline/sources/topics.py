@@ -87,18 +87,16 @@ class FileTopics:
 
         deliveries = f"{self._folder}/delivery=*"
         noted = files.write_once(self._spark, progress_path, "passed_over", note_start)
-        passed_over = self._spark.read.text(noted).toDF("delivery")
+        passed_over = [name for (name,) in self._spark.read.text(noted).collect()]
         file = F.col("_metadata.file_path")
         delivery = F.substring_index(F.substring_index(file, "/", -3), "/", 1)
-        messages = (
+        return (
             file_stream(self._spark)
             .text(f"{deliveries}/topic={topic}")
-            .select(
-                *_message(F.xxhash64(file, "value"), "_metadata.file_modification_time"),
-                delivery.alias("delivery"),
-            )
+            # A filter on the path alone lets Spark skip those files without opening them.
+            .where(~delivery.isin(passed_over))
+            .select(*_message(F.xxhash64(file, "value"), "_metadata.file_modification_time"))
         )
-        return messages.join(passed_over, "delivery", "anti").drop("delivery")
 
 
 Topics = KafkaTopics | FileTopics

@@ -1,5 +1,6 @@
 """Jobs that read what other jobs wrote. The messages and the broker's address are made up."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
@@ -12,9 +13,14 @@ from frostline import jobs
 from frostline.plans.models.catalog import LABEL_COLUMNS, ModelCatalog
 from frostline.sources.catalog import read_current
 from frostline.sources.feeds import follow, running
-from frostline.sources.tables import DEAD_LETTER_MESSAGES, RAW_TELEMETRY, TELEMETRY_MESSAGES
+from frostline.sources.tables import (
+    DEAD_LETTER_MESSAGES,
+    RAW_TELEMETRY,
+    TELEMETRY_MESSAGES,
+    literal_table,
+)
 from frostline.sources.telemetry_store import TelemetryStore
-from frostline.sources.topics import open_topics
+from frostline.sources.topics import TELEMETRY_TOPIC, open_topics
 from frostline.sources.warehouse import Warehouse
 from frostline.streaming.ingest import topic_loader
 from tests.expected_results import SQL_OF_JOB
@@ -59,6 +65,37 @@ def test_the_loader_follows_both_publishers_from_where_it_subscribed(spark, tmp_
     assert jobs.load_telemetry_topic(spark, topics, from_start=True).count() == 4
 
 
+def send_lines(warehouse, lines):
+    sent = [(TELEMETRY_TOPIC, line) for line in lines]
+    open_topics(warehouse).send(literal_table(warehouse.spark, sent, "topic string, value string"))
+
+
+@pytest.mark.parametrize("earlier_deliveries", [1, 12])
+def test_a_new_subscriber_leaves_earlier_deliveries_unread(spark, tmp_path, earlier_deliveries):
+    warehouse, line = Warehouse(spark, tmp_path / "with a blank é"), json.dumps(event())
+    store = TelemetryStore.inside(warehouse)
+    for _ in range(earlier_deliveries):
+        send_lines(warehouse, [line] * 5)
+    loader = topic_loader(open_topics(warehouse), store, warehouse.progress_path("topic_loader"))
+    with running(spark, loader) as [query]:
+        query.processAllAvailable()
+        send_lines(warehouse, [line])
+        query.processAllAvailable()
+    assert containers(store.readings()) == ["C-1"]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 1
+
+
+def test_the_loader_accounts_for_null_repeated_and_empty_messages(spark, tmp_path):
+    warehouse, nameless = Warehouse(spark, tmp_path), json.dumps(event(container_id=None))
+    send_lines(warehouse, [nameless, "earlier"])
+    assert jobs.load_telemetry_topic(spark, warehouse.path("topics"), tmp_path).isEmpty()
+    send_lines(warehouse, [nameless, nameless, "", None, "broken"])
+    loaded = jobs.load_telemetry_topic(spark, warehouse.path("topics"), tmp_path)
+    assert [row.container_id for row in loaded.collect()] == [None, None]
+    letters = TelemetryStore.inside(warehouse).dead_letters().collect()
+    assert sorted(row.corrupted_event for row in letters) == ["", "", "broken"]
+
+
 def test_messages_are_sent_once_although_the_validator_crashed(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", telemetry_messages=messages_of([event(), "broken"]))
     with failing_to_publish("topics"), pytest.raises(Exception, match="made up"):
