@@ -25,8 +25,9 @@ class Namespace:
                 table, location, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true"
             )
             return table
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table])
-        registered = details.where("col_name = 'Location'").first()["data_type"]
+        # The catalog answers this itself; filtering its few rows in Spark would start jobs.
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
+        registered = next(row.data_type for row in details if row.col_name == "Location")
         if registered != location:
             raise ValueError(f"{table} already exists at {registered}, not at {location}")
         return table

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -171,6 +172,18 @@ def failing_to_publish(folder_name):
     return mock.patch.object(files, "rename", rename_or_fail)
 
 
+def jobs_started_by(spark, action):
+    """How many Spark jobs a function starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings for the length of a `with` block."""

@@ -12,6 +12,7 @@ from tests.support import (
     event,
     failing_to_publish,
     frame,
+    jobs_started_by,
     messages_of,
     minute,
     reading,
@@ -56,6 +57,11 @@ def test_a_namespace_belongs_to_one_pair_of_folders(spark, tmp_path):
         TelemetryStore.inside(second, namespace="taken")
 
 
+def test_reopening_a_store_starts_no_job(spark, tmp_path):
+    store_in(spark, tmp_path)
+    assert jobs_started_by(spark, lambda: store_in(spark, tmp_path)) == 0
+
+
 def test_the_stored_raw_table_is_a_valid_input_table(spark, tmp_path):
     store = TelemetryStore(spark, RAW_TELEMETRY.path(tmp_path), str(tmp_path / "letters"))
     store.append_readings(frame(spark, RAW_TELEMETRY, [reading()]), ingested_at=minute(5))
