stream_deduplicated_readings: drop needless passes over a batch

Symptom: Every batch was cached and passed over several times, even the first, which has no history to be compared with.
Evidence: Six of 30 stages only counted a batch that had just been scanned for its dates. Three more cached the first batch and found its dates, to search an empty table.
Fix: Take the count from the pass that finds the dates, and deduplicate the first batch in one pass without a cache.
Effect: at 1 GB of input CPU 1006 -> 798 s, shuffle 5.72 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 5.23 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6116 -> 4517 s, shuffle 31.54 -> 31.54 GB, spill 9.52 -> 9.44 GB, read 44.42 -> 31.75 GB, longest task 51 -> 42 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1224 -> 762 s, shuffle 5.75 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.23 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,21 +10,29 @@ MAX_BROADCAST_HASHES = 2_000_000
 
 
 def unseen_rows(
-    offered: DataFrame, known: DataFrame, keys: Sequence[str], *values: Column
+    offered: DataFrame,
+    known: DataFrame | None,
+    keys: Sequence[str],
+    *values: Column,
+    offered_count: int | None = None,
 ) -> DataFrame:
     """Each combination of `keys` that only `offered` has, with aggregates over its copies.
 
     Null equals null. Grouping the union takes one shuffle and collapses the copies on both sides
     before it, where an anti-join would send all copies of a row to one task. `offered` is read more
     than once: if it is small, only the known rows that may equal one of its rows are shuffled.
+    Giving `offered_count` saves the pass that counts it, and without `known` it is read just once.
     """
-    if offered.count() <= MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(offered.select(F.xxhash64(*keys).alias("_hash")))
-        known = known.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
-    marked = known.select(*keys, F.lit(True).alias("_known"))
+    if known is None:
+        rows = offered.withColumn("_known", F.lit(None))
+    else:
+        if (offered.count() if offered_count is None else offered_count) <= MAX_BROADCAST_HASHES:
+            hashes = F.broadcast(offered.select(F.xxhash64(*keys).alias("_hash")))
+            known = known.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
+        marked = known.select(*keys, F.lit(True).alias("_known"))
+        rows = offered.unionByName(marked, allowMissingColumns=True)
     return (
-        offered.unionByName(marked, allowMissingColumns=True)
-        .groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.count("_known").alias("_known"), *values)
         .where("_known = 0")
         .drop("_known")

@@ -48,12 +48,13 @@ class TouchedTimes(NamedTuple):
 
     dates: list[date | None]
     within: Column
+    row_count: int
 
 
 def touched_times(times: DataFrame, column: str) -> TouchedTimes:
-    """The filing dates of the times in `column`, and the range of those on each date."""
+    """The filing dates of the times in `column`, their range on each date, and their number."""
     ends = [aggregate(column).cast("string") for aggregate in (F.min, F.max)]
-    days = times.groupBy(filing_date(column)).agg(*ends).collect()
+    days = times.groupBy(filing_date(column)).agg(*ends, F.count("*").alias("rows")).collect()
     dated = sorted(day for day in days if day[0] is not None)
     step = len(dated) // MAX_TIME_RANGES + 1
     ranges = [
@@ -61,7 +62,8 @@ def touched_times(times: DataFrame, column: str) -> TouchedTimes:
         for run in (dated[start : start + step] for start in range(0, len(dated), step))
     ]
     undated = F.isnull(column) if len(dated) < len(days) else F.lit(False)
-    return TouchedTimes([day[0] for day in days], reduce(operator.or_, ranges, undated))
+    within = reduce(operator.or_, ranges, undated)
+    return TouchedTimes([day[0] for day in days], within, sum(day.rows for day in days))
 
 
 class PartitionedTable:

@@ -37,14 +37,22 @@ class DistinctReadings:
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Append the batch's readings that no earlier batch had."""
-        with cached(readings.select(*READING_COLUMNS)) as offered:
+        offered = readings.select(*READING_COLUMNS)
+        if batch_id == 0:
+            # The first batch, often a long backlog, has no history to search and needs no cache.
+            self._append(batch_id, unseen_rows(offered, None, READING_COLUMNS))
+            return
+        with cached(offered):
             touched = touched_times(offered, "event_timestamp")
             same_times = self._table.read(touched.dates).where(touched.within)
             # A retry must not mistake what its first attempt wrote for earlier readings.
             known = same_times.where(F.col("batch_id") < batch_id)
-            unseen = unseen_rows(offered, known, READING_COLUMNS)
-            dated = unseen.withColumn("event_date", filing_date("event_timestamp"))
-            self._table.append(batch_id, dated)
+            unseen = unseen_rows(offered, known, READING_COLUMNS, offered_count=touched.row_count)
+            self._append(batch_id, unseen)
+
+    def _append(self, batch_id: int, unseen: DataFrame) -> None:
+        dated = unseen.withColumn("event_date", filing_date("event_timestamp"))
+        self._table.append(batch_id, dated)
 
     def read(self) -> DataFrame:
         """All readings passed on so far."""

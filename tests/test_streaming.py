@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from frostline import jobs
 from frostline.sources.feeds import catch_up, follow
+from frostline.sources.incremental import touched_times
 from frostline.sources.tables import PRICE_UPDATES, RAW_TELEMETRY, TELEMETRY_MESSAGES
 from frostline.sources.telemetry_store import TelemetryStore
 from frostline.streaming.incidents import Incidents
 from frostline.streaming.ingest import ingest_writer
+from frostline.streaming.readings import DistinctReadings
 from tests.expected_results import FREE_COLUMNS, SQL_OF_JOB
 from tests.support import (
     CONTINUING_JOBS,
@@ -21,11 +23,13 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     event,
+    failing,
     failing_to_publish,
     frame,
     messages_of,
     minute,
     reading,
+    records,
     session_settings,
     write_tables,
 )
@@ -93,6 +97,46 @@ def test_a_table_cannot_be_continued_without_its_progress(spark, empty_dir, tmp_
         jobs.stream_high_risk_sessions(spark, empty_dir, tmp_path)
 
 
+def test_the_first_batch_of_readings_is_read_once_and_not_cached(spark, tmp_path):
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    table, rows_read = DistinctReadings(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    readings = frame(spark, RAW_TELEMETRY, [reading()] * 3).mapInArrow(tally, RAW_TELEMETRY.schema)
+    with failing(type(readings), "persist"):
+        table.add(readings, 0)
+    assert (rows_read.value, table.read().count()) == (3, 1)
+
+
+def test_later_batches_are_counted_in_the_pass_that_finds_their_dates(spark, tmp_path):
+    rows = [reading(event_timestamp=time) for time in (minute(0), minute(0), minute(1440), None)]
+    table, readings = DistinctReadings(spark, str(tmp_path)), frame(spark, RAW_TELEMETRY, rows)
+    assert touched_times(readings, "event_timestamp").row_count == 4
+    table.add(frame(spark, RAW_TELEMETRY, rows[:1]), 0)
+    with failing(type(readings), "count"):
+        table.add(readings, 1)
+    assert table.read().count() == 3
+
+
+@pytest.mark.parametrize("in_first_batch", [0, 3])
+def test_null_and_repeated_readings_pass_once_across_retries(spark, tmp_path, in_first_batch):
+    distinct = [
+        dict.fromkeys(reading()),
+        reading(container_id=None),
+        reading(event_timestamp=None),
+        reading(container_id=""),
+        reading(),
+    ]
+    table = DistinctReadings(spark, str(tmp_path))
+    for batch_id, rows in enumerate([distinct[:in_first_batch], [], distinct]):
+        for _ in range(2):
+            table.add(frame(spark, RAW_TELEMETRY, rows * 2), batch_id)
+    expected = frame(spark, RAW_TELEMETRY, distinct).drop("ingested_at")
+    assert sorted(records(table.read()), key=str) == sorted(records(expected), key=str)
+
+
 def test_a_late_reading_unites_incidents_across_days(spark, tmp_path):
     def add(batch_id, minutes):
         rows = [reading(temperature_c=20.0, event_timestamp=minute(m)) for m in minutes]
