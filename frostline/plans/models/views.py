@@ -66,7 +66,7 @@ _COST = "if(urgent, travel_time_hours, distance_km)"
 _LEG_ORDER = _ascending(_COST, "market", "distance_km", "travel_time_hours")
 _NEWEST = f"event_timestamp DESC, {_ascending('commodity', 'temperature_c', 'humidity_pct')}"
 _ALIKE = f"container_id, origin, destination, {_SHELF_LIFE}"
-_CHEAPEST = _ascending("price_per_kg", "quality_premium")
+_CHEAPEST = "struct(price_per_kg IS NULL, price_per_kg, quality_premium IS NULL, quality_premium)"
 _CANDIDATE_ORDER = _ascending(
     _COST, "event_timestamp DESC", "alternative_market", *CANDIDATE_COLUMNS
 )
@@ -92,6 +92,7 @@ FROM (
 """
 
 # As in the DataFrame model, readings are thinned first and meet only their origin's two best legs.
+# Grouping the quotes shows Spark that they are unique, so it skips them unless a price is read.
 REROUTE_RECOMMENDATIONS = f"""
 WITH deciding AS (
     {_first("{namespace}.raw_telemetry", _ALIKE, _NEWEST)}
@@ -114,14 +115,14 @@ WITH deciding AS (
     JOIN ranked_legs leg ON leg.origin = t.origin AND urgent = ({_AT_RISK})
     WHERE choice <= 2 AND market <> destination
 ), quotes AS (
-    SELECT commodity, market AS alternative_market, price_per_kg, quality_premium
+    SELECT commodity, market AS alternative_market, min(price_per_kg) AS price_per_kg,
+        min_by(quality_premium, {_CHEAPEST}) AS quality_premium
     FROM {{namespace}}.market_prices
+    GROUP BY commodity, market
 )
 SELECT {", ".join(RECOMMENDATION_COLUMNS[:-1])}, {_ADVICE} AS reroute_recommendation
 FROM ({_first("candidates", "container_id", _CANDIDATE_ORDER)})
-LEFT JOIN (
-    {_first("quotes", "commodity, alternative_market", _CHEAPEST)}
-) USING (commodity, alternative_market)
+LEFT JOIN quotes USING (commodity, alternative_market)
 """
 
 NORMALIZED_TELEMETRY = f"""

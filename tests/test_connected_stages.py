@@ -3,6 +3,7 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from unittest import mock
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from frostline import jobs
-from frostline.plans.models.catalog import LABEL_COLUMNS, ModelCatalog
+from frostline.plans.models.catalog import LABEL_COLUMNS, ModelCatalog, count_models
 from frostline.sources.catalog import read_current
 from frostline.sources.feeds import follow, running
 from frostline.sources.tables import (
@@ -194,6 +195,43 @@ def test_views_follow_the_raw_table_and_lost_names_are_regained(spark, tmp_path)
     assert counts() == [2, 1]
 
 
+def test_model_counts_keep_null_and_repeated_rows_and_omit_empty_models(spark, tmp_path):
+    catalog = ModelCatalog(Warehouse(spark, tmp_path))
+    assert count_models(spark, catalog.name).collect() == []
+    rows = [reading(container_id=name, commodity=None) for name in ("C-1", "C-1", "c-1", "", None)]
+    catalog.store.append_readings(frame(spark, RAW_TELEMETRY, rows))
+    catalog.refresh_summary()
+    assert sorted(map(tuple, count_models(spark, catalog.name).collect())) == [
+        ("container_summary", None, 4, 3),
+        ("environmental_risk", "LOW", 5, 3),
+        ("normalized_telemetry", None, 5, 2),
+        ("spoilage_assessment", "SAFE", 5, 3),
+        ("spoilage_risk", "OPTIMAL", 5, 2),
+    ]
+
+
+def test_published_advice_takes_the_cheapest_quote_with_nulls_last(spark, tmp_path):
+    one, two = Decimal("1.00"), Decimal("2.00")
+    cheapest_first = {
+        "Mango": [(one, two), (one, None), (two, one), (None, one)],
+        "Okra": [(one, None), (two, one)],
+        "Lime": [(None, one), (None, two), (None, None)],
+    }
+    prices = [(name, "Hall", *quote) for name, quotes in cheapest_first.items() for quote in quotes]
+    data_dir = write_tables(
+        tmp_path,
+        raw_telemetry=[reading(container_id=n, commodity=n) for n in (*cheapest_first, "", None)],
+        route_distances=[("Farm", "Hall", 10.0, 1.0)],
+        market_prices=[*reversed(prices), (None, "Hall", one, one)] * 2,
+    )
+    jobs.publish_model_catalog(spark, data_dir, namespace="quoted")
+    advice = spark.table("quoted.reroute_recommendations").collect()
+    assert len(advice) == 5
+    for row in advice:
+        expected = cheapest_first.get(row.commodity, [(None, None)])[0]
+        assert (row.price_per_kg, row.quality_premium) == expected
+
+
 def test_a_replay_writes_nothing_but_its_messages(spark, tmp_path):
     data_dir = add_file(tmp_path / "in", RAW_TELEMETRY, [reading()] * 2)
     with failing(DataFrameWriter, "parquet"):

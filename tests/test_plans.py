@@ -8,6 +8,7 @@ from frostline import jobs
 from frostline.operators.skew import HOT_KEY_ROWS_SETTING
 from frostline.plans.ingest.loading import distinct_readings, handled_among, missing_readings
 from frostline.plans.ingest.messages import decode_messages
+from frostline.plans.models.catalog import ModelCatalog
 from frostline.sources.tables import TELEMETRY_MESSAGES
 from frostline.sources.telemetry_store import TelemetryStore
 from frostline.sources.warehouse import Warehouse
@@ -92,6 +93,12 @@ def test_lookup_tables_are_only_broadcast_while_small(spark, sample_dir, explain
         assert "Broadcast" not in explain(getattr(jobs, job)(spark, sample_dir))
 
 
+def test_published_advice_scans_prices_only_if_they_are_read(spark, tmp_path, explain):
+    advice = spark.table(f"{ModelCatalog(Warehouse(spark, tmp_path)).name}.reroute_recommendations")
+    assert "market_prices" in explain(advice)
+    assert "market_prices" not in explain(advice.groupBy("reroute_recommendation").count())
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, explain):
     plan = explain(jobs.arbitrage_alerts(spark, sample_dir))
     assert "GreaterThanOrEqual(temperature_c,12.005)" in plan
